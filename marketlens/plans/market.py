@@ -274,3 +274,66 @@ def approx_distinct_reviewers(spark: SparkSession, root: str, rsd: float = 0.01)
 def offer_price_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per captured payload: count, mean, median, min and max of the extracted nightly prices."""
     return payload_price_summary(read_raw(spark, root, "offer_payloads"))
+
+
+REVIEW_SENTIMENT_SQL = """
+WITH lex AS (SELECT lower(word) AS word, avg(polarity) AS pol FROM sentiment_lexicon GROUP BY 1),
+r AS (SELECT row_number() OVER () AS rid, city, listing_id, comments FROM reviews WHERE comments IS NOT NULL),
+t AS (SELECT rid, unnest(regexp_extract_all(lower(comments), '\\p{L}+')) AS tok FROM r),
+s AS (SELECT rid, avg(pol) AS score FROM t JOIN lex ON t.tok = lex.word GROUP BY rid)
+SELECT city, listing_id, count(*) AS n_scored, avg(coalesce(score, 0)) AS sentiment
+FROM r LEFT JOIN s USING (rid) GROUP BY 1, 2
+"""
+
+
+def listing_features_frame(listings: DataFrame, calendar: DataFrame, reviews: DataFrame,
+                           lexicon: DataFrame) -> DataFrame:
+    """The market feature table: one row per kept listing with its calendar and review rollups.
+
+    Listings and calendar are cleaned first (price band, coordinates); each fact table is
+    aggregated once per listing before the joins, and the joins are left joins on
+    (city, listing id), so listings without calendar or reviews keep null rollups.
+    """
+    from marketlens.operators.clean import clean_calendar, clean_listings, latest_snapshot
+    from marketlens.functions import amenity_count
+    kept = latest_snapshot(clean_listings(listings))
+    cal = clean_calendar(calendar).withColumnRenamed("listing_id", "id")
+    occ = cal.groupBy("city", "id").agg(
+        (F.lit(1.0) - F.avg(F.coalesce(F.col("available") == 1, F.lit(False)).cast("double"))).alias("occupancy_rate"),
+        F.avg("price").alias("avg_price"))
+    occ = occ.withColumn("est_revenue", F.col("avg_price") * F.col("occupancy_rate") * F.lit(R.NIGHTS_PER_MONTH))
+    sent = listing_sentiment(reviews, lexicon).select("city", F.col("listing_id").alias("id"), "sentiment")
+    out = kept.join(occ, ["city", "id"], "left").join(sent, ["city", "id"], "left")
+    return out.select("city", "id", "price", "occupancy_rate", "avg_price", "est_revenue", "sentiment",
+                      amenity_count("amenities").alias("amenities_count"),
+                      F.coalesce(F.col("host_is_superhost") == "t", F.lit(False)).cast("int").alias("is_superhost"))
+
+
+def listing_feature_table(spark: SparkSession, root: str) -> DataFrame:
+    """Clean, roll up calendar and reviews per listing, join them to the listings and write the
+    feature table partitioned by market."""
+    table = listing_features_frame(read_raw(spark, root, "listings"), read_raw(spark, root, "calendar"),
+                                   read_raw(spark, root, "reviews"), read_raw(spark, root, "sentiment_lexicon"))
+    path = output_dir(spark, "listing_feature_table", root)
+    pq.write_partitioned(table, path, "city")
+    return spark.read.parquet(path).select("city", "id", "price", "occupancy_rate", "avg_price", "est_revenue",
+                                           "sentiment", "amenities_count", "is_superhost")
+
+
+LISTING_FEATURE_TABLE_SQL = f"""
+WITH l AS (SELECT city, id, {money_sql('price')} AS price, amenities, host_is_superhost,
+                  row_number() OVER (PARTITION BY city, id ORDER BY {iso_date_sql('last_scraped')} DESC) AS rn
+           FROM listings WHERE {band_sql(money_sql('price'))} AND latitude IS NOT NULL AND longitude IS NOT NULL),
+c AS (SELECT city, listing_id AS id, 1 - avg(CASE WHEN lower(available) IN ('t', 'true') THEN 1.0 ELSE 0.0 END) AS occ,
+             avg({money_sql('price')}) AS avg_price
+      FROM calendar WHERE {band_sql(money_sql('price'))} GROUP BY 1, 2),
+lex AS (SELECT lower(word) AS word, avg(polarity) AS pol FROM sentiment_lexicon GROUP BY 1),
+r AS (SELECT row_number() OVER () AS rid, city, listing_id, comments FROM reviews WHERE comments IS NOT NULL),
+t AS (SELECT rid, unnest(regexp_extract_all(lower(comments), '\\p{{L}}+')) AS tok FROM r),
+s AS (SELECT rid, avg(pol) AS score FROM t JOIN lex ON t.tok = lex.word GROUP BY rid),
+snt AS (SELECT city, listing_id AS id, avg(coalesce(score, 0)) AS sentiment FROM r LEFT JOIN s USING (rid) GROUP BY 1, 2)
+SELECT l.city, l.id, l.price, c.occ AS occupancy_rate, c.avg_price, c.avg_price * c.occ * 30 AS est_revenue, snt.sentiment,
+       CAST(coalesce(len(string_split(l.amenities, ',')), 0) AS INTEGER) AS amenities_count,
+       CASE WHEN l.host_is_superhost = 't' THEN 1 ELSE 0 END AS is_superhost
+FROM l LEFT JOIN c USING (city, id) LEFT JOIN snt USING (city, id) WHERE l.rn = 1
+"""
