@@ -455,3 +455,10 @@ SELECT city, listing_id, date, price, year(date) AS year, month(date) AS month,
 FROM n WINDOW w AS (PARTITION BY city, listing_id ORDER BY date),
   w7 AS (PARTITION BY city, listing_id ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
 """
+
+
+def local_density(spark: SparkSession, root: str, k: int = 50) -> DataFrame:
+    """Per listing: mean distance in degrees to its k nearest listings of the same market, itself included."""
+    from marketlens.operators.neighbors import local_density as density
+    pts = _listings(spark, root).select("city", "id", "latitude", "longitude")
+    return density(pts, k=k).select("city", "id", "latitude", "longitude", "density")
