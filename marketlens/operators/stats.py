@@ -99,41 +99,48 @@ def top_k(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], k:
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
-def quota_split(df: DataFrame, strata: Sequence[str], key_cols: Sequence[str], frac: float,
-                seed: int = 42, split_col: str = "split", bucket_bits: int = 12) -> DataFrame:
-    """Add ``split`` = 'test' | 'train' with exactly ``round(frac * n)`` test keys per stratum.
-
-    ``df`` holds one row per key. Keys are ordered by ``xxhash64(seed, *key_cols)`` (ties by
-    the keys); the first ``round(frac * n)`` of each stratum go to test. The order is found
-    from a histogram of hash buckets: whole buckets below the cut are test, whole buckets
-    above are train, and only the one bucket straddling the cut is ranked row by row.
-    The result depends on the seed and the keys only, not on partitioning or row order.
+def hash_rank(df: DataFrame, strata: Sequence[str], key_cols: Sequence[str], seed: int = 42,
+              rank_col: str = "_rank", size_col: str | None = "_size", bucket_bits: int = 12) -> DataFrame:
+    """Add the 0-based position of each row within its stratum in ``xxhash64(seed, *key_cols)`` order.
+
+    No stratum is sorted as a whole: rows fall into ``2**bucket_bits`` hash-range buckets, a
+    running count over the (small) bucket histogram gives each bucket its offset, and rows are
+    ranked only inside their bucket. Ties in the hash are broken by the key columns, so the
+    result depends on the seed and the keys only, never on partitioning or row order.
     """
-    strata = list(strata)
-    key_cols = list(key_cols)
+    strata, key_cols = list(strata), list(key_cols)
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in key_cols])
-    shift = 64 - bucket_bits
-    tagged = df.withColumn("_h", h).withColumn("_b", F.shiftright(F.col("_h"), shift))
+    tagged = df.withColumn("_h", h).withColumn("_b", F.shiftright(F.col("_h"), 64 - bucket_bits))
     hist = tagged.groupBy(*strata, "_b").agg(F.count(F.lit(1)).alias("_cnt"))
     run = Window.partitionBy(*strata).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hist = (
-        hist.withColumn("_cum", F.sum("_cnt").over(run))
-        .withColumn("_n", F.sum("_cnt").over(Window.partitionBy(*strata)))
-        .withColumn("_target", F.round(F.lit(float(frac)) * F.col("_n")).cast("long"))
-        .withColumn("_before", F.col("_cum") - F.col("_cnt"))
-        .withColumn("_need", F.col("_target") - F.col("_before"))
-        .select(*strata, "_b", "_cnt", "_need")
-    )
-    joined = tagged.join(hist, on=[*strata, "_b"], how="inner")
-    whole = joined.where((F.col("_need") <= 0) | (F.col("_need") >= F.col("_cnt")))
-    whole = whole.withColumn(split_col, F.when(F.col("_need") > 0, F.lit("test")).otherwise(F.lit("train")))
-    part = joined.where((F.col("_need") > 0) & (F.col("_need") < F.col("_cnt")))
+    hist = (hist.withColumn("_off", F.sum("_cnt").over(run) - F.col("_cnt"))
+            .withColumn("_n", F.sum("_cnt").over(Window.partitionBy(*strata)))
+            .select(*strata, "_b", "_off", "_n"))
     w = Window.partitionBy(*strata, "_b").orderBy("_h", *key_cols)
-    part = part.withColumn(
-        split_col, F.when(F.row_number().over(w) <= F.col("_need"), F.lit("test")).otherwise(F.lit("train"))
-    )
-    cols = [c for c in df.columns] + [split_col]
-    return whole.select(*cols).unionByName(part.select(*cols))
+    out = tagged.join(hist, [*strata, "_b"]).withColumn(rank_col, F.col("_off") + F.row_number().over(w) - 1)
+    if size_col:
+        out = out.withColumn(size_col, F.col("_n"))
+    return out.drop("_h", "_b", "_off", "_n")
+
+
+def quota_split(df: DataFrame, strata: Sequence[str], key_cols: Sequence[str], frac: float,
+                seed: int = 42, split_col: str = "split") -> DataFrame:
+    """Add ``split`` = 'test' | 'train' with exactly ``round(frac * n)`` test keys per stratum.
+
+    ``df`` holds one row per key; the first ``round(frac * n)`` keys of each stratum in hash
+    order (see ``hash_rank``) are test. Reproducible for a seed, independent of partitioning.
+    """
+    ranked = hash_rank(df, strata, key_cols, seed)
+    target = F.round(F.lit(float(frac)) * F.col("_size"))
+    return ranked.withColumn(split_col, F.when(F.col("_rank") < target, "test").otherwise("train")).drop(
+        "_rank", "_size")
+
+
+def hash_folds(df: DataFrame, strata: Sequence[str], key_cols: Sequence[str], k: int, seed: int = 42,
+               fold_col: str = "fold") -> DataFrame:
+    """Add a 1-based ``fold`` in 1..k; fold sizes within a stratum differ by at most one."""
+    ranked = hash_rank(df, strata, key_cols, seed)
+    return ranked.withColumn(fold_col, (F.pmod(F.col("_rank"), F.lit(k)) + 1).cast("int")).drop("_rank", "_size")
 
 
 def pearson_parts(y: Column, x: Column) -> list[Column]:
