@@ -466,3 +466,222 @@ def listing_clusters(spark: SparkSession, root: str, ks=(3, 5), starts: int = 10
     for k in ks:
         cols += [F.col(f"`{k}`.idx").cast("int").alias(f"cluster_{k}"), F.col(f"`{k}`.d").alias(f"dist_{k}")]
     return wide.select("city", "id", *cols)
+
+
+# ----------------------------------------------------------------------------- property price model
+
+SALE_FEATURES = ("area_m2", "rooms", "lat", "lon", "type_id")
+# Property type codes of the simple price model; any other type counts as an apartment.
+PROPERTY_TYPE_IDS = {"studio": 0, "apartment": 1, "house": 2}
+
+
+def property_price_model(spark: SparkSession, root: str, trees: int = 400) -> DataFrame:
+    """Train the simple property price forest on area, rooms, position and type; report test MAE and save it."""
+    sales = read_raw(spark, root, "property_sales")
+    finite = [F.col(c).isNotNull() & ~F.isnan(c) & ~F.col(c).isin(float("inf"), float("-inf"))
+              for c in ("price", "area_m2", "rooms", "lat", "lon")]
+    ok = finite[0]
+    for c in finite[1:]:
+        ok = ok & c
+    kind = F.lower(F.trim(F.col("property_type")))
+    type_id = F.coalesce(F.element_at(F.create_map(*[x for k, v in PROPERTY_TYPE_IDS.items()
+                                                      for x in (F.lit(k), F.lit(v))]), kind), F.lit(1))
+    rows = sales.where(ok).withColumn("type_id", type_id.cast("double"))
+    # Copies of a record share its sale_id, so they land on the same side of the split.
+    u = F.xxhash64(F.lit(SEED), F.col("sale_id"))
+    rows = rows.withColumn("split", F.when(F.pmod(u, F.lit(10_000)) < 10_000 * TEST_SHARE, "test").otherwise("train"))
+    rows = rows.checkpoint(eager=True)
+    model = TR.fit_pipeline(rows.where(F.col("split") == "train"), SALE_FEATURES,
+                            TR.forest_model(trees=trees, depth=8, leaf=2))
+    preds = TR.predict(model, rows, SALE_FEATURES)
+    scores = {r["split"]: r.asDict() for r in TR.regression_scores(preds, by=["split"]).collect()}
+    out = output_dir(spark, "property_price_model", root)
+    model.write().overwrite().save(f"{out}/model")
+    meta = {"features": list(SALE_FEATURES), "mae": scores.get("test", {}).get("mae"),
+            "n_train": scores.get("train", {}).get("n"), "n_test": scores.get("test", {}).get("n")}
+    spark.createDataFrame([(json.dumps(meta),)], "metadata string").write.mode("overwrite").text(f"{out}/metadata")
+    return spark.createDataFrame([(meta["n_train"], meta["n_test"], meta["mae"])],
+                                 "n_train bigint, n_test bigint, mae double")
+
+
+# ----------------------------------------------------------------------------- leakage ablation
+
+
+def leakage_ablation(spark: SparkSession, root: str, test_share: float = 0.3) -> DataFrame:
+    """Per market: refit a linear price model on leak-free columns only and measure the drop in test R2."""
+    from marketlens.functions import money
+    from marketlens.operators.clean import in_price_band
+    from marketlens.operators.stats import numeric_columns
+    from marketlens.plans.audit import leakage_audit_frame
+    from marketlens.sources.tables import read_table
+    listings = read_table(spark, root, "listings")
+    rows = listings.withColumn("price", money("price")).where(in_price_band(F.col("price")))
+    audit = leakage_audit_frame(rows)
+    numeric = numeric_columns(rows, ("id", "host_id", "price"))
+    suspect = {(r["city"], r["column_name"]) for r in audit.where("suspect").select("city", "column_name").collect()}
+    # Every row is its own sample here; a row number inside (city, id) keeps repeated rows apart.
+    from pyspark.sql import Window
+    keyed = rows.withColumn("_copy", F.row_number().over(Window.partitionBy("city", "id").orderBy(
+        *[F.col(c).asc_nulls_first() for c in rows.columns if c not in ("city", "id")])))
+    split = quota_split(keyed, ["city"], ["city", "id", "_copy"], test_share, SEED)
+    fills = split.where(F.col("split") == "train").groupBy("city").agg(
+        *[F.median(F.col(c).cast("double")).alias(f"_f_{c}") for c in numeric])
+    data = split.join(fills, "city").withColumns(
+        {c: F.coalesce(F.col(c).cast("double"), F.col(f"_f_{c}"), F.lit(0.0)) for c in numeric}).checkpoint(eager=True)
+
+    def one(city):
+        part = data.where(F.col("city") == city)
+        safe = [c for c in numeric if (city, c) not in suspect]
+        res = {}
+        for name, feats in (("all", numeric), ("safe", safe)):
+            model = TR.fit_pipeline(part.where(F.col("split") == "train"), feats, TR.linear_model())
+            s = TR.scores_dict(TR.regression_scores(TR.predict(model, part.where(F.col("split") == "test"), feats)))
+            res[name] = s.get("r2")
+        counts = {r["split"]: r["count"] for r in part.groupBy("split").count().collect()}
+        r2a, r2s = res["all"], res["safe"]
+        drop = (r2a - r2s) / r2a if r2a is not None and r2s is not None and r2a > 0 else None
+        confirmed = (r2s is not None and r2s < 0.5) or (drop is not None and drop > 0.7)
+        return (city, counts.get("train", 0), counts.get("test", 0), r2a, r2s, drop, confirmed)
+
+    out = TR.for_each_market(TR.market_list(data), one)
+    return spark.createDataFrame(out, "city string, n_train bigint, n_test bigint, r2_all double, r2_safe double, "
+                                      "relative_drop double, leak_confirmed boolean")
+
+
+# ----------------------------------------------------------------------------- persisted scoring
+
+PRICE_FLOOR = 15.0
+
+
+def _prepare_for_scoring(rows: DataFrame, fills: DataFrame, encoders: DataFrame, markets: DataFrame) -> DataFrame:
+    """Listing rows to model features with saved fill values and encoders; absent features count as 0."""
+    for c in MT.ALLOWED_NUMERIC:
+        if c not in rows.columns:
+            rows = rows.withColumn(c, F.lit(0.0))
+    prepared = MT.add_derived(MT.apply_encoders(MT.apply_fill_values(rows, fills), encoders), markets)
+    return prepared
+
+
+def batch_listing_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Persist the price and rating models with their preparation and metadata, reload them, and
+    score every listing with coordinates; scores are written per market."""
+    from pyspark.ml import PipelineModel
+    from pyspark.ml.functions import vector_to_array
+    checkpoint_dir(spark)
+    out = output_dir(spark, "batch_listing_scoring", root)
+    listings, markets = read_raw(spark, root, "listings"), read_raw(spark, root, "markets")
+    table, fills, encoders = MT.build_model_table(listings, markets)
+    feats = list(MT.FEATURES)
+    table = _split(table).checkpoint(eager=True)
+    price_model = TR.fit_pipeline(table.where(F.col("split") == "train"), feats, TR.forest_model(), scale=True)
+    price_test = TR.scores_dict(TR.regression_scores(
+        TR.predict(price_model, table.where(F.col("split") == "test"), feats)))
+    rated = rating_rows(spark, root)
+    rated = quota_split(rated, ["city", "label"], ["city", "id"], TEST_SHARE, SEED).checkpoint(eager=True)
+    rfeats = list(RATING_FEATURES)
+    rating_model = TR.fit_pipeline(class_weights(rated.where(F.col("split") == "train")), rfeats,
+                                   TR.forest_classifier(), scale=True)
+    rating_test = TR.scores_dict(TR.classification_scores(
+        TR.predict(rating_model, rated.where(F.col("split") == "test"), rfeats)))
+    # Persist: two pipelines, the fitted preparation tables and a metadata sidecar.
+    price_model.write().overwrite().save(f"{out}/bundle/price_model")
+    rating_model.write().overwrite().save(f"{out}/bundle/rating_model")
+    fills.write.mode("overwrite").parquet(f"{out}/bundle/fill_values")
+    encoders.write.mode("overwrite").parquet(f"{out}/bundle/encoders")
+    meta = {"price_features": feats, "rating_features": rfeats,
+            "price_train_rows": table.where(F.col("split") == "train").count(),
+            "rating_train_rows": rated.where(F.col("split") == "train").count(),
+            "price_test_metrics": price_test, "rating_test_metrics": rating_test}
+    spark.createDataFrame([(json.dumps(meta, default=float),)], "metadata string").write.mode("overwrite").text(
+        f"{out}/bundle/metadata")
+    # Reload everything and score every listing with coordinates (price not required).
+    price_loaded = PipelineModel.load(f"{out}/bundle/price_model")
+    rating_loaded = PipelineModel.load(f"{out}/bundle/rating_model")
+    fills_l = spark.read.parquet(f"{out}/bundle/fill_values")
+    enc_l = spark.read.parquet(f"{out}/bundle/encoders")
+    rows = MT.model_rows(listings, require_price=False)
+    prepared = _prepare_for_scoring(rows, fills_l, enc_l, markets)
+    priced = TR.predict(price_loaded, prepared, feats).select(
+        "city", "id", F.greatest(F.col("prediction"), F.lit(PRICE_FLOOR)).alias("predicted_price"), *rfeats)
+    scored = rating_loaded.transform(TR.prepared(priced, rfeats)).select(
+        "city", "id", "predicted_price", F.col("prediction").cast("int").alias("rating_class"),
+        vector_to_array("probability")[1].alias("rating_probability"))
+    scored.write.mode("overwrite").partitionBy("city").parquet(f"{out}/scores")
+    return spark.read.parquet(f"{out}/scores").select("city", "id", "predicted_price", "rating_class",
+                                                      "rating_probability")
+
+
+# ----------------------------------------------------------------------------- ensembles
+
+
+def ridge_from_sums(row, features, alpha: float = 1.0) -> tuple[float, np.ndarray]:
+    """Ridge (SSE + alpha |w|^2, intercept free) from one group's sums."""
+    n, mx, my, sxx, sxy = _centred(row, len(features))
+    w = np.linalg.solve(sxx + alpha * np.eye(len(features)), sxy)
+    return float(my - mx @ w), w
+
+
+# Base learners of the ensembles: a forest and two boosting presets (shallow-and-longer, deep-and-short).
+ENSEMBLE_BASES = {
+    "forest": lambda: TR.forest_model(),
+    "boosted": lambda: TR.boosted_model(rounds=20, depth=4, rate=0.2),
+    "boosted_deep": lambda: TR.boosted_model(rounds=10, depth=6, rate=0.3),
+}
+
+
+def price_ensembles(spark: SparkSession, root: str, folds: int = 5, validation_share: float = 0.2) -> DataFrame:
+    """Per market: voting, stacking and validation-R2-weighted ensembles of three base price models,
+    all scored on held-out test rows that never inform fitting or weights."""
+    table = _split(model_table(spark, root))
+    train = table.where(F.col("split") == "train")
+    train = quota_split(train.drop("split"), ["city"], ["city", "id"], validation_share, SEED + 1).withColumnRenamed(
+        "split", "role")
+    train = hash_folds(train, ["city"], ["city", "id"], folds, SEED).checkpoint(eager=True)
+    test = table.where(F.col("split") == "test").checkpoint(eager=True)
+    feats = list(MT.FEATURES)
+    markets = TR.market_list(table)
+    names = list(ENSEMBLE_BASES)
+
+    def fit_predict(city, name, fit_rows, score_rows):
+        model = TR.fit_pipeline(fit_rows, feats, ENSEMBLE_BASES[name]())
+        return TR.predict(model, score_rows, feats).select("city", "id", "price", F.col("prediction").alias(name))
+
+    def one(job):
+        city, name = job
+        tr = train.where(F.col("city") == city)
+        te = test.where(F.col("city") == city)
+        val = fit_predict(city, name, tr.where(F.col("role") == "train"), tr.where(F.col("role") == "test"))
+        val_r2 = TR.scores_dict(TR.regression_scores(val, prediction=name)).get("r2")
+        full = fit_predict(city, name, tr, te).checkpoint(eager=True)
+        oof = [fit_predict(city, name, tr.where(F.col("fold") != k), tr.where(F.col("fold") == k)) for k in range(1, folds + 1)]
+        oof_df = oof[0]
+        for x in oof[1:]:
+            oof_df = oof_df.unionByName(x)
+        return city, name, val_r2, full, oof_df.checkpoint(eager=True)
+
+    results = TR.for_each_market([(c, n) for c in markets for n in names], one, parallelism=8)
+    rows = []
+    for city in markets:
+        mine = {n: (v, full, oof) for c, n, v, full, oof in results if c == city}
+        test_preds = mine[names[0]][1]
+        oof_preds = mine[names[0]][2]
+        for n in names[1:]:
+            test_preds = test_preds.join(mine[n][1].select("id", n), "id")
+            oof_preds = oof_preds.join(mine[n][2].select("id", n), "id")
+        # Weighted: softmax of validation R2 (validation rows are carved from train).
+        v = np.array([mine[n][0] if mine[n][0] is not None else -1e9 for n in names], dtype=float)
+        e = np.exp(v - v.max())
+        weights = e / e.sum()
+        # Stacking: ridge (alpha 1) on out-of-fold base predictions.
+        sums = gram_statistics(oof_preds, names).collect()[0]
+        b0, w = ridge_from_sums(sums, names)
+        preds = test_preds.withColumns({
+            "voting": sum(F.col(n) for n in names) / len(names),
+            "weighted": sum(F.col(n) * float(wt) for n, wt in zip(names, weights)),
+            "stacking": F.lit(b0) + sum(F.col(n) * float(wt) for n, wt in zip(names, w)),
+        })
+        for m in names + ["voting", "stacking", "weighted"]:
+            s = TR.scores_dict(TR.regression_scores(preds, prediction=m))
+            wj = json.dumps({n: float(x) for n, x in zip(names, weights)}) if m == "weighted" else None
+            rows.append((city, m, s.get("r2"), s.get("rmse"), wj))
+    return spark.createDataFrame(rows, "city string, model string, r2 double, rmse double, weights string")
