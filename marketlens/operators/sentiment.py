@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import letter_tokens
-
-# Largest lexicon embedded into the scoring expression as a map literal.
-MAX_LEXICON_WORDS = 50_000
+from marketlens.operators.stats import checked_broadcast
 
 
 def word_polarity(lexicon: DataFrame) -> DataFrame:
@@ -16,27 +14,29 @@ def word_polarity(lexicon: DataFrame) -> DataFrame:
     return lexicon.groupBy(F.lower("word").alias("word")).agg(F.avg("polarity").alias("polarity"))
 
 
-def score_comments(reviews: DataFrame, lexicon: DataFrame, text_col: str = "comments") -> DataFrame:
-    """Add ``score``: mean polarity of the comment's letter tokens found in the lexicon, 0 if none.
+def review_scores(reviews: DataFrame, lexicon: DataFrame, keys=("city", "listing_id"),
+                  text_col: str = "comments") -> DataFrame:
+    """Per review row with a matching token: ``keys``, a row id and ``score`` (mean polarity of its
+    lexicon tokens, every occurrence counted).
 
-    The lexicon is a small, size-checked dimension; it is turned into a map literal so every
-    review is scored inside the scan stage with higher-order functions - no explode of tokens,
-    no shuffle of comment text.
+    Reviews carry no unique row key (repeated rows are copies), so each row is tagged with
+    ``monotonically_increasing_id`` straight after the scan, which is stable across task
+    retries of the same file split. Tokens are exploded and matched against the size-checked,
+    broadcast word table with a hash join; only matched tokens travel to the aggregation.
     """
-    words = word_polarity(lexicon)
-    n = words.count()
-    if n > MAX_LEXICON_WORDS:
-        raise ValueError(f"lexicon has {n} words; at most {MAX_LEXICON_WORDS} are supported")
-    pairs = [x for r in words.collect() for x in (F.lit(r["word"]), F.lit(float(r["polarity"])))]
-    lex = F.create_map(*pairs) if pairs else F.create_map().cast("map<string,double>")
-    hits = F.filter(F.transform(letter_tokens(text_col), lambda t: F.try_element_at(lex, t)), lambda p: p.isNotNull())
-    total = F.aggregate(hits, F.lit(0.0), lambda acc, p: acc + p)
-    score = F.when(F.size(hits) > 0, total / F.size(hits)).otherwise(F.lit(0.0))
-    return reviews.withColumn("score", score)
+    words = checked_broadcast(word_polarity(lexicon))
+    rows = reviews.where(F.col(text_col).isNotNull()).select(
+        *keys, F.monotonically_increasing_id().alias("_rid"), letter_tokens(text_col).alias("_tokens"))
+    tagged = rows.select(*keys, "_rid", F.explode("_tokens").alias("word"))
+    hits = tagged.join(words, "word")
+    return hits.groupBy(*keys, "_rid").agg(F.avg("polarity").alias("score"))
 
 
 def listing_sentiment(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Per (city, listing_id): number of scored reviews (non-null comments) and mean score."""
-    scored = score_comments(reviews.where(F.col("comments").isNotNull()), lexicon)
-    return scored.groupBy("city", "listing_id").agg(
-        F.count(F.lit(1)).alias("n_scored"), F.avg("score").alias("sentiment"))
+    """Per (city, listing_id): number of scored reviews (non-null comments) and their mean score,
+    a review without lexicon words scoring 0."""
+    keys = ["city", "listing_id"]
+    counts = reviews.where(F.col("comments").isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("n_scored"))
+    sums = review_scores(reviews, lexicon).groupBy(*keys).agg(F.sum("score").alias("_sum"))
+    out = counts.join(sums, keys, "left")
+    return out.select(*keys, "n_scored", (F.coalesce("_sum", F.lit(0.0)) / F.col("n_scored")).alias("sentiment"))
