@@ -47,4 +47,7 @@ def read_csv_tolerant(spark: SparkSession, path: str, schema: T.StructType,
     outside_quotes = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
     n_fields = F.size(F.split(F.col(corrupt_col), outside_quotes, -1))
     keep = F.col(corrupt_col).isNull() | (n_fields <= len(schema.fields))
-    return df.where(keep).drop(corrupt_col)
+    # Spark refuses scans that read only the corrupt-record column (as a bare count would);
+    # tying the filter to the first data column keeps that column in every scan.
+    anchor = F.length(F.coalesce(F.col(schema.fields[0].name).cast("string"), F.lit(""))) >= 0
+    return df.where(keep & anchor).drop(corrupt_col)
