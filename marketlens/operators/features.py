@@ -125,17 +125,19 @@ def trailing_stats(df: DataFrame, col: str, by: Sequence[str], order: str, n: in
 
 
 def quantile_bins(long: DataFrame, keys: Sequence[str], value: str = "value", q: int = 5,
-                  min_distinct: int = 6) -> DataFrame:
+                  min_distinct: int = 6, fit_on: DataFrame | None = None) -> DataFrame:
     """0-based right-closed quantile bins per group with duplicate edges merged.
 
     Edges are the exact interpolated quantiles at 0, 1/q, ..., 1. A value's bin is the number
     of inner edges strictly below it. Groups with fewer than ``min_distinct`` distinct values
-    get null bins.
+    get null bins. With ``fit_on`` the edges come from those rows (say, training rows) and are
+    applied to ``long``.
     """
     keys = list(keys)
+    fit = long if fit_on is None else fit_on
     probs = {f"_e{i}": i / q for i in range(q + 1)}
-    edges = exact_quantiles(long, keys, value, probs)
-    distinct = long.where(F.col(value).isNotNull()).groupBy(*keys).agg(F.count_distinct(value).alias("_nd"))
+    edges = exact_quantiles(fit, keys, value, probs)
+    distinct = fit.where(F.col(value).isNotNull()).groupBy(*keys).agg(F.count_distinct(value).alias("_nd"))
     inner = F.array_distinct(F.array(*[F.col(f"_e{i}") for i in range(q + 1)]))
     edges = edges.join(distinct, keys).select(*keys, "_nd", F.slice(F.array_sort(inner), 2, q + 1).alias("_edges"))
     out = long.join(edges, keys, "left")

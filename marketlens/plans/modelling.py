@@ -685,3 +685,160 @@ def price_ensembles(spark: SparkSession, root: str, folds: int = 5, validation_s
             wj = json.dumps({n: float(x) for n, x in zip(names, weights)}) if m == "weighted" else None
             rows.append((city, m, s.get("r2"), s.get("rmse"), wj))
     return spark.createDataFrame(rows, "city string, model string, r2 double, rmse double, weights string")
+
+
+# ----------------------------------------------------------------------------- feature expansion
+
+EXPANSION_BASE = ("accommodates", "bedrooms", "beds", "bathrooms", "number_of_reviews", "review_scores_rating")
+EXPANSION_BINNED = ("accommodates", "number_of_reviews", "reviews_per_month")
+
+
+def expand_features(rows: DataFrame, train: DataFrame, seed: int = SEED) -> tuple[DataFrame, list[str]]:
+    """Candidate features for one market: the table's features plus capacity ratios, pairwise products
+    and quotients, squares, roots and logs, quintile bins and k-means cluster id and distance. Every
+    fitted piece (minimums, bin edges, cluster centres, scaling) comes from ``train`` only."""
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import StandardScaler
+    from pyspark.ml.functions import vector_to_array
+    from marketlens.operators import features as FE
+    out = rows.withColumns({
+        "guests_per_bedroom_s": F.try_divide(F.col("accommodates"), F.col("bedrooms") + 1),
+        "people_per_bathroom": F.try_divide(F.col("accommodates"), F.col("bathrooms") + FE.EPS),
+        "people_per_bed": F.try_divide(F.col("accommodates"), F.col("beds") + FE.EPS),
+        "beds_per_bathroom": F.try_divide(F.col("beds"), F.col("bathrooms") + FE.EPS),
+        "rooms_per_person": F.try_divide(F.col("bedrooms") + F.col("bathrooms"), F.col("accommodates") + FE.EPS),
+    })
+    ratio_cols = ["guests_per_bedroom_s", "people_per_bathroom", "people_per_bed", "beds_per_bathroom",
+                  "rooms_per_person"]
+    mins = FE.column_minimums(train, EXPANSION_BASE)
+    inter = FE.interaction_columns(EXPANSION_BASE)
+    power = FE.power_columns(EXPANSION_BASE, mins)
+    out = out.select("*", *inter, *power)
+    inter_cols = [f"{a}_{op}_{b}" for i, a in enumerate(EXPANSION_BASE) for b in EXPANSION_BASE[i + 1:]
+                  for op in ("x", "div")]
+    power_cols = [f"{c}_{s}" for c in EXPANSION_BASE for s in ("squared", "sqrt", "log")]
+    # Quintile bins with edges from the training rows.
+    long_all = out.select("city", "id", *[F.col(c).alias(c) for c in EXPANSION_BINNED]).unpivot(
+        ["city", "id"], list(EXPANSION_BINNED), "column_name", "value")
+    long_fit = train.select("city", "id", *EXPANSION_BINNED).unpivot(
+        ["city", "id"], list(EXPANSION_BINNED), "column_name", "value")
+    bins = FE.quantile_bins(long_all, ["city", "column_name"], fit_on=long_fit, min_distinct=1)
+    wide_bins = bins.groupBy("city", "id").pivot("column_name", list(EXPANSION_BINNED)).agg(F.first("bin"))
+    wide_bins = wide_bins.select("city", "id", *[F.col(c).cast("double").alias(f"{c}_qbin") for c in EXPANSION_BINNED])
+    out = out.join(wide_bins, ["city", "id"], "left")
+    bin_cols = [f"{c}_qbin" for c in EXPANSION_BINNED]
+    # k-means (k = 5) on standardised base columns, fitted on training rows.
+    asm = TR.assembler(list(EXPANSION_BASE), "_raw")
+    scaler = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True).fit(
+        asm.transform(TR.prepared(train, EXPANSION_BASE)))
+    km = KMeans(k=5, seed=seed, featuresCol="features", predictionCol="_cl").fit(
+        scaler.transform(asm.transform(TR.prepared(train, EXPANSION_BASE))))
+    centres = F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in km.clusterCenters()])
+    scored = km.transform(scaler.transform(asm.transform(TR.prepared(out, EXPANSION_BASE))))
+    vec = vector_to_array("features")
+    dist = F.sqrt(F.aggregate(F.zip_with(vec, F.element_at(centres, F.col("_cl") + 1), lambda a, b: (a - b) * (a - b)),
+                              F.lit(0.0), lambda acc, x: acc + x))
+    out = scored.withColumn("cluster_5", F.col("_cl").cast("double")).withColumn("cluster_5_dist", dist).drop(
+        "_raw", "features", "_cl")
+    cands = list(dict.fromkeys([*MT.FEATURES, *ratio_cols, *inter_cols, *power_cols, *bin_cols, "cluster_5",
+                                "cluster_5_dist"]))
+    return out, cands
+
+
+def feature_expansion_selection(spark: SparkSession, root: str, keep: int = 25, folds: int = 5) -> DataFrame:
+    """Per market: expand the features, then keep ``keep`` by consensus of an F-score top 50, recursive
+    forest elimination and forest importances (all on train rows), topped up by importance; report
+    5-fold CV R2 on train and test R2 of a boosted model on the kept features."""
+    table = _split(model_table(spark, root)).checkpoint(eager=True)
+
+    def one(city):
+        rows = table.where(F.col("city") == city)
+        train0 = rows.where(F.col("split") == "train")
+        expanded, cands = expand_features(rows, train0)
+        expanded = expanded.checkpoint(eager=True)
+        train = expanded.where(F.col("split") == "train")
+        fs = {r["feature"] for r in _top_by_f(f_scores(train, cands), 2 * keep).collect()}
+        remaining = list(cands)
+        for n_drop in elimination_schedule(len(cands), keep):
+            ranking = importance_ranking(TR.fit_pipeline(train, remaining, TR.forest_model(trees=50)), remaining)
+            worst = {f for f, _ in sorted(ranking, key=lambda t: (t[1], t[0]))[:n_drop]}
+            remaining = [f for f in remaining if f not in worst]
+        importance = importance_ranking(TR.fit_pipeline(train, cands, TR.forest_model()), cands)
+        top_imp = [f for f, _ in importance[:keep]]
+        common = [f for f, _ in importance if f in fs and f in set(remaining) and f in set(top_imp)]
+        chosen = common + [f for f, _ in importance if f not in common][: keep - len(common)]
+        chosen = chosen[:keep]
+        folded = hash_folds(train, ["city"], ["city", "id"], folds, SEED)
+        r2s = []
+        for k in range(1, folds + 1):
+            m = TR.fit_pipeline(folded.where(F.col("fold") != k), chosen, TR.boosted_model(rounds=20, depth=4, rate=0.2))
+            r2s.append(TR.scores_dict(TR.regression_scores(TR.predict(m, folded.where(F.col("fold") == k), chosen))).get("r2"))
+        final = TR.fit_pipeline(train, chosen, TR.boosted_model(rounds=20, depth=4, rate=0.2))
+        test_r2 = TR.scores_dict(TR.regression_scores(
+            TR.predict(final, expanded.where(F.col("split") == "test"), chosen))).get("r2")
+        cv = float(np.mean([r for r in r2s if r is not None])) if any(r is not None for r in r2s) else None
+        return [(city, i + 1, f, cv, test_r2) for i, f in enumerate(chosen)]
+
+    rows = [r for part in TR.for_each_market(TR.market_list(table), one) for r in part]
+    return spark.createDataFrame(rows, "city string, rank int, feature string, cv_r2 double, test_r2 double")
+
+
+# ----------------------------------------------------------------------------- hyperparameter search
+
+# Search grids: every combination is a candidate; settings are drawn from them with a fixed seed.
+FOREST_GRID = {"numTrees": [20, 50, 100], "maxDepth": [4, 6, 8, 10], "minInstancesPerNode": [1, 5, 10]}
+BOOSTED_GRID = {"maxIter": [10, 20, 30], "maxDepth": [2, 3, 4, 5], "stepSize": [0.05, 0.1, 0.2, 0.3]}
+SEARCH_SIZES = {"forest": 30, "boosted": 50}
+
+
+def sample_settings(grid: dict, n: int, seed: int = SEED) -> list[dict]:
+    """``n`` distinct settings drawn reproducibly from the grid (all of them if the grid is smaller)."""
+    import itertools
+    import random
+    keys = sorted(grid)
+    combos = [dict(zip(keys, vals)) for vals in itertools.product(*[grid[k] for k in keys])]
+    rng = random.Random(seed)
+    return combos if len(combos) <= n else rng.sample(combos, n)
+
+
+def _estimator(family: str, params: dict):
+    if family == "forest":
+        return TR.forest_model(trees=params["numTrees"], depth=params["maxDepth"], leaf=params["minInstancesPerNode"])
+    return TR.boosted_model(rounds=params["maxIter"], depth=params["maxDepth"], rate=params["stepSize"])
+
+
+def price_model_tuning(spark: SparkSession, root: str, folds: int = 5) -> DataFrame:
+    """Per market and family: seeded random search scored by mean k-fold R2 on train rows, refit of
+    the best setting on all train rows, and its test score. Test rows never reach fitting or choice."""
+    table = _split(model_table(spark, root))
+    train = hash_folds(table.where(F.col("split") == "train"), ["city"], ["city", "id"], folds, SEED).checkpoint(
+        eager=True)
+    test = table.where(F.col("split") == "test").checkpoint(eager=True)
+    feats = list(MT.FEATURES)
+    markets = TR.market_list(table)
+    grids = {"forest": FOREST_GRID, "boosted": BOOSTED_GRID}
+    settings = {f: sample_settings(grids[f], SEARCH_SIZES[f]) for f in grids}
+    jobs = [(c, f, i, k) for c in markets for f in grids for i in range(len(settings[f])) for k in range(1, folds + 1)]
+
+    def score(job):
+        city, fam, i, k = job
+        data = train.where(F.col("city") == city)
+        m = TR.fit_pipeline(data.where(F.col("fold") != k), feats, _estimator(fam, settings[fam][i]))
+        return job, TR.scores_dict(TR.regression_scores(TR.predict(m, data.where(F.col("fold") == k), feats))).get("r2")
+
+    cv = {}
+    for (city, fam, i, _), r2 in TR.for_each_market(jobs, score, parallelism=8):
+        cv.setdefault((city, fam, i), []).append(r2 if r2 is not None else float("nan"))
+
+    def refit(job):
+        city, fam = job
+        means = {i: float(np.mean(cv[(city, fam, i)])) for i in range(len(settings[fam]))}
+        best = max(means, key=lambda i: (np.nan_to_num(means[i], nan=-np.inf), -i))
+        m = TR.fit_pipeline(train.where(F.col("city") == city), feats, _estimator(fam, settings[fam][best]))
+        s = TR.scores_dict(TR.regression_scores(TR.predict(m, test.where(F.col("city") == city), feats)))
+        return (city, fam, json.dumps(settings[fam][best], sort_keys=True), means[best],
+                float(np.std(cv[(city, fam, best)])), s.get("r2"), s.get("rmse"))
+
+    rows = TR.for_each_market([(c, f) for c in markets for f in grids], refit, parallelism=8)
+    return spark.createDataFrame(rows, "city string, model string, best_params string, cv_r2_mean double, "
+                                       "cv_r2_std double, test_r2 double, test_rmse double")
