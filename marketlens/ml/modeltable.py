@@ -102,10 +102,16 @@ def add_derived(rows: DataFrame, markets: DataFrame) -> DataFrame:
 
 
 def build_model_table(listings: DataFrame, markets: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(model table, fill values, encoders) fitted on the kept rows of every market."""
-    rows = model_rows(listings)
-    fills = fit_fill_values(rows)
-    encoders = fit_encoders(rows)
+    """(model table, fill values, encoders) fitted on the kept rows of every market.
+
+    The kept rows and the two fitted tables are checkpointed: each feeds several aggregates and
+    joins, and materialising them once keeps the plan from re-reducing the snapshots every time.
+    """
+    from marketlens.session import checkpoint_dir, materialize
+    checkpoint_dir(listings.sparkSession)
+    rows = model_rows(listings).transform(materialize)
+    fills = fit_fill_values(rows).transform(materialize)
+    encoders = fit_encoders(rows).transform(materialize)
     table = add_derived(apply_encoders(apply_fill_values(rows, fills), encoders), markets)
     return table.select("city", "id", "price", *FEATURES), fills, encoders
 

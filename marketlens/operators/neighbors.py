@@ -10,15 +10,18 @@ the scoring done per partition of documents against blocks of questions.
 
 from __future__ import annotations
 
+import logging
 import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.session import checkpoint_dir
+from marketlens.session import checkpoint_dir, materialize
+
+log = logging.getLogger(__name__)
 
 # Cells widen by this factor per round for points whose k nearest are not yet certain.
-GROWTH = 4.0
+GROWTH = 8.0
 
 
 def _weighted_k_mean(k: int):
@@ -51,7 +54,7 @@ def local_density(points: DataFrame, k: int = 50, min_points: int = 100, by: str
     checkpoint_dir(spark)
     pts = points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
     locs = pts.groupBy(by, F.col(lat).alias("_la"), F.col(lon).alias("_lo")).agg(
-        F.count(F.lit(1)).cast("double").alias("_w")).checkpoint(eager=True)
+        F.count(F.lit(1)).cast("double").alias("_w")).transform(materialize)
     # Cell width from the robust spread of each group: about k points per cell where points are dense.
     spread = locs.groupBy(by).agg(
         F.sum("_w").alias("_n"),
@@ -62,10 +65,10 @@ def local_density(points: DataFrame, k: int = 50, min_points: int = 100, by: str
             * F.greatest(F.col("_plo")[1] - F.col("_plo")[0], F.lit(1e-6)))
     groups = spread.select(
         by, "_n", F.greatest(F.sqrt(area * F.lit(float(k)) / (F.col("_n") * 0.8)), F.lit(1e-6)).alias("_s0"),
-        F.greatest(F.col("_ela"), F.col("_elo")).alias("_extent")).checkpoint(eager=True)
+        F.greatest(F.col("_ela"), F.col("_elo")).alias("_extent")).transform(materialize)
     eligible = groups.where(F.col("_n") > min_points)
 
-    open_q = locs.join(eligible.select(by), by, "inner").select(by, "_la", "_lo").checkpoint(eager=True)
+    open_q = locs.join(eligible.select(by), by, "inner").select(by, "_la", "_lo").transform(materialize)
     done = []
     level = 0
     init, step = _weighted_k_mean(k)
@@ -91,11 +94,12 @@ def local_density(points: DataFrame, k: int = 50, min_points: int = 100, by: str
         per_q = per_q.select(by, "_qla", "_qlo", "_s", "_extent", acc.alias("_a"))
         complete = F.col("_s") >= F.col("_extent")
         ok = (F.col("_a.rem") <= 0) & ((F.col("_a.kth") <= F.col("_s")) | complete)
-        per_q = per_q.withColumn("_ok", ok).checkpoint(eager=True)
+        per_q = per_q.withColumn("_ok", ok).transform(materialize)
         done.append(per_q.where("_ok").select(by, F.col("_qla").alias("_la"), F.col("_qlo").alias("_lo"),
                                               (F.col("_a.s") / F.lit(float(k))).alias("density")))
         open_q = per_q.where(~F.col("_ok")).select(by, F.col("_qla").alias("_la"), F.col("_qlo").alias("_lo"))
         level += 1
+        log.info("local_density round %d done", level)
     if done:
         dens = done[0]
         for x in done[1:]:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.session import checkpoint_dir
+from marketlens.session import checkpoint_dir, materialize
 
 
 def consecutive_ids(df: DataFrame, order: Sequence[str], name: str = "row_id") -> DataFrame:
@@ -23,7 +23,7 @@ def consecutive_ids(df: DataFrame, order: Sequence[str], name: str = "row_id") -
     ordered = df.orderBy(*[F.col(c).asc_nulls_first() for c in order])
     tagged = (ordered.withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+              .transform(materialize))
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_before", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketlens.functions import flag, money
 from marketlens.operators import clean as C
 from marketlens.plans.sqlparts import band_sql, flag_sql, iso_date_sql, money_sql
-from marketlens.session import checkpoint_dir, output_dir
+from marketlens.session import checkpoint_dir, output_dir, materialize
 from marketlens.sources.tables import LISTINGS_SCHEMA, read_raw
 from marketlens.sources import parquet as pq
 
@@ -129,6 +129,6 @@ def upsert_latest(spark: SparkSession, incoming: DataFrame, path: str,
     if pq.exists(spark, path):
         current = spark.read.schema(incoming.schema).parquet(path)
         merged = current.unionByName(incoming)
-    result = C.latest_snapshot(merged, keys, order_col).checkpoint(eager=True)
+    result = C.latest_snapshot(merged, keys, order_col).transform(materialize)
     result.write.mode("overwrite").partitionBy("city").parquet(path)
     return spark.read.schema(incoming.schema).parquet(path).select(*incoming.columns)

@@ -16,7 +16,7 @@ from marketlens.ml import modeltable as MT
 from marketlens.ml import training as TR
 from marketlens.operators.leakage import target_correlations
 from marketlens.operators.stats import hash_folds, quota_split
-from marketlens.session import checkpoint_dir, output_dir
+from marketlens.session import checkpoint_dir, output_dir, materialize
 from marketlens.sources.tables import read_raw
 
 SEED = 42
@@ -27,7 +27,7 @@ def model_table(spark: SparkSession, root: str) -> DataFrame:
     """The modelling table, materialised in the checkpoint folder so every fit reads it once."""
     checkpoint_dir(spark)
     table, _, _ = MT.build_model_table(read_raw(spark, root, "listings"), read_raw(spark, root, "markets"))
-    return table.checkpoint(eager=True)
+    return table.transform(materialize)
 
 
 def model_table_rebuild(spark: SparkSession, root: str) -> DataFrame:
@@ -158,7 +158,7 @@ def importance_ranking(model, features) -> list[tuple[str, float]]:
 
 def importance_selection(spark: SparkSession, root: str, k: int = 25) -> DataFrame:
     """Per market: modelling features ranked by forest importance for price (train rows), top k."""
-    table = _split(model_table(spark, root)).checkpoint(eager=True)
+    table = _split(model_table(spark, root)).transform(materialize)
     feats = list(MT.FEATURES)
 
     def one(city):
@@ -182,7 +182,7 @@ def elimination_schedule(m: int, keep: int = 25, step_share: float = 0.1) -> lis
 
 def recursive_elimination(spark: SparkSession, root: str, keep: int = 25) -> DataFrame:
     """Per market: refit a 50-tree forest and drop the least important tenth of the starting features until ``keep`` remain."""
-    table = _split(model_table(spark, root)).checkpoint(eager=True)
+    table = _split(model_table(spark, root)).transform(materialize)
     feats = list(MT.FEATURES)
 
     def one(city):
@@ -210,7 +210,7 @@ def _train_test_metrics(table, city, feats, name, estimator):
 
 def cross_validation(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """Per market and model: k-fold cross-validated R2 with its mean and population std."""
-    table = hash_folds(model_table(spark, root), ["city"], ["city", "id"], k, SEED).checkpoint(eager=True)
+    table = hash_folds(model_table(spark, root), ["city"], ["city", "id"], k, SEED).transform(materialize)
     feats = list(MT.FEATURES)
     jobs = [(c, m, f) for c in TR.market_list(table) for m in ("linear", "forest") for f in range(1, k + 1)]
 
@@ -230,7 +230,7 @@ def cross_validation(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
 
 def overfit_gap(spark: SparkSession, root: str, threshold: float = 0.1) -> DataFrame:
     """Per market and model: train R2 minus test R2, flagged above ``threshold``."""
-    table = _split(model_table(spark, root)).checkpoint(eager=True)
+    table = _split(model_table(spark, root)).transform(materialize)
     feats = list(MT.FEATURES)
     jobs = [(c, m) for c in TR.market_list(table) for m in ("linear", "forest")]
 
@@ -247,7 +247,7 @@ def overfit_gap(spark: SparkSession, root: str, threshold: float = 0.1) -> DataF
 
 def honest_metrics(spark: SparkSession, root: str, n_features: int = 15, save: bool = True) -> DataFrame:
     """Split first, pick features by F on train rows, fit linear, forest and boosted models, score on test."""
-    table = _split(model_table(spark, root)).checkpoint(eager=True)
+    table = _split(model_table(spark, root)).transform(materialize)
     out = output_dir(spark, "honest_price_baseline", root)
     if save:
         table.write.mode("overwrite").partitionBy("city").parquet(f"{out}/train_test")
@@ -296,7 +296,7 @@ def model_leaderboard(spark: SparkSession, root: str, baseline: str = "linear")
 
 def regression_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Per market: RMSE, R2, MAE and residual mean and spread of forest price predictions on test rows."""
-    table = _split(model_table(spark, root)).checkpoint(eager=True)
+    table = _split(model_table(spark, root)).transform(materialize)
     feats = list(MT.FEATURES)
 
     def one(city):
@@ -318,7 +318,7 @@ def per_market_price_models(spark: SparkSession, root: str) -> DataFrame:
     code = season_flag_columns(F.col("city"), F.lit(0))[0]
     markets = TR.market_list(table)
     idx = F.create_map(*[x for i, c in enumerate(markets) for x in (F.lit(c), F.lit(i))])
-    table = table.withColumn("market_code", F.element_at(idx, F.col("city")).cast("double")).checkpoint(eager=True)
+    table = table.withColumn("market_code", F.element_at(idx, F.col("city")).cast("double")).transform(materialize)
     feats = list(MT.FEATURES)
 
     def market(city):
@@ -364,7 +364,7 @@ RATING_FEATURES = tuple(f for f in MT.FEATURES if f not in MT.RATING_COLUMNS)
 
 def _rating_fits(spark, root):
     rows = rating_rows(spark, root)
-    split = quota_split(rows, ["city", "label"], ["city", "id"], TEST_SHARE, SEED).checkpoint(eager=True)
+    split = quota_split(rows, ["city", "label"], ["city", "id"], TEST_SHARE, SEED).transform(materialize)
     feats = list(RATING_FEATURES)
     classes = {r["city"]: r["k"] for r in split.groupBy("city").agg(F.count_distinct("label").alias("k")).collect()}
     markets = [c for c in sorted(classes) if classes[c] >= 2]
@@ -434,9 +434,9 @@ def listing_clusters(spark: SparkSession, root: str, ks=(3, 5), starts: int = 10
                           (F.col(c) - F.col(f"_m_{c}")) / F.col(f"_s_{c}")).otherwise(F.lit(0.0))
          for c in CLUSTER_FEATURES}
     data = filled.join(sd, "city").withColumns(z).select("city", "id", *z.keys())
-    data = data.withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
+    data = data.withColumn("_row", F.monotonically_increasing_id()).transform(materialize)
     zcols = list(z.keys())
-    assembled = TR.assembler(zcols).transform(data.fillna(0.0, subset=zcols)).checkpoint(eager=True)
+    assembled = TR.assembler(zcols).transform(data.fillna(0.0, subset=zcols)).transform(materialize)
 
     def one(job):
         city, k = job
@@ -490,7 +490,7 @@ def property_price_model(spark: SparkSession, root: str, trees: int = 400) -> Da
     # Copies of a record share its sale_id, so they land on the same side of the split.
     u = F.xxhash64(F.lit(SEED), F.col("sale_id"))
     rows = rows.withColumn("split", F.when(F.pmod(u, F.lit(10_000)) < 10_000 * TEST_SHARE, "test").otherwise("train"))
-    rows = rows.checkpoint(eager=True)
+    rows = rows.transform(materialize)
     model = TR.fit_pipeline(rows.where(F.col("split") == "train"), SALE_FEATURES,
                             TR.forest_model(trees=trees, depth=8, leaf=2))
     preds = TR.predict(model, rows, SALE_FEATURES)
@@ -527,7 +527,7 @@ def leakage_ablation(spark: SparkSession, root: str, test_share: float = 0.3) ->
     fills = split.where(F.col("split") == "train").groupBy("city").agg(
         *[F.median(F.col(c).cast("double")).alias(f"_f_{c}") for c in numeric])
     data = split.join(fills, "city").withColumns(
-        {c: F.coalesce(F.col(c).cast("double"), F.col(f"_f_{c}"), F.lit(0.0)) for c in numeric}).checkpoint(eager=True)
+        {c: F.coalesce(F.col(c).cast("double"), F.col(f"_f_{c}"), F.lit(0.0)) for c in numeric}).transform(materialize)
 
     def one(city):
         part = data.where(F.col("city") == city)
@@ -572,12 +572,12 @@ def batch_listing_scoring(spark: SparkSession, root: str) -> DataFrame:
     listings, markets = read_raw(spark, root, "listings"), read_raw(spark, root, "markets")
     table, fills, encoders = MT.build_model_table(listings, markets)
     feats = list(MT.FEATURES)
-    table = _split(table).checkpoint(eager=True)
+    table = _split(table).transform(materialize)
     price_model = TR.fit_pipeline(table.where(F.col("split") == "train"), feats, TR.forest_model(), scale=True)
     price_test = TR.scores_dict(TR.regression_scores(
         TR.predict(price_model, table.where(F.col("split") == "test"), feats)))
     rated = rating_rows(spark, root)
-    rated = quota_split(rated, ["city", "label"], ["city", "id"], TEST_SHARE, SEED).checkpoint(eager=True)
+    rated = quota_split(rated, ["city", "label"], ["city", "id"], TEST_SHARE, SEED).transform(materialize)
     rfeats = list(RATING_FEATURES)
     rating_model = TR.fit_pipeline(class_weights(rated.where(F.col("split") == "train")), rfeats,
                                    TR.forest_classifier(), scale=True)
@@ -636,8 +636,8 @@ def price_ensembles(spark: SparkSession, root: str, folds: int = 5, validation_s
     train = table.where(F.col("split") == "train")
     train = quota_split(train.drop("split"), ["city"], ["city", "id"], validation_share, SEED + 1).withColumnRenamed(
         "split", "role")
-    train = hash_folds(train, ["city"], ["city", "id"], folds, SEED).checkpoint(eager=True)
-    test = table.where(F.col("split") == "test").checkpoint(eager=True)
+    train = hash_folds(train, ["city"], ["city", "id"], folds, SEED).transform(materialize)
+    test = table.where(F.col("split") == "test").transform(materialize)
     feats = list(MT.FEATURES)
     markets = TR.market_list(table)
     names = list(ENSEMBLE_BASES)
@@ -652,12 +652,12 @@ def price_ensembles(spark: SparkSession, root: str, folds: int = 5, validation_s
         te = test.where(F.col("city") == city)
         val = fit_predict(city, name, tr.where(F.col("role") == "train"), tr.where(F.col("role") == "test"))
         val_r2 = TR.scores_dict(TR.regression_scores(val, prediction=name)).get("r2")
-        full = fit_predict(city, name, tr, te).checkpoint(eager=True)
+        full = fit_predict(city, name, tr, te).transform(materialize)
         oof = [fit_predict(city, name, tr.where(F.col("fold") != k), tr.where(F.col("fold") == k)) for k in range(1, folds + 1)]
         oof_df = oof[0]
         for x in oof[1:]:
             oof_df = oof_df.unionByName(x)
-        return city, name, val_r2, full, oof_df.checkpoint(eager=True)
+        return city, name, val_r2, full, oof_df.transform(materialize)
 
     results = TR.for_each_market([(c, n) for c in markets for n in names], one, parallelism=8)
     rows = []
@@ -749,13 +749,13 @@ def feature_expansion_selection(spark: SparkSession, root: str, keep: int = 25,
     """Per market: expand the features, then keep ``keep`` by consensus of an F-score top 50, recursive
     forest elimination and forest importances (all on train rows), topped up by importance; report
     5-fold CV R2 on train and test R2 of a boosted model on the kept features."""
-    table = _split(model_table(spark, root)).checkpoint(eager=True)
+    table = _split(model_table(spark, root)).transform(materialize)
 
     def one(city):
         rows = table.where(F.col("city") == city)
         train0 = rows.where(F.col("split") == "train")
         expanded, cands = expand_features(rows, train0)
-        expanded = expanded.checkpoint(eager=True)
+        expanded = expanded.transform(materialize)
         train = expanded.where(F.col("split") == "train")
         fs = {r["feature"] for r in _top_by_f(f_scores(train, cands), 2 * keep).collect()}
         remaining = list(cands)
@@ -811,9 +811,9 @@ def price_model_tuning(spark: SparkSession, root: str, folds: int = 5) -> DataFr
     """Per market and family: seeded random search scored by mean k-fold R2 on train rows, refit of
     the best setting on all train rows, and its test score. Test rows never reach fitting or choice."""
     table = _split(model_table(spark, root))
-    train = hash_folds(table.where(F.col("split") == "train"), ["city"], ["city", "id"], folds, SEED).checkpoint(
-        eager=True)
-    test = table.where(F.col("split") == "test").checkpoint(eager=True)
+    train = hash_folds(table.where(F.col("split") == "train"), ["city"], ["city", "id"], folds, SEED).transform(
+        materialize)
+    test = table.where(F.col("split") == "test").transform(materialize)
     feats = list(MT.FEATURES)
     markets = TR.market_list(table)
     grids = {"forest": FOREST_GRID, "boosted": BOOSTED_GRID}

@@ -5,8 +5,9 @@ from __future__ import annotations
 import hashlib
 import logging
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
@@ -60,3 +61,16 @@ def output_dir(spark: SparkSession, job: str, source: str) -> str:
         base = checkpoint_dir(spark).rstrip("/") + "/marketlens"
     tag = hashlib.md5(source.encode("utf-8")).hexdigest()[:12]
     return f"{base.rstrip('/')}/{job}/{tag}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint folder and read it back.
+
+    Cuts the lineage like ``checkpoint()`` but computes the input a single time (a reliable
+    checkpoint of an unpersisted plan evaluates it twice), and survives lost executors
+    because the data sits in the shared folder.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/marketlens-stage/{uuid.uuid4().hex}"
+    df.write.mode("error").parquet(path)
+    return spark.read.parquet(path)
