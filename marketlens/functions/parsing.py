@@ -7,10 +7,8 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
-# A decimal number with an optional sign: "12", "-5", "12.50", ".5", "5.".
-_SIGNED_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+# A decimal number without sign: "12", "12.50", ".5", "5.".
 _UNSIGNED_DECIMAL = r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 # Flag words: which lower-cased texts mean yes and no.
 TRUE_WORDS = ("t", "true")
@@ -50,8 +48,14 @@ def money(c: ColumnOrName, mode: str = "strict") -> Column:
     """
     c = _c(c)
     if mode == "strict":
-        s = F.regexp_replace(c, r"[$,]", "")
-        return F.when(s.rlike(_SIGNED_DECIMAL), s.try_cast("double"))
+        # Character-level test of the signed-decimal shape (cheaper than a regular expression):
+        # besides digits only an optional leading sign and at most one dot, and at least one digit.
+        s = F.translate(c, "$,", "")
+        rest = F.translate(s, "0123456789", "")
+        sign_ok = (F.when(rest.startswith("-"), s.startswith("-"))
+                   .when(rest.startswith("+"), s.startswith("+")).otherwise(F.lit(True)))
+        ok = rest.isin("", ".", "-", "+", "-.", "+.") & (F.length(s) > F.length(rest)) & sign_ok
+        return F.when(ok, s.try_cast("double"))
     if mode == "lenient":
         s = F.regexp_replace(c, r"[^0-9.]", "")
         return F.when(s.rlike(_UNSIGNED_DECIMAL), s.try_cast("double"))
@@ -78,8 +82,9 @@ def availability_flag(c: ColumnOrName) -> Column:
 
 def iso_date(c: ColumnOrName) -> Column:
     """ISO ``yyyy-MM-dd`` text naming a real day as a date; anything else is null."""
-    c = _c(c)
-    return F.when(c.rlike(_ISO_DATE), F.try_to_date(c, "yyyy-MM-dd"))
+    # The pattern parse is strict: it must consume the whole text, with 4-digit year and
+    # 2-digit month and day naming a real calendar day.
+    return F.try_to_date(_c(c), "yyyy-MM-dd")
 
 
 def weekday_number(c: ColumnOrName) -> Column:

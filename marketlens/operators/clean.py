@@ -14,9 +14,14 @@ PRICE_HIGH = 2000.0
 
 
 def in_price_band(price, lo: float = PRICE_LOW, hi: float = PRICE_HIGH, inclusive: bool = True):
-    """Predicate on a parsed price; null prices never pass."""
+    """Predicate on a parsed price; null prices never pass.
+
+    The inclusive band is written as one distance test so the (costly) parsed price appears
+    once in the predicate; a null price makes it null, which a filter treats as false.
+    """
     if inclusive:
-        return price.isNotNull() & (price >= lo) & (price <= hi)
+        mid, half = (lo + hi) / 2.0, (hi - lo) / 2.0
+        return F.coalesce(F.abs(price - F.lit(mid)) <= F.lit(half), F.lit(False))
     return price.isNotNull() & (price > lo) & (price < hi)
 
 

@@ -91,11 +91,31 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Tables that grow with the data; small scans of them are spread over the cluster's cores.
+FACT_TABLES = ("listings", "calendar", "reviews", "offer_payloads", "property_sales", "knowledge_vectors")
+MIN_SCAN_PARTITIONS_CONF = "spark.marketlens.minScanPartitions"
+
+
+def _spread(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Spread a fact table read as too few splits (say, one large row group) over the cores.
+
+    A table stored as many files already yields enough splits and is left alone; otherwise a
+    round-robin repartition lets the parsing work run in parallel. Filters and column pruning
+    still reach the scan below the repartition.
+    """
+    if name not in FACT_TABLES:
+        return df
+    wanted = int(spark.conf.get(MIN_SCAN_PARTITIONS_CONF, str(spark.sparkContext.defaultParallelism)))
+    if wanted > 1 and df.rdd.getNumPartitions() < wanted:
+        return df.repartition(wanted)
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a table with the schema stored in its Parquet footer (columns may be absent)."""
-    return spark.read.parquet(table_path(root, name))
+    return _spread(spark, spark.read.parquet(table_path(root, name)), name)
 
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a raw table with its declared schema; no inference, absent columns read as null."""
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(root, name))
+    return _spread(spark, spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(root, name)), name)
