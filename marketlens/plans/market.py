@@ -337,3 +337,30 @@ SELECT l.city, l.id, l.price, c.occ AS occupancy_rate, c.avg_price, c.avg_price
        CASE WHEN l.host_is_superhost = 't' THEN 1 ELSE 0 END AS is_superhost
 FROM l LEFT JOIN c USING (city, id) LEFT JOIN snt USING (city, id) WHERE l.rn = 1
 """
+
+
+def top_earning_listings(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Per market: the k listings with the highest estimated monthly revenue from the calendar, with
+    their occupancy, mean nightly price and price relative to the market median (ties by listing id)."""
+    cal = read_raw(spark, root, "calendar")
+    occ = R.occupancy_revenue(cal)
+    rel = R.relative_price(cal).select("city", "listing_id", "market_median", "price_relative")
+    ranked = top_k(occ.where(F.col("est_revenue").isNotNull()), ["city"],
+                   [F.col("est_revenue").desc(), F.col("listing_id").asc()], k, salt_cols=["listing_id"])
+    return ranked.join(rel, ["city", "listing_id"], "left").select(
+        "city", F.col("rank").cast("int"), "listing_id", "est_revenue", "occupancy_rate", "avg_price",
+        "market_median", "price_relative")
+
+
+TOP_EARNING_LISTINGS_SQL = f"""
+WITH o AS (SELECT city, listing_id, avg({money_sql('price')}) AS avg_price,
+                  1 - sum({free_sql()}) / count(*) AS occupancy_rate,
+                  avg({money_sql('price')}) * (1 - sum({free_sql()}) / count(*)) * 30 AS est_revenue
+           FROM calendar GROUP BY 1, 2),
+m AS (SELECT city, quantile_cont(avg_price, 0.5) AS market_median FROM o WHERE avg_price IS NOT NULL GROUP BY 1),
+r AS (SELECT *, row_number() OVER (PARTITION BY city ORDER BY est_revenue DESC, listing_id) AS rank
+      FROM o WHERE est_revenue IS NOT NULL)
+SELECT r.city, CAST(rank AS INTEGER) AS rank, listing_id, est_revenue, occupancy_rate, avg_price, market_median,
+       CASE WHEN market_median <> 0 THEN avg_price / market_median END AS price_relative
+FROM r LEFT JOIN m USING (city) WHERE rank <= 10
+"""

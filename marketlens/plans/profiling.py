@@ -343,3 +343,23 @@ l AS (SELECT city, CASE WHEN review_scores_rating IS NOT NULL THEN CAST(review_s
       FROM listings JOIN t USING (city))
 SELECT city, label, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY city) AS share FROM l GROUP BY city, label
 """
+
+
+TABLE_OVERVIEW_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, city, count(*) AS n_rows, {n} AS n_columns,
+        min(TRY_CAST({c} AS DATE)) FILTER (WHERE regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')) AS first_date,
+        max(TRY_CAST({c} AS DATE)) FILTER (WHERE regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')) AS last_date
+        FROM {t} GROUP BY city"""
+    for t, c, n in (("listings", "last_scraped", 39), ("calendar", "date", 8), ("reviews", "date", 7)))
+
+SPARSE_COLUMN_DROP_SQL = f"""
+WITH u AS (SELECT * FROM (SELECT city, {', '.join(f'CAST({c} AS VARCHAR) AS {c}' for c in
+                                                  [f.name for f in LISTINGS_SCHEMA.fields if f.name not in ('id', 'city')])}
+                          FROM listings)
+           UNPIVOT INCLUDE NULLS (value FOR column_name IN ({', '.join(f.name for f in LISTINGS_SCHEMA.fields
+                                                                      if f.name not in ('id', 'city'))})))
+SELECT city, column_name, count(*) FILTER (WHERE value IS NULL) / count(*) AS null_share,
+       count(*) FILTER (WHERE value IS NULL) / count(*) < 0.8 AS keep_eda,
+       count(*) FILTER (WHERE value IS NULL) / count(*) <= 0.5 AS keep_model
+FROM u GROUP BY city, column_name
+"""
