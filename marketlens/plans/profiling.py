@@ -363,3 +363,32 @@ SELECT city, column_name, count(*) FILTER (WHERE value IS NULL) / count(*) AS nu
        count(*) FILTER (WHERE value IS NULL) / count(*) <= 0.5 AS keep_model
 FROM u GROUP BY city, column_name
 """
+
+
+def _unpivot_text_sql(table: str, cols) -> str:
+    casts = ", ".join(f"CAST({c} AS VARCHAR) AS {c}" for c in cols)
+    return (f"(SELECT * FROM (SELECT city, {casts} FROM {table}) "
+            f"UNPIVOT INCLUDE NULLS (value FOR column_name IN ({', '.join(cols)})))")
+
+
+def _fact_columns(t):
+    from marketlens.sources.tables import RAW_SCHEMAS
+    return [f.name for f in RAW_SCHEMAS[t].fields if f.name != "city"]
+
+
+NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, city, column_name, count(*) FILTER (WHERE value IS NULL) AS null_count,
+        count(*) FILTER (WHERE value IS NULL) / count(*) AS null_share, count(DISTINCT value) AS n_distinct,
+        CAST(row_number() OVER (PARTITION BY city ORDER BY count(*) FILTER (WHERE value IS NULL) / count(*) DESC,
+                                column_name) AS INTEGER) AS rank
+        FROM {_unpivot_text_sql(t, _fact_columns(t))} GROUP BY city, column_name"""
+    for t in FACT_TABLES)
+
+_PRESENT = [c for c in EXPECTED_FEATURES if c in {f.name for f in LISTINGS_SCHEMA.fields}]
+FEATURE_COMPLETENESS_CHECK_SQL = " UNION ALL ".join(
+    (f"""SELECT city, '{c}' AS feature, false AS is_absent, count(*) - count({c}) AS n_null, count({c}) AS n_present,
+         round((count(*) - count({c})) * 100.0 / count(*), 2) AS pct_null, round(count({c}) * 100.0 / count(*), 2) AS pct_present
+         FROM listings GROUP BY city""" if c in _PRESENT else
+     f"""SELECT city, '{c}' AS feature, true AS is_absent, count(*) AS n_null, 0 AS n_present, 100.0 AS pct_null,
+         0.0 AS pct_present FROM listings GROUP BY city""")
+    for c in EXPECTED_FEATURES)
