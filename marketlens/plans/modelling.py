@@ -70,7 +70,12 @@ LINEAR_FIT_FEATURES = ("accommodates", "bedrooms", "bathrooms")
 
 
 def gram_statistics(df: DataFrame, features, target: str = "price") -> DataFrame:
-    """Per city: n and the sums needed for least squares (x, x x', x y, y), one aggregate pass."""
+    """Per city: n and the sums needed for least squares (x, x x', x y, y), one aggregate pass over
+    the rows where the target and every feature are present."""
+    complete = F.col(target).isNotNull()
+    for a in features:
+        complete = complete & F.col(a).isNotNull()
+    df = df.where(complete)
     aggs = [F.count(F.lit(1)).alias("n"), F.sum(target).alias("sy")]
     for i, a in enumerate(features):
         aggs.append(F.sum(a).alias(f"sx_{i}"))
@@ -138,6 +143,8 @@ def linear_price_fit(spark: SparkSession, root: str) -> DataFrame:
     stats = gram_statistics(table, LINEAR_FIT_FEATURES).collect()
     rows = []
     for r in stats:
+        if r["n"] < 2:
+            continue
         rows += [(r["city"], m, t, c) for m, t, c in solve_linear_family(r, LINEAR_FIT_FEATURES)]
     schema = "city string, model string, term string, coefficient double"
     return spark.createDataFrame(rows, schema)
@@ -438,9 +445,20 @@ def listing_clusters(spark: SparkSession, root: str, ks=(3, 5), starts: int = 10
     zcols = list(z.keys())
     assembled = TR.assembler(zcols).transform(data.fillna(0.0, subset=zcols)).transform(materialize)
 
+    distinct_points = {r["city"]: r["n"] for r in assembled.groupBy("city").agg(
+        F.count_distinct(*zcols).alias("n")).collect()}
+
     def one(job):
         city, k = job
         part = assembled.where(F.col("city") == city)
+        # k-means cannot place more centres than there are distinct points.
+        k = min(k, distinct_points.get(city, 0))
+        if k < 1:
+            return city, job[1], []
+        if k == 1:
+            from pyspark.ml.stat import Summarizer
+            mean = part.select(Summarizer.mean(F.col("features")).alias("m")).first()["m"]
+            return city, job[1], [mean.toArray().tolist()]
         best = None
         for s in range(starts):
             model = KMeans(k=k, seed=SEED + s, maxIter=100, tol=0.0, featuresCol="features").fit(part)
@@ -448,7 +466,7 @@ def listing_clusters(spark: SparkSession, root: str, ks=(3, 5), starts: int = 10
             if best is None or cost < best[0]:
                 best = (cost, model)
         centres = [c.tolist() for c in best[1].clusterCenters()]
-        return city, k, centres
+        return city, job[1], centres
 
     jobs = [(c, k) for c in TR.market_list(assembled) for k in ks]
     results = TR.for_each_market(jobs, one, parallelism=8)
