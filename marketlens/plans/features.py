@@ -462,3 +462,21 @@ def local_density(spark: SparkSession, root: str, k: int = 50) -> DataFrame:
     from marketlens.operators.neighbors import local_density as density
     pts = _listings(spark, root).select("city", "id", "latitude", "longitude")
     return density(pts, k=k).select("city", "id", "latitude", "longitude", "density")
+
+
+def _interaction_sql() -> str:
+    cols = INTERACTION_COLUMNS
+    parts = []
+    for i, a in enumerate(cols):
+        for b in cols[i + 1:]:
+            parts.append(f"CAST({a} AS DOUBLE) * {b} AS {a}_x_{b}")
+            parts.append(f"CAST({a} AS DOUBLE) / ({b} + 1e-8) AS {a}_div_{b}")
+    for c in cols:
+        lowest = f"(SELECT min(CAST({c} AS DOUBLE)) FROM listings)"
+        parts.append(f"CAST({c} AS DOUBLE) * {c} AS {c}_squared")
+        parts.append(f"CASE WHEN {lowest} >= 0 THEN sqrt({c} + 1e-8) END AS {c}_sqrt")
+        parts.append(f"CASE WHEN {lowest} > 0 THEN ln({c} + 1e-8) END AS {c}_log")
+    return f"SELECT city, id, {', '.join(parts)} FROM listings"
+
+
+INTERACTION_POWER_FEATURES_SQL = _interaction_sql()
