@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketlens.functions import flag, money
 from marketlens.operators import clean as C
 from marketlens.plans.sqlparts import band_sql, flag_sql, iso_date_sql, money_sql
-from marketlens.session import checkpoint_dir, output_dir, materialize
+from marketlens.session import materialize, output_dir
 from marketlens.sources.tables import LISTINGS_SCHEMA, read_raw
 from marketlens.sources import parquet as pq
 
@@ -111,24 +111,31 @@ SELECT city, 'reviews', count(*), count(*), 0 FROM reviews GROUP BY city
 def listing_snapshot_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merge listing snapshots into the current listings table keyed by (city, id).
 
-    The current table lives in the job's output folder. Existing rows and the new snapshots
-    are reduced together (latest ``last_scraped`` wins, ties broken deterministically), the
-    merge is checkpointed to cut its lineage from the table it replaces, and the table is
-    rewritten. Merging the same input again changes nothing.
+    The table keeps one folder per version under the job's stable output folder. The latest
+    version and the new snapshots are reduced together (latest ``last_scraped`` wins, ties
+    broken deterministically) and written as a new version; earlier versions stay untouched.
+    Merging the same input again yields a version with the same rows.
     """
-    path = output_dir(spark, "listing_snapshot_upsert", root) + "/current"
+    path = output_dir(spark, "listing_snapshot_upsert", root, stable=True) + "/current"
     incoming = read_raw(spark, root, "listings")
     return upsert_latest(spark, incoming, path)
 
 
 def upsert_latest(spark: SparkSession, incoming: DataFrame, path: str,
                   keys=("city", "id"), order_col: str = "last_scraped") -> DataFrame:
-    """Upsert ``incoming`` into the Parquet table at ``path``; the latest snapshot per key wins."""
-    checkpoint_dir(spark)
+    """Upsert ``incoming`` into the versioned Parquet table at ``path``; the latest snapshot per key wins.
+
+    Versions live in ``path/version=<n>`` folders; the newest is the current table. A new
+    version is written next to it, so no existing file is replaced.
+    """
+    import time
     merged = incoming
     if pq.exists(spark, path):
-        current = spark.read.schema(incoming.schema).parquet(path)
+        existing = spark.read.parquet(path)
+        latest = existing.agg(F.max("version")).first()[0]
+        current = existing.where(F.col("version") == latest).select(*incoming.columns)
         merged = current.unionByName(incoming)
     result = C.latest_snapshot(merged, keys, order_col).transform(materialize)
-    result.write.mode("overwrite").partitionBy("city").parquet(path)
-    return spark.read.schema(incoming.schema).parquet(path).select(*incoming.columns)
+    target = f"{path}/version={time.time_ns()}"
+    result.write.mode("errorifexists").partitionBy("city").parquet(target)
+    return spark.read.schema(incoming.schema).parquet(target).select(*incoming.columns)

@@ -38,7 +38,7 @@ def ingest_market_files(spark: SparkSession, root: str) -> DataFrame:
             "city", F.lit(name).alias("table_name"), rows.alias("n_rows"), F.lit(len(df.columns)).alias("n_columns"),
             F.when(rows > 0, "loaded").otherwise("empty").alias("status")))
     manifest = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    manifest.write.mode("overwrite").parquet(f"{out}/manifest")
+    manifest.write.mode("errorifexists").parquet(f"{out}/manifest")
     return spark.read.parquet(f"{out}/manifest")
 
 

@@ -34,9 +34,9 @@ def model_table_rebuild(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild the leak-free modelling table and write it per market with its fill values and encoders."""
     table, fills, encoders = MT.build_model_table(read_raw(spark, root, "listings"), read_raw(spark, root, "markets"))
     out = output_dir(spark, "model_table_rebuild", root)
-    table.write.mode("overwrite").partitionBy("city").parquet(f"{out}/table")
-    fills.write.mode("overwrite").parquet(f"{out}/fill_values")
-    encoders.write.mode("overwrite").parquet(f"{out}/encoders")
+    table.write.mode("errorifexists").partitionBy("city").parquet(f"{out}/table")
+    fills.write.mode("errorifexists").parquet(f"{out}/fill_values")
+    encoders.write.mode("errorifexists").parquet(f"{out}/encoders")
     return spark.read.parquet(f"{out}/table").select("city", "id", "price", *MT.FEATURES)
 
 
@@ -257,7 +257,7 @@ def honest_metrics(spark: SparkSession, root: str, n_features: int = 15, save: b
     table = _split(model_table(spark, root)).transform(materialize)
     out = output_dir(spark, "honest_price_baseline", root)
     if save:
-        table.write.mode("overwrite").partitionBy("city").parquet(f"{out}/train_test")
+        table.write.mode("errorifexists").partitionBy("city").parquet(f"{out}/train_test")
     chosen = _top_by_f(f_scores(table.where(F.col("split") == "train"), list(MT.FEATURES)), n_features)
     picks = {}
     for r in chosen.collect():
@@ -269,7 +269,7 @@ def honest_metrics(spark: SparkSession, root: str, n_features: int = 15, save: b
         feats = [f for _, f in sorted(picks.get(city, []))] or list(MT.FEATURES)
         model, s = _train_test_metrics(table, city, feats, name, TR.MODEL_FACTORIES[name]())
         if save:
-            model.write().overwrite().save(f"{out}/models/{city}/{name}")
+            model.write().save(f"{out}/models/{city}/{name}")
         test, train = s.get("test", {}), s.get("train", {})
         return (city, name, train.get("n"), test.get("n"), test.get("r2"), test.get("rmse"), test.get("mae"))
 
@@ -514,10 +514,10 @@ def property_price_model(spark: SparkSession, root: str, trees: int = 400) -> Da
     preds = TR.predict(model, rows, SALE_FEATURES)
     scores = {r["split"]: r.asDict() for r in TR.regression_scores(preds, by=["split"]).collect()}
     out = output_dir(spark, "property_price_model", root)
-    model.write().overwrite().save(f"{out}/model")
+    model.write().save(f"{out}/model")
     meta = {"features": list(SALE_FEATURES), "mae": scores.get("test", {}).get("mae"),
             "n_train": scores.get("train", {}).get("n"), "n_test": scores.get("test", {}).get("n")}
-    spark.createDataFrame([(json.dumps(meta),)], "metadata string").write.mode("overwrite").text(f"{out}/metadata")
+    spark.createDataFrame([(json.dumps(meta),)], "metadata string").write.mode("errorifexists").text(f"{out}/metadata")
     return spark.createDataFrame([(meta["n_train"], meta["n_test"], meta["mae"])],
                                  "n_train bigint, n_test bigint, mae double")
 
@@ -602,15 +602,15 @@ def batch_listing_scoring(spark: SparkSession, root: str) -> DataFrame:
     rating_test = TR.scores_dict(TR.classification_scores(
         TR.predict(rating_model, rated.where(F.col("split") == "test"), rfeats)))
     # Persist: two pipelines, the fitted preparation tables and a metadata sidecar.
-    price_model.write().overwrite().save(f"{out}/bundle/price_model")
-    rating_model.write().overwrite().save(f"{out}/bundle/rating_model")
-    fills.write.mode("overwrite").parquet(f"{out}/bundle/fill_values")
-    encoders.write.mode("overwrite").parquet(f"{out}/bundle/encoders")
+    price_model.write().save(f"{out}/bundle/price_model")
+    rating_model.write().save(f"{out}/bundle/rating_model")
+    fills.write.mode("errorifexists").parquet(f"{out}/bundle/fill_values")
+    encoders.write.mode("errorifexists").parquet(f"{out}/bundle/encoders")
     meta = {"price_features": feats, "rating_features": rfeats,
             "price_train_rows": table.where(F.col("split") == "train").count(),
             "rating_train_rows": rated.where(F.col("split") == "train").count(),
             "price_test_metrics": price_test, "rating_test_metrics": rating_test}
-    spark.createDataFrame([(json.dumps(meta, default=float),)], "metadata string").write.mode("overwrite").text(
+    spark.createDataFrame([(json.dumps(meta, default=float),)], "metadata string").write.mode("errorifexists").text(
         f"{out}/bundle/metadata")
     # Reload everything and score every listing with coordinates (price not required).
     price_loaded = PipelineModel.load(f"{out}/bundle/price_model")
@@ -624,7 +624,7 @@ def batch_listing_scoring(spark: SparkSession, root: str) -> DataFrame:
     scored = rating_loaded.transform(TR.prepared(priced, rfeats)).select(
         "city", "id", "predicted_price", F.col("prediction").cast("int").alias("rating_class"),
         vector_to_array("probability")[1].alias("rating_probability"))
-    scored.write.mode("overwrite").partitionBy("city").parquet(f"{out}/scores")
+    scored.write.mode("errorifexists").partitionBy("city").parquet(f"{out}/scores")
     return spark.read.parquet(f"{out}/scores").select("city", "id", "predicted_price", "rating_class",
                                                       "rating_probability")
 

@@ -22,7 +22,7 @@ def _source(root: str, name: str) -> tuple[str, str | None]:
 
 
 def _run(spark, root, job, name, state_fn, keys):
-    out = output_dir(spark, job, root)
+    out = output_dir(spark, job, root, stable=True)
     folder, glob = _source(root, name)
     stream = S.file_stream(spark, folder, RAW_SCHEMAS[name], files_per_batch=1, file_glob=glob)
     q = S.run_update_stream(state_fn(stream), f"{out}/updates", f"{out}/checkpoint")

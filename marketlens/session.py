@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import logging
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,18 +50,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-def output_dir(spark: SparkSession, job: str, source: str) -> str:
-    """Folder for the tables a job writes: ``<base>/<job>/<hash of the input folder>``.
+def output_dir(spark: SparkSession, job: str, source: str, stable: bool = False) -> str:
+    """Folder for the tables a job writes: ``<base>/<job>/<hash of the input folder>/run-<id>``.
 
     The base is ``spark.marketlens.outputDir`` when set, else a ``marketlens`` folder beside
-    the checkpoints. Keying by the input folder keeps runs over different inputs apart
-    while a rerun over the same input lands in the same place.
+    the checkpoints. Every run gets a fresh folder, so nothing written earlier is ever
+    replaced or removed. With ``stable`` the per-input folder itself is returned, for state
+    that later runs must find again (streaming checkpoints, versioned tables).
     """
     base = spark.conf.get(OUTPUT_DIR_CONF, None)
     if not base:
         base = checkpoint_dir(spark).rstrip("/") + "/marketlens"
     tag = hashlib.md5(source.encode("utf-8")).hexdigest()[:12]
-    return f"{base.rstrip('/')}/{job}/{tag}"
+    root = f"{base.rstrip('/')}/{job}/{tag}"
+    return root if stable else f"{root}/run-{time.time_ns():x}-{uuid.uuid4().hex[:8]}"
 
 
 def materialize(df: DataFrame) -> DataFrame:

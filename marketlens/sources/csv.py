@@ -13,7 +13,7 @@ _OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": NULL_MAR
             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def write_csv(df: DataFrame, path: str, compression: str | None = None, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, compression: str | None = None, mode: str = "errorifexists") -> None:
     """Header CSV, values kept byte for byte; null is written as the NUL marker, ``""`` is the empty string."""
     w = df.write.mode(mode).options(**_OPTIONS).option("emptyValue", '""')
     if compression:

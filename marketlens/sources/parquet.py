@@ -6,7 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_partitioned(df: DataFrame, path: str, by: str = "city", mode: str = "overwrite") -> None:
+def write_partitioned(df: DataFrame, path: str, by: str = "city", mode: str = "errorifexists") -> None:
     """Write ``df`` as Parquet under ``path`` with one folder per value of ``by``.
 
     Every task writes its own files for the markets it holds, so a market with a large share of
