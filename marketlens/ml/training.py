@@ -42,7 +42,7 @@ def forest_model(label: str = "price", trees: int = 100, depth: int = 8, leaf: i
     """Bagged regression trees considering every feature at each split."""
     return RandomForestRegressor(featuresCol="features", labelCol=label, numTrees=trees, maxDepth=depth,
                                  minInstancesPerNode=leaf, featureSubsetStrategy="all", subsamplingRate=1.0,
-                                 bootstrap=True, seed=seed, maxMemoryInMB=1024)
+                                 bootstrap=True, seed=seed, maxMemoryInMB=128)
 
 
 def boosted_model(label: str = "price", rounds: int = 50, depth: int = 6, rate: float = 0.1,
@@ -123,7 +123,7 @@ def market_list(df: DataFrame, col: str = "city") -> list[str]:
 def forest_classifier(label: str = "label", trees: int = 100, depth: int = 8, leaf: int = 1,
                       weight: str | None = "weight", seed: int = SEED) -> RandomForestClassifier:
     clf = RandomForestClassifier(featuresCol="features", labelCol=label, numTrees=trees, maxDepth=depth,
-                                 minInstancesPerNode=leaf, seed=seed, maxMemoryInMB=1024)
+                                 minInstancesPerNode=leaf, seed=seed, maxMemoryInMB=128)
     if weight:
         clf = clf.setWeightCol(weight)
     return clf

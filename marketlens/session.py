@@ -15,11 +15,13 @@ log = logging.getLogger(__name__)
 OUTPUT_DIR_CONF = "spark.marketlens.outputDir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "marketlens") -> SparkSession:
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "marketlens",
+                  driver_memory: str = "8g") -> SparkSession:
     """A session with adaptive execution on and the UI off, for command-line runs and tests."""
     return (
         SparkSession.builder.master(master)
         .appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
