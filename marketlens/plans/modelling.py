@@ -252,9 +252,26 @@ def overfit_gap(spark: SparkSession, root: str, threshold: float = 0.1) -> DataF
     return df.withColumn("gap", gap).withColumn("overfit", F.col("gap") > threshold)
 
 
+def winsorize(table: DataFrame, features, fit_rows: DataFrame, lo: float = 0.01, hi: float = 0.99,
+              by: str = "city") -> DataFrame:
+    """Clip each feature to its [lo, hi] quantile range per market, the range fitted on ``fit_rows``.
+
+    Stray values (a listing placed at 0.0 degrees, a near-zero review rate) otherwise let a
+    linear model extrapolate wildly; trees are unaffected by clipping to the training range.
+    """
+    aggs = [F.percentile_approx(F.col(f), [lo, hi], 10000).alias(f"_q_{i}") for i, f in enumerate(features)]
+    ranges = fit_rows.groupBy(by).agg(*aggs)
+    out = table.join(ranges, by, "left")
+    clipped = {f: F.least(F.greatest(F.col(f), F.col(f"_q_{i}")[0]), F.col(f"_q_{i}")[1])
+               for i, f in enumerate(features)}
+    return out.withColumns(clipped).drop(*[f"_q_{i}" for i in range(len(features))])
+
+
 def honest_metrics(spark: SparkSession, root: str, n_features: int = 15, save: bool = True) -> DataFrame:
-    """Split first, pick features by F on train rows, fit linear, forest and boosted models, score on test."""
+    """Split first, pick features by F on train rows, fit linear, forest and boosted models, score on test.
+    Features are clipped to their 1-99% range on train rows before selection and fitting."""
     table = _split(model_table(spark, root)).transform(materialize)
+    table = winsorize(table, list(MT.FEATURES), table.where(F.col("split") == "train")).transform(materialize)
     out = output_dir(spark, "honest_price_baseline", root)
     if save:
         table.write.mode("errorifexists").partitionBy("city").parquet(f"{out}/train_test")
