@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import iso_date, money, month_number, weekday_number
 from marketlens.operators import features as FE
-from marketlens.operators.clean import clean_calendar, clean_listings, in_price_band, latest_snapshot
+from marketlens.operators.clean import in_price_band, latest_snapshot
 from marketlens.operators.stats import (checked_broadcast, exact_quantiles, quota_split, top_k,
                                          unpivot_columns)
 from marketlens.plans.sqlparts import band_sql, iso_date_sql, money_sql
-from marketlens.session import checkpoint_dir, output_dir
+from marketlens.session import output_dir
 from marketlens.sources import parquet as pq
 from marketlens.sources.tables import read_raw
 

@@ -10,7 +10,6 @@ import math
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from marketlens.ml import modeltable as MT
 from marketlens.ml import training as TR
@@ -308,10 +307,10 @@ def model_leaderboard(spark: SparkSession, root: str, baseline: str = "linear")
     w = Window.partitionBy("city").orderBy(F.col("r2").desc_nulls_last(), F.col("model"))
     base = m.where(F.col("model") == baseline).select("city", F.col("r2").alias("_base"))
     means = m.groupBy("model").agg(F.avg("r2").alias("mean_r2"))
-    best = means.agg(F.max_by("model", F.struct(F.col("mean_r2"), -F.hash("model"))).alias("best_model"))
+    # The best model by mean R2 over markets (ties: the alphabetically first name); one small row.
+    best = means.orderBy(F.col("mean_r2").desc_nulls_last(), F.col("model")).first()["model"]
     out = m.withColumn("rank", F.row_number().over(w)).join(base, "city", "left").join(means, "model")
-    out = out.join(best, how="left") if False else out.withColumn(
-        "best_overall", F.col("model") == F.lit(best.first()["best_model"]))
+    out = out.withColumn("best_overall", F.col("model") == F.lit(best))
     return out.select("city", "model", "rank", "r2", "mean_r2", "best_overall",
                       ((F.col("r2") - F.col("_base")) * 100).alias("gain_points"),
                       F.when(F.col("_base") != 0, (F.col("r2") - F.col("_base")) / F.abs(F.col("_base")) * 100)
@@ -337,9 +336,7 @@ def regression_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def per_market_price_models(spark: SparkSession, root: str) -> DataFrame:
     """One forest per market and one pooled forest (with a market code), compared on each market's test rows."""
-    from marketlens.plans.market import season_flag_columns
     table = _split(model_table(spark, root))
-    code = season_flag_columns(F.col("city"), F.lit(0))[0]
     markets = TR.market_list(table)
     idx = F.create_map(*[x for i, c in enumerate(markets) for x in (F.lit(c), F.lit(i))])
     table = table.withColumn("market_code", F.element_at(idx, F.col("city")).cast("double")).transform(materialize)
@@ -357,7 +354,6 @@ def per_market_price_models(spark: SparkSession, root: str) -> DataFrame:
     preds = TR.predict(pooled, table.where(F.col("split") == "test"), pooled_feats)
     for r in TR.regression_scores(preds, by=["city"]).collect():
         rows.append((r["city"], "pooled", r["n"], r["r2"], r["rmse"]))
-    del code
     return spark.createDataFrame(rows, "city string, scope string, n_test bigint, r2 double, rmse double")
 
 

@@ -27,7 +27,7 @@ def market_document_retrieval(spark: SparkSession, root: str, k: int = 2) -> Dat
     the supplied document vectors as the normalised mean of its market's document embeddings;
     every usable question vector is then matched to its k most similar sheets by cosine.
     """
-    from marketlens.plans.market import market_summary_frame, market_fact_sheets
+    from marketlens.plans.market import market_fact_sheets
     sheets = market_fact_sheets(spark, root)
     kv = usable_vectors(read_raw(spark, root, "knowledge_vectors"), dim=EMBEDDING_DIM)
     docs = kv.where(F.col("role") == "document")
@@ -42,7 +42,6 @@ def market_document_retrieval(spark: SparkSession, root: str, k: int = 2) -> Dat
     hits = cosine_top_k(questions, sheet_vecs, k=k)
     q = questions.select(F.col("vec_id").alias("question_id"), F.col("text").alias("question_text"),
                          F.col("city").alias("question_city"))
-    del market_summary_frame
     return hits.join(q, "question_id").select(
         "question_id", "question_text", "question_city", "rank", F.col("doc_city").alias("city"), "score",
         F.col("doc_text"))
