@@ -46,7 +46,11 @@ def describe_categorical(df: DataFrame, columns: Sequence[str], by: str = "city"
 
 
 def column_nulls_distincts(df: DataFrame, columns: Sequence[str], by: str = "city") -> DataFrame:
-    """Per (by, column): rows, null count and distinct non-null values (values compared as stored)."""
+    """Per (by, column): rows, null count and distinct non-null values (values compared as stored;
+    for floating columns -0.0 and 0.0 are one value, as in numeric comparison)."""
+    floating = {n for n, t in df.dtypes if t in ("double", "float")}
+    df = df.select(by, *[F.when(F.col(c) == 0, F.lit(0.0)).otherwise(F.col(c)).alias(c) if c in floating
+                         else F.col(c) for c in columns])
     long = unpivot_columns(df, [by], columns, value_type="string")
     per_value = long.groupBy(by, "column_name", "value").agg(F.count(F.lit(1)).alias("c"))
     return per_value.groupBy(by, "column_name").agg(

@@ -366,7 +366,10 @@ FROM u GROUP BY city, column_name
 
 
 def _unpivot_text_sql(table: str, cols) -> str:
-    casts = ", ".join(f"CAST({c} AS VARCHAR) AS {c}" for c in cols)
+    from marketlens.sources.tables import RAW_SCHEMAS
+    floating = {f.name for f in RAW_SCHEMAS[table].fields if f.dataType.typeName() == "double"}
+    casts = ", ".join(f"CAST(CASE WHEN {c} = 0 THEN 0.0 ELSE {c} END AS VARCHAR) AS {c}" if c in floating
+                      else f"CAST({c} AS VARCHAR) AS {c}" for c in cols)
     return (f"(SELECT * FROM (SELECT city, {casts} FROM {table}) "
             f"UNPIVOT INCLUDE NULLS (value FOR column_name IN ({', '.join(cols)})))")
 
@@ -392,3 +395,13 @@ FEATURE_COMPLETENESS_CHECK_SQL = " UNION ALL ".join(
      f"""SELECT city, '{c}' AS feature, true AS is_absent, count(*) AS n_null, 0 AS n_present, 100.0 AS pct_null,
          0.0 AS pct_present FROM listings GROUP BY city""")
     for c in EXPECTED_FEATURES)
+
+_DESCRIBED = [f.name for f in LISTINGS_SCHEMA.fields if f.name not in ("id", "city")]
+_NUMERIC_DESCRIBED = [c for c in _DESCRIBED if c in _NUMERIC_LISTING_COLS or c == "host_id"]
+UNINFORMATIVE_COLUMN_DROP_SQL = " UNION ALL ".join(
+    (f"""SELECT city, '{c}' AS column_name, count(DISTINCT {c}) AS n_distinct,
+         (min({c}) IS NULL OR min({c}) = max({c})) AS drop FROM listings GROUP BY city"""
+     if c in _NUMERIC_DESCRIBED else
+     f"""SELECT city, '{c}' AS column_name, count(DISTINCT {c}) AS n_distinct, count(DISTINCT {c}) >= 50 AS drop
+         FROM listings GROUP BY city""")
+    for c in _DESCRIBED)
