@@ -40,3 +40,14 @@ def test_coordinate_filters_reach_the_scan(spark):
 def test_top_reviewers_preselects_within_salted_groups(spark):
     plan = _plan(market.top_reviewers(spark, os.path.join(data_root(), "sf0.01")))
     assert plan.count("Window [") >= 2 or plan.count("Window") >= 2
+
+
+def test_enrichment_joins_use_broadcast_dimensions(spark):
+    from pyspark.sql import functions as F
+    from marketlens.operators.stats import checked_broadcast
+    from marketlens.sources.tables import read_raw
+    root = os.path.join(data_root(), "sf0.01")
+    cal = read_raw(spark, root, "calendar")
+    markets = checked_broadcast(read_raw(spark, root, "markets"))
+    plan = _plan(cal.join(markets, "city").select(F.count("*")))
+    assert "BroadcastHashJoin" in plan
