@@ -67,11 +67,12 @@ def repeated_lines(runs: list[Run], min_documents: int) -> DataFrame:
 
 
 def drop_repeated_lines(docs: DataFrame, runs: list[Run], min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """``docs`` with ``kept_text``, ``n_lines`` and ``n_dropped``; all other columns stay as they are.
+    """``docs`` with ``kept_text``, ``n_lines`` and ``n_dropped`` (replaced if there); other columns stay as they are.
 
     Lines are merge-joined with the runs by hash and the places of repeated ones return to their
     document; texts are never taken apart in the shuffle. A null or empty text is one blank line.
     """
+    docs = docs.drop("kept_text", "n_lines", "n_dropped")
     repeated = repeated_lines(runs, min_documents)
     placed = docs.select("doc_id", F.posexplode(F.transform(_lines(), _key)).alias("place", "line")).where("line IS NOT NULL")
     dropped = placed.join(repeated.hint("merge"), "line", "left_semi").groupBy("doc_id").agg(
@@ -79,7 +80,7 @@ def drop_repeated_lines(docs: DataFrame, runs: list[Run], min_documents: int = M
     joined = docs.join(dropped.hint("shuffle_hash"), "doc_id", "left")
     kept = F.filter(_lines(), lambda _, i: ~F.array_contains("_places", i))
     return joined.select(
-        *[docs[c] for c in docs.columns],
+        *docs.columns,
         F.when(F.col("_places").isNull(), text_or_empty()).otherwise(F.array_join(kept, "\n")).alias("kept_text"),
         F.size(_lines()).cast("long").alias("n_lines"),
         F.coalesce(F.size("_places"), F.lit(0)).cast("long").alias("n_dropped"))

@@ -146,14 +146,15 @@ _TO_SPACE = str.maketrans(dict.fromkeys(WHITE_SPACE, " "))
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
-    """``docs`` (unique doc_id, text, any other columns) with n_words, n_removed and kept_text.
+    """``docs`` (unique doc_id, text, any other columns) with n_words, n_removed and kept_text, replaced if there.
 
     ``kept_text`` holds the words that stay, joined by single spaces. Null counts as the empty text.
     """
     places = materialize(repeated_windows(docs.select("doc_id", "text")))
-    joined = docs.join(places.hint("shuffle_hash"), "doc_id", "left")
+    docs = docs.drop("n_words", "n_removed", "kept_text")
+    joined = docs.join(places.withColumnRenamed("places", "_places").hint("shuffle_hash"), "doc_id", "left")
     without = F.pandas_udf(_without, "struct<n_words: long, n_removed: long, kept_text: string>")
-    return joined.withColumn("_kept", without(text_or_empty(), F.col("places"))).select(*[docs[c] for c in docs.columns], "_kept.*")
+    return joined.withColumn("_kept", without(text_or_empty(), F.col("_places"))).select(*docs.columns, "_kept.*")
 
 
 def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
