@@ -65,7 +65,7 @@ def screen(buckets: DataFrame, filters: DataFrame, shards: int) -> DataFrame:
 def equal_texts(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The ``pairs`` (digest, old_id, new_id) whose two documents hold the same folded bytes."""
     wanted = materialize(pairs.select("digest", F.explode(F.array("old_id", "new_id")).alias("doc_id")))
-    texts = docs.select("doc_id", fold_case(text_or_empty()).alias("folded")).join(wanted, "doc_id")
+    texts = docs.select("doc_id", fold_case(text_or_empty()).alias("folded")).join(wanted.hint("shuffle_hash"), "doc_id")
     # Equal when the least and the greatest text of a digest are the same.
     same = texts.groupBy("digest").agg((F.min("folded") == F.max("folded")).alias("same"))
     return pairs.join(same.where("same"), "digest").select("digest", "old_id", "new_id")
