@@ -42,22 +42,21 @@ def _window_anchors(words: np.ndarray) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(grams, span).argmin(axis=1) + np.arange(len(grams) - span + 1)
 
 
-def _texts(pdf: pd.DataFrame) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """(row, word hashes, anchor place per window, anchor hash per window) of each text with a window."""
+def _texts(pdf: pd.DataFrame) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(row, word hashes, anchor hash per window) of each text with a window."""
     row = 0
     for batch in in_batches(pdf["text"]):
         words, at = word_hashes(batch)
         grams, places = ngram_hashes(words, ANCHOR), _window_anchors(words)
         for first, end in zip(at, at[1:]):
             if end - first >= WINDOW:
-                own = places[first:end - WINDOW + 1]
-                yield row, words[first:end], own - first, grams[own].view(np.int64)
+                yield row, words[first:end], grams[places[first:end - WINDOW + 1]].view(np.int64)
             row += 1
 
 
 def _anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        ids, found = pdf["doc_id"].to_numpy(), [(row, anchors[np.diff(places, prepend=-1) != 0]) for row, _, places, anchors in _texts(pdf)]
+        ids, found = pdf["doc_id"].to_numpy(), [(row, np.unique(anchors)) for row, _, anchors in _texts(pdf)]
         yield pd.DataFrame({"anchor": np.concatenate([np.empty(0, np.int64), *(a for _, a in found)]),
                             "doc_id": np.repeat(ids[[r for r, _ in found]], [len(a) for _, a in found])})
 
@@ -72,7 +71,7 @@ def _passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Stretches of windows with shared anchors: the reference's id, the document, its first word's place, the words."""
     for pdf in batches:
         out = []
-        for row, words, _, anchors in _texts(pdf):
+        for row, words, anchors in _texts(pdf):
             known = np.asarray(pdf["anchors"].iloc[row])
             order = np.argsort(known)
             at = np.minimum(np.searchsorted(known, anchors, sorter=order), len(known) - 1)
