@@ -57,7 +57,7 @@ def _may_miss(size: float) -> int:
 def _sampled_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         sets = [s[:np.searchsorted(s, _SAMPLED)] for s in shingle_sets(pdf["text"])]
-        yield pd.DataFrame({"shingle": np.concatenate(sets).view(np.int64), "doc_id": np.repeat(pdf["doc_id"].to_numpy(), [len(s) for s in sets])})
+        yield pd.DataFrame({"shingle": np.concatenate([np.empty(0, np.uint64), *sets]).view(np.int64), "doc_id": np.repeat(pdf["doc_id"].to_numpy(), [len(s) for s in sets])})
 
 
 def _sets_of_sociable(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -100,7 +100,7 @@ def _links(found: list[Token]) -> Iterator[tuple[str, int, int]]:
     for i, token in enumerate(found):
         if i:
             yield "next", i - 1, i
-        if token.likeness in last and last[token.likeness] < i - 1:
+        if token.likeness in last:
             yield "alike", last[token.likeness], i
         last[token.likeness] = i
 
