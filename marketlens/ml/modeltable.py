@@ -4,7 +4,6 @@ and returned as small tables so they can be saved with the data and re-applied w
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +32,7 @@ def model_rows(listings: DataFrame, require_price: bool = True) -> DataFrame:
     """One row per (city, id) from its latest snapshot; with ``require_price`` only rows with a
     parsed price in the band and coordinates, else every row with coordinates (price may be null)."""
     from marketlens.functions import money
+    listings = listings.drop("name", "description")
     if require_price:
         kept = clean_listings(listings)
     else:
@@ -80,12 +80,14 @@ def apply_encoders(rows: DataFrame, encoders: DataFrame) -> DataFrame:
     return out
 
 
-def add_derived(rows: DataFrame, markets: DataFrame) -> DataFrame:
-    """The six derived features, computed from filled values, plus the amenity count."""
-    med = None
-    for c in ("latitude", "longitude"):
-        q = exact_quantiles(rows, ["city"], c, {f"_med_{c}": 0.5})
-        med = q if med is None else med.join(q, "city", "full")
+def add_derived(rows: DataFrame, fills: DataFrame, markets: DataFrame) -> DataFrame:
+    """The six derived features, computed from filled values, plus the amenity count.
+
+    The market medians of the coordinates are the fitted fill values, so a row's features do not
+    depend on the other rows it is scored with.
+    """
+    med = fills.groupBy("city").agg(*[
+        F.max(F.when(F.col("column_name") == c, F.col("fill_value"))).alias(f"_med_{c}") for c in ("latitude", "longitude")])
     centres = markets.select("city", "center_lat", "center_lon")
     out = rows.join(med, "city", "left").join(centres, "city", "left")
     nb = amenity_count("amenities") if "amenities" in rows.columns else F.lit(0)
@@ -112,9 +114,5 @@ def build_model_table(listings: DataFrame, markets: DataFrame) -> tuple[DataFram
     rows = model_rows(listings).transform(materialize)
     fills = fit_fill_values(rows).transform(materialize)
     encoders = fit_encoders(rows).transform(materialize)
-    table = add_derived(apply_encoders(apply_fill_values(rows, fills), encoders), markets)
+    table = add_derived(apply_encoders(apply_fill_values(rows, fills), encoders), fills, markets)
     return table.select("city", "id", "price", *FEATURES), fills, encoders
-
-
-def stack(frames):
-    return reduce(lambda a, b: a.unionByName(b), frames)

@@ -13,7 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,8 +59,19 @@ MODEL_FACTORIES: dict[str, Callable[[], object]] = {
 }
 
 
-def fit_pipeline(train: DataFrame, features: Sequence[str], estimator, scale: bool = False) -> PipelineModel:
-    stages = [assembler(features, "raw_features" if scale else "features")]
+def clipping_stage(train: DataFrame, features: Sequence[str], lo: float = 0.01, hi: float = 0.99) -> SQLTransformer:
+    """A stage that adds ``<feature>_clipped``, held to the feature's [lo, hi] quantile range in ``train``.
+
+    Keeps a linear model from extrapolating on stray values, such as a listing placed at 0.0 degrees.
+    """
+    ranges = zip(features, train.approxQuantile(list(features), [lo, hi], 0.001))
+    clipped = [f"least(greatest(`{f}`, {r[0]!r}D), {r[1]!r}D) AS `{f}_clipped`" for f, r in ranges]
+    return SQLTransformer(statement=f"SELECT *, {', '.join(clipped)} FROM __THIS__")
+
+
+def fit_pipeline(train: DataFrame, features: Sequence[str], estimator, scale: bool = False, clip: bool = False) -> PipelineModel:
+    stages = [clipping_stage(prepared(train, features), features)] if clip else []
+    stages.append(assembler([f"{f}_clipped" for f in features] if clip else features, "raw_features" if scale else "features"))
     if scale:
         stages.append(StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True))
     stages.append(estimator)

@@ -94,9 +94,6 @@ def date_parts(d: Column, prefix: str, as_of: Column | None = None) -> list[Colu
     return out
 
 
-SEASONS = {12: "Winter", 1: "Winter", 2: "Winter", 3: "Spring", 4: "Spring", 5: "Spring",
-           6: "Summer", 7: "Summer", 8: "Summer", 9: "Autumn", 10: "Autumn", 11: "Autumn"}
-
 
 def calendar_parts(d: Column) -> list[Column]:
     """Date parts for calendar nights: ISO week, Monday-0 weekday, weekend flag and season."""

@@ -118,11 +118,11 @@ def usable_vectors(df: DataFrame, col: str = "embedding", dim: int = 48) -> Data
 
 def cosine_top_k(questions: DataFrame, documents: DataFrame, k: int = 2, id_col: str = "vec_id",
                  vec_col: str = "embedding", payload: tuple[str, ...] = ("city", "text"),
-                 question_block: int = 2048, doc_slices: int | None = None) -> DataFrame:
+                 question_block: int = 2048, slice_rows: int = 8192) -> DataFrame:
     """Exact top-k documents by cosine similarity for every question (ties: smaller document id).
 
     Questions are dealt into blocks of at most ``question_block`` and documents into
-    ``doc_slices`` slices; each (question block, document slice) pair is scored in one Arrow
+    slices of about ``slice_rows``; each (question block, document slice) pair is scored in one Arrow
     batch with NumPy, keeping only the k best documents per question, and a final ranking picks
     the k best over all slices. Only k candidates per question and slice leave a task; the
     full score matrix is never materialised as rows.
@@ -134,8 +134,7 @@ def cosine_top_k(questions: DataFrame, documents: DataFrame, k: int = 2, id_col:
     spark = questions.sparkSession
     n_q = questions.count()
     n_blocks = max(1, math.ceil(n_q / question_block))
-    if doc_slices is None:
-        doc_slices = max(1, min(256, documents.rdd.getNumPartitions() * 2))
+    doc_slices = max(1, math.ceil(documents.count() / slice_rows))
     q = questions.select(F.col(id_col).alias("qid"), F.col(vec_col).alias("qvec"),
                          F.pmod(F.xxhash64(id_col), F.lit(n_blocks)).alias("qb"))
     q = q.withColumn("ds", F.explode(F.sequence(F.lit(0), F.lit(doc_slices - 1))))

@@ -14,29 +14,19 @@ def word_polarity(lexicon: DataFrame) -> DataFrame:
     return lexicon.groupBy(F.lower("word").alias("word")).agg(F.avg("polarity").alias("polarity"))
 
 
-def review_scores(reviews: DataFrame, lexicon: DataFrame, keys=("city", "listing_id"),
-                  text_col: str = "comments") -> DataFrame:
-    """Per review row with a matching token: ``keys``, a row id and ``score`` (mean polarity of its
-    lexicon tokens, every occurrence counted).
-
-    Reviews carry no unique row key (repeated rows are copies), so each row is tagged with
-    ``monotonically_increasing_id`` straight after the scan, which is stable across task
-    retries of the same file split. Tokens are exploded and matched against the size-checked,
-    broadcast word table with a hash join; only matched tokens travel to the aggregation.
+def listing_sentiment(reviews: DataFrame, lexicon: DataFrame, keys=("city", "listing_id"),
+                      text_col: str = "comments") -> DataFrame:
+    """Per listing: number of reviews with a comment and their mean score.
+
+    A review scores the mean polarity of its lexicon words, every occurrence counted, or 0 without
+    any. Comments are read once. Reviews have no unique key (repeated rows are copies), so their
+    words are grouped by a hash of the comment: equal comments score alike and are counted together.
     """
     words = checked_broadcast(word_polarity(lexicon))
-    rows = reviews.where(F.col(text_col).isNotNull()).select(
-        *keys, F.monotonically_increasing_id().alias("_rid"), letter_tokens(text_col).alias("_tokens"))
-    tagged = rows.select(*keys, "_rid", F.explode("_tokens").alias("word"))
-    hits = tagged.join(words, "word")
-    return hits.groupBy(*keys, "_rid").agg(F.avg("polarity").alias("score"))
-
-
-def listing_sentiment(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Per (city, listing_id): number of scored reviews (non-null comments) and their mean score,
-    a review without lexicon words scoring 0."""
-    keys = ["city", "listing_id"]
-    counts = reviews.where(F.col("comments").isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("n_scored"))
-    sums = review_scores(reviews, lexicon).groupBy(*keys).agg(F.sum("score").alias("_sum"))
-    out = counts.join(sums, keys, "left")
-    return out.select(*keys, "n_scored", (F.coalesce("_sum", F.lit(0.0)) / F.col("n_scored")).alias("sentiment"))
+    said = reviews.where(F.col(text_col).isNotNull()).groupBy(*keys, F.sha2(text_col, 256).alias("_comment")).agg(
+        F.count(F.lit(1)).alias("_copies"), F.first(text_col).alias("_text"))
+    tokens = said.select(*keys, "_comment", "_copies", F.explode_outer(letter_tokens("_text")).alias("word"))
+    scored = tokens.join(words, "word", "left").groupBy(*keys, "_comment").agg(
+        F.first("_copies").alias("_copies"), F.coalesce(F.avg("polarity"), F.lit(0.0)).alias("_score"))
+    n = F.sum("_copies")
+    return scored.groupBy(*keys).agg(n.alias("n_scored"), (F.sum(F.col("_score") * F.col("_copies")) / n).alias("sentiment"))

@@ -28,7 +28,7 @@ def ingest_market_files(spark: SparkSession, root: str) -> DataFrame:
             df.limit(1).count()
         except AnalysisException:
             parts.append(markets.select("city", F.lit(name).alias("table_name"), F.lit(0).cast("long").alias("n_rows"),
-                                        F.lit(len(schema.fields)).alias("n_columns"), F.lit("missing").alias("status")))
+                                        F.lit(0).alias("n_columns"), F.lit("missing").alias("status")))
             continue
         pq.write_partitioned(df, f"{out}/processed/{name}", "city")
         counts = spark.read.schema(schema).parquet(f"{out}/processed/{name}").groupBy("city").agg(
@@ -57,8 +57,15 @@ def reviews_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
 
 
 def calendar_parquet_round_trip(spark: SparkSession, root: str) -> DataFrame:
-    """Write the calendar as Parquet partitioned by market and read it back with its declared schema."""
+    """Write the calendar as Parquet partitioned by market and read it back with its declared schema.
+
+    One market is also read alone, from its own folder, and must hold as many rows as it was written with."""
     cal = read_raw(spark, root, "calendar")
     path = output_dir(spark, "calendar_parquet_round_trip", root) + "/calendar"
     pq.write_partitioned(cal, path, "city")
+    if first := cal.select("city").first():
+        alone = pq.read_partition(spark, path, "city", first["city"], RAW_SCHEMAS["calendar"])
+        written, found = cal.where(F.col("city") == first["city"]).count(), alone.count()
+        if written != found:
+            raise ValueError(f"market {first['city']}: {written} rows written, {found} read back")
     return pq.read_partitioned(spark, path, RAW_SCHEMAS["calendar"]).select(*cal.columns)

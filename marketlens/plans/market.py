@@ -176,7 +176,7 @@ def market_fact_sheets(spark: SparkSession, root: str) -> DataFrame:
     s = market_summary_frame(read_raw(spark, root, "listings"))
 
     def fmt(c, decimals):
-        return F.coalesce(F.format_string(f"%.{decimals}f", F.round(c, decimals)), F.lit("n/a"))
+        return F.when(c.isNotNull(), F.format_string(f"%.{decimals}f", F.round(c, decimals))).otherwise("n/a")
 
     text = F.concat(
         F.lit("Market "), F.col("city"), F.lit(": "), F.col("n_listings").cast("string"),
@@ -296,7 +296,8 @@ def listing_features_frame(listings: DataFrame, calendar: DataFrame, reviews: Da
     """
     from marketlens.operators.clean import clean_calendar, clean_listings, latest_snapshot
     from marketlens.functions import amenity_count
-    kept = latest_snapshot(clean_listings(listings))
+    used = listings.select("city", "id", "last_scraped", "price", "latitude", "longitude", "amenities", "host_is_superhost")
+    kept = latest_snapshot(clean_listings(used))
     cal = clean_calendar(calendar).withColumnRenamed("listing_id", "id")
     occ = cal.groupBy("city", "id").agg(
         (F.lit(1.0) - F.avg(F.coalesce(F.col("available") == 1, F.lit(False)).cast("double"))).alias("occupancy_rate"),

@@ -136,9 +136,10 @@ def linear_price_fit(spark: SparkSession, root: str) -> DataFrame:
     """Per market: least-squares, ridge, lasso and elastic-net price fits on three capacity features.
 
     The data enter only through per-market sums (one distributed aggregate); the small normal
-    equations and coordinate descents are solved from those sums.
+    equations and coordinate descents are solved from those sums. A feature that a market never
+    reports is constant there, with coefficient 0.
     """
-    table = model_table(spark, root)
+    table = model_table(spark, root).fillna(0.0, list(LINEAR_FIT_FEATURES))
     stats = gram_statistics(table, LINEAR_FIT_FEATURES).collect()
     rows = []
     for r in stats:
@@ -152,9 +153,9 @@ def linear_price_fit(spark: SparkSession, root: str) -> DataFrame:
 # ----------------------------------------------------------------------------- tree models
 
 
-def _fit_market(table: DataFrame, city: str, features, estimator, split_col: str | None = "split"):
+def _fit_market(table: DataFrame, city: str, features, estimator, split_col: str | None = "split", clip: bool = False):
     train = table.where((F.col("city") == city) & (F.col(split_col) == "train") if split_col else F.col("city") == city)
-    return TR.fit_pipeline(train, features, estimator)
+    return TR.fit_pipeline(train, features, estimator, clip=clip)
 
 
 def importance_ranking(model, features) -> list[tuple[str, float]]:
@@ -207,8 +208,8 @@ def recursive_elimination(spark: SparkSession, root: str, keep: int = 25) -> Dat
     return spark.createDataFrame(rows, "city string, feature string, kept boolean, eliminated_round int")
 
 
-def _train_test_metrics(table, city, feats, name, estimator):
-    model = _fit_market(table, city, feats, estimator)
+def _train_test_metrics(table, city, feats, name, estimator, clip=False):
+    model = _fit_market(table, city, feats, estimator, clip=clip)
     preds = TR.predict(model, table.where(F.col("city") == city), feats)
     scores = TR.regression_scores(preds, by=["split"]).collect()
     return model, {r["split"]: r.asDict() for r in scores}
@@ -251,26 +252,10 @@ def overfit_gap(spark: SparkSession, root: str, threshold: float = 0.1) -> DataF
     return df.withColumn("gap", gap).withColumn("overfit", F.col("gap") > threshold)
 
 
-def winsorize(table: DataFrame, features, fit_rows: DataFrame, lo: float = 0.01, hi: float = 0.99,
-              by: str = "city") -> DataFrame:
-    """Clip each feature to its [lo, hi] quantile range per market, the range fitted on ``fit_rows``.
-
-    Stray values (a listing placed at 0.0 degrees, a near-zero review rate) otherwise let a
-    linear model extrapolate wildly; trees are unaffected by clipping to the training range.
-    """
-    aggs = [F.percentile_approx(F.col(f), [lo, hi], 10000).alias(f"_q_{i}") for i, f in enumerate(features)]
-    ranges = fit_rows.groupBy(by).agg(*aggs)
-    out = table.join(ranges, by, "left")
-    clipped = {f: F.least(F.greatest(F.col(f), F.col(f"_q_{i}")[0]), F.col(f"_q_{i}")[1])
-               for i, f in enumerate(features)}
-    return out.withColumns(clipped).drop(*[f"_q_{i}" for i in range(len(features))])
-
-
 def honest_metrics(spark: SparkSession, root: str, n_features: int = 15, save: bool = True) -> DataFrame:
     """Split first, pick features by F on train rows, fit linear, forest and boosted models, score on test.
-    Features are clipped to their 1-99% range on train rows before selection and fitting."""
+    The linear pipeline begins with a fitted clipping stage, which is saved with it."""
     table = _split(model_table(spark, root)).transform(materialize)
-    table = winsorize(table, list(MT.FEATURES), table.where(F.col("split") == "train")).transform(materialize)
     out = output_dir(spark, "honest_price_baseline", root)
     if save:
         table.write.mode("errorifexists").partitionBy("city").parquet(f"{out}/train_test")
@@ -282,8 +267,8 @@ def honest_metrics(spark: SparkSession, root: str, n_features: int = 15, save: b
 
     def one(job):
         city, name = job
-        feats = [f for _, f in sorted(picks.get(city, []))] or list(MT.FEATURES)
-        model, s = _train_test_metrics(table, city, feats, name, TR.MODEL_FACTORIES[name]())
+        feats = [f for _, f in sorted(picks[city])]
+        model, s = _train_test_metrics(table, city, feats, name, TR.MODEL_FACTORIES[name](), clip=name == "linear")
         if save:
             model.write().save(f"{out}/models/{city}/{name}")
         test, train = s.get("test", {}), s.get("train", {})
@@ -589,7 +574,7 @@ def _prepare_for_scoring(rows: DataFrame, fills: DataFrame, encoders: DataFrame,
     for c in MT.ALLOWED_NUMERIC:
         if c not in rows.columns:
             rows = rows.withColumn(c, F.lit(0.0))
-    prepared = MT.add_derived(MT.apply_encoders(MT.apply_fill_values(rows, fills), encoders), markets)
+    prepared = MT.add_derived(MT.apply_encoders(MT.apply_fill_values(rows, fills), encoders), fills, markets)
     return prepared
 
 
@@ -652,11 +637,11 @@ def ridge_from_sums(row, features, alpha: float = 1.0) -> tuple[float, np.ndarra
     return float(my - mx @ w), w
 
 
-# Base learners of the ensembles: a forest and two boosting presets (shallow-and-longer, deep-and-short).
+# Base learners of the ensembles: a forest and two boosting presets, shallow and deep.
 ENSEMBLE_BASES = {
     "forest": lambda: TR.forest_model(),
-    "boosted": lambda: TR.boosted_model(rounds=20, depth=4, rate=0.2),
-    "boosted_deep": lambda: TR.boosted_model(rounds=10, depth=6, rate=0.3),
+    "boosted": lambda: TR.boosted_model(depth=3),
+    "boosted_deep": lambda: TR.boosted_model(depth=5),
 }
 
 
@@ -802,9 +787,9 @@ def feature_expansion_selection(spark: SparkSession, root: str, keep: int = 25,
         folded = hash_folds(train, ["city"], ["city", "id"], folds, SEED)
         r2s = []
         for k in range(1, folds + 1):
-            m = TR.fit_pipeline(folded.where(F.col("fold") != k), chosen, TR.boosted_model(rounds=20, depth=4, rate=0.2))
+            m = TR.fit_pipeline(folded.where(F.col("fold") != k), chosen, TR.boosted_model(depth=4))
             r2s.append(TR.scores_dict(TR.regression_scores(TR.predict(m, folded.where(F.col("fold") == k), chosen))).get("r2"))
-        final = TR.fit_pipeline(train, chosen, TR.boosted_model(rounds=20, depth=4, rate=0.2))
+        final = TR.fit_pipeline(train, chosen, TR.boosted_model(depth=4))
         test_r2 = TR.scores_dict(TR.regression_scores(
             TR.predict(final, expanded.where(F.col("split") == "test"), chosen))).get("r2")
         cv = float(np.mean([r for r in r2s if r is not None])) if any(r is not None for r in r2s) else None

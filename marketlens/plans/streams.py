@@ -3,8 +3,6 @@ returns the current result table once the available input is processed."""
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.plans.market import LISTING_OCCUPANCY_SQL, REVIEW_ACTIVITY_BY_YEAR_SQL
@@ -13,17 +11,19 @@ from marketlens.sources.tables import RAW_SCHEMAS, table_path
 from marketlens.streaming import rollups as S
 
 
-def _source(root: str, name: str) -> tuple[str, str | None]:
-    """Stream source folder and file filter for table ``name`` (a folder, or one Parquet file)."""
+def _source(spark: SparkSession, root: str, name: str) -> tuple[str, str | None]:
+    """Stream source folder and file filter for table ``name`` (a folder, or one Parquet file).
+
+    Spark lists the files, so any storage that it reads will do."""
     path = table_path(root, name)
-    if os.path.isfile(path):
-        return os.path.dirname(path), os.path.basename(path)
-    return path, None
+    folder, _, file = path.rpartition("/")
+    files = spark.read.schema(RAW_SCHEMAS[name]).parquet(path).inputFiles()
+    return (folder, file) if [f.rpartition("/")[2] for f in files] == [file] else (path, None)
 
 
 def _run(spark, root, job, name, state_fn, keys):
     out = output_dir(spark, job, root, stable=True)
-    folder, glob = _source(root, name)
+    folder, glob = _source(spark, root, name)
     stream = S.file_stream(spark, folder, RAW_SCHEMAS[name], files_per_batch=1, file_glob=glob)
     q = S.run_update_stream(state_fn(stream), f"{out}/updates", f"{out}/checkpoint")
     q.awaitTermination()

@@ -41,11 +41,11 @@ def read_csv_tolerant(spark: SparkSession, path: str, schema: T.StructType,
     (commas outside quotes, plus one) does not exceed the schema width.
     """
     full = T.StructType(list(schema.fields) + [T.StructField(corrupt_col, T.StringType(), True)])
-    df = (spark.read.schema(full).option("header", "true").option("quote", '"').option("escape", '"')
+    df = (spark.read.schema(full).options(**_OPTIONS).option("emptyValue", "")
           .option("multiLine", "true").option("mode", "PERMISSIVE")
           .option("columnNameOfCorruptRecord", corrupt_col).csv(path))
-    outside_quotes = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-    n_fields = F.size(F.split(F.col(corrupt_col), outside_quotes, -1))
+    unquoted = F.regexp_replace(corrupt_col, '"[^"]*+"', "")
+    n_fields = F.length(unquoted) - F.length(F.translate(unquoted, ",", "")) + 1
     keep = F.col(corrupt_col).isNull() | (n_fields <= len(schema.fields))
     # Spark refuses scans that read only the corrupt-record column (as a bare count would);
     # tying the filter to the first data column keeps that column in every scan.

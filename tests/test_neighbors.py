@@ -56,7 +56,7 @@ def test_density_on_sf001_listings(spark):
 def test_cosine_top_k_matches_brute_force(spark):
     kv = usable_vectors(read_raw(spark, os.path.join(data_root(), "odd"), "knowledge_vectors"))
     qs, docs = kv.where(F.col("role") == "question"), kv.where(F.col("role") == "document")
-    got = cosine_top_k(qs, docs, k=2, question_block=7, doc_slices=3).collect()
+    got = cosine_top_k(qs, docs, k=2, question_block=7, slice_rows=50).collect()
     d = docs.select("vec_id", "embedding").collect()
     dm = np.array([np.asarray(r["embedding"], dtype=np.float64) for r in d])
     dm /= np.linalg.norm(dm, axis=1, keepdims=True)
