@@ -78,25 +78,25 @@ def _lonely(held: DataFrame) -> DataFrame:
 
 
 def _neighbourhoods(sets: DataFrame) -> DataFrame:
-    """(doc_id, place): texts that share a rare shingle, directly or through others, have one place."""
+    """(doc_id, place, shingles) of the texts that share a rare shingle; those joined by it, directly or not, have one place."""
     held = sets.select("doc_id", F.explode("shingles").alias("shingle"))
     counted = materialize(held.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first")))
     lonely = counted.where("n = 1").groupBy(F.col("first").alias("doc_id")).agg(F.count(F.lit(1)).alias("lonely"))
     missing = F.floor(F.size("shingles") * F.lit(1 - SIMILARITY) + F.lit(1e-9))
-    left = materialize(sets.join(lonely, "doc_id", "left").fillna(0, ["lonely"]).where(F.col("lonely") <= missing)
+    left = materialize(sets.join(lonely.hint("shuffle_hash"), "doc_id", "left").fillna(0, ["lonely"]).where(F.col("lonely") <= missing)
                        .select("doc_id", "shingles", (missing + 1 - F.col("lonely")).alias("rarest")))
     shared = left.select("doc_id", "rarest", F.explode("shingles").alias("shingle")).join(
         counted.where("n > 1").select("shingle", "n"), "shingle")
     rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("n", "shingle"))
     rare = materialize(shared.withColumn("rank", rank).where("rank <= rarest").select("shingle", "doc_id"))
     hubs = rare.groupBy("shingle").agg(F.min("doc_id").alias("hub"))
-    return connected_components(rare.join(hubs, "shingle").select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))).select(
-        F.col("node").alias("doc_id"), F.col("component").alias("place"))
+    places = connected_components(rare.join(hubs, "shingle").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")))
+    return left.join(places.select(F.col("node").alias("doc_id"), F.col("component").alias("place")), "doc_id").select(
+        "doc_id", "place", "shingles")
 
 
-def _cells(sets: DataFrame, places: DataFrame) -> DataFrame:
-    """The sets with the cells they are searched in; every two texts of a neighbourhood share a cell."""
-    sized = materialize(sets.join(places, "doc_id").select("doc_id", "place", "shingles"))
+def _cells(sized: DataFrame) -> DataFrame:
+    """The placed sets with the cells they are searched in; every two texts of a neighbourhood share a cell."""
     weights = materialize(sized.groupBy("place").agg(F.sum(F.size("shingles")).alias("weight")))
     packs = max(1, math.ceil((weights.agg(F.sum("weight")).first()[0] or 0) / CELL_SHINGLES))
     parts = F.greatest(F.lit(1), F.ceil(2 * F.col("weight") / CELL_SHINGLES)).cast("int")
@@ -175,9 +175,9 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     sized = materialize(docs.join(lonely.hint("shuffle_hash"), "doc_id", "left").fillna(0, ["lonely"]).mapInPandas(
         _sets_of_sociable, "doc_id long, n_shingles long, set_print binary, shingles array<long>"))
     same = materialize(sized.where("set_print IS NOT NULL").groupBy("set_print").agg(F.min("doc_id").alias("first")))
-    sets = sized.join(same.select(F.col("first").alias("doc_id")), "doc_id").select("doc_id", "shingles")
-    places = materialize(_neighbourhoods(sets))
-    links = _cells(sets, places).groupBy("place", "i", "j").applyInPandas(link_cell, "a long, b long")
+    firsts = same.select(F.col("first").alias("doc_id")).hint("shuffle_hash")
+    sets = materialize(sized.join(firsts, "doc_id").select("doc_id", "shingles"))
+    links = _cells(materialize(_neighbourhoods(sets))).groupBy("place", "i", "j").applyInPandas(link_cell, "a long, b long")
     copies = sized.select("doc_id", "set_print").join(same, "set_print").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     classes = connected_components(links.unionByName(copies))
     return sized.select("doc_id", "n_shingles").join(classes, F.col("doc_id") == F.col("node"), "left").select(
