@@ -1,8 +1,9 @@
 """Text quality classifier: a linear support vector machine over naive Bayes features.
 
 A text's features say which character trigrams (of its UTF-8 bytes) it holds, and whether it holds
-a word n-gram made of one word only ("so so so"), for each n in ``ECHOES``. Each indicator is scaled by its log-count ratio, the log of how much likelier good training texts are to hold it
-than bad ones, and every text is scaled to length 1. The ratios count all training rows. The hinge
+a word n-gram made of one word only ("so so so"), for each n in ``ECHOES``. Each indicator is scaled
+by its log-count ratio, the log of how much likelier good training texts are to hold it than bad
+ones, and every text is scaled to length 1. The ratios count all training rows. The hinge
 loss is minimised by dual coordinate descent over a bounded sample of them.
 
 Scores see the text only. A null or empty text has no features and gets the score of the bias.
@@ -24,7 +25,7 @@ from marketlens.llm.corpus import read_table
 BITS = 18
 ECHOES = (3, 6)
 FEATURES = (1 << BITS) + len(ECHOES)
-# Rows that the descent fits, the least hashes first: its only limit on the input.
+# Rows that the descent fits, about: a share of the training rows chosen by the hash of their id.
 FIT_ROWS = 8000
 EPOCHS = 20
 COST = 1.0
@@ -104,8 +105,9 @@ def fit(training: DataFrame) -> Model:
         seen = np.zeros(FEATURES, bool)
         return pd.Series([ngrams(t, seen).astype(np.int32) for t in texts], index=texts.index, dtype=object)
 
-    chosen = training.withColumn("_order", F.xxhash64("doc_id")).orderBy("_order", "doc_id").limit(FIT_ROWS)
-    sample = chosen.select("label", features("text").alias("ids")).toPandas()
+    share_fitted = min(1.0, FIT_ROWS / max(1.0, good[-1] + bad[-1]))
+    chosen = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share_fitted * (1 << 30)))
+    sample = chosen.select("doc_id", "label", features("text").alias("ids")).toPandas().sort_values(["doc_id", "label"])
     w, bias = descend([np.asarray(x, np.int64) for x in sample["ids"]], sample["label"].to_numpy(int) * 2 - 1, ratios)
     return Model((w * ratios).astype(np.float32), (ratios ** 2).astype(np.float32), float(bias))
 
