@@ -31,5 +31,5 @@ def fold_case(text: Column) -> Column:
 def word_count(text: str = "text") -> Column:
     """Number of words; 0 for null and for white space alone."""
     single = F.btrim(F.regexp_replace(text_or_empty(text), "[\\x20\\x09-\\x0D]+", " "), F.lit(" "))
-    spaces = F.length(single) - F.length(F.translate(single, " ", ""))
+    spaces = F.octet_length(single) - F.octet_length(F.replace(single, F.lit(" ")))
     return F.when(single == "", 0).otherwise(spaces + 1).cast("long")

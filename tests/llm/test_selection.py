@@ -9,9 +9,16 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from marketlens.llm import decontamination, licenses, mixing, personal_data, quality, token_counts
+from marketlens.llm.corpus import word_count
 from tests.llm.conftest import prose
 
 
+def test_word_count(spark):
+    texts = {None: 0, "": 0, " \t\n": 0, "one": 1, " two\r\n\x0bwords ": 2, "é\u00a0ü 日本": 2, "a " * 50_000: 50_000}
+    table = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert {r["text"]: r["n"] for r in table.select("text", word_count().alias("n")).collect()} == texts
+
+
 def test_prefix_token_counts(docs):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_counts.TOKENIZER_FILE)
