@@ -1,8 +1,7 @@
 """Exact nearest-neighbour operators expressed as DataFrame joins.
 
-``local_density``: mean distance to the k nearest points of the same market, found with a grid
-join (each point meets only the points of its 3x3 block of cells) that widens the cells for the
-few points whose neighbourhood is not yet certain. No market is ever cross-joined with itself.
+``local_density``: mean distance to the k nearest points of the same market, found by walking down
+a tree of bounding boxes with one join per level. No market is ever cross-joined with itself.
 
 ``cosine_top_k``: exact top-k cosine similarity between question and document vectors, with
 the scoring done per partition of documents against blocks of questions.
@@ -10,32 +9,57 @@ the scoring done per partition of documents against blocks of questions.
 
 from __future__ import annotations
 
-import logging
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.session import checkpoint_dir, materialize
+from marketlens.session import materialize
 
-log = logging.getLogger(__name__)
+# Children of a tree node: 2 ** FANOUT_BITS at most.
+FANOUT_BITS = 4
+# monotonically_increasing_id keeps the partition above this bit and the row within it below.
+_PARTITION_BIT = 33
 
-# Cells widen by this factor per round for points whose k nearest are not yet certain.
-GROWTH = 8.0
 
+def _z_order(lat: Column, lon: Column) -> Column:
+    """Position on a Z-order curve over the globe; places outside it go to its edge."""
+    def spread(share: Column) -> Column:
+        cell = F.floor(F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0)) * (2 ** 30 - 1))
+        return F.conv(F.bin(cell), 4, 10).cast("long")  # binary digits read in base 4 leave every other bit free
+    return spread((lat + 90) / 180) * 2 + spread((lon + 180) / 360)
 
-def _weighted_k_mean(k: int):
-    """Aggregate over a distance-sorted array of (d, w): (weighted sum of the k nearest, k-th distance, remaining)."""
-    init = F.struct(F.lit(float(k)).alias("rem"), F.lit(0.0).alias("s"), F.lit(None).cast("double").alias("kth"))
 
-    def step(acc, x):
-        take = F.least(acc["rem"], x["w"])
-        return F.struct(
-            F.greatest(acc["rem"] - x["w"], F.lit(0.0)).alias("rem"),
-            (acc["s"] + take * x["d"]).alias("s"),
-            F.when((acc["rem"] > 0) & (acc["rem"] - x["w"] <= 0), x["d"]).otherwise(acc["kth"]).alias("kth"))
+def near_locations(locs: DataFrame, k: int, by: str) -> DataFrame:
+    """For every location the ones that can be among its k nearest: ``by, _qla, _qlo, _d, _w``.
 
-    return init, step
+    ``locs`` holds distinct locations ``by, _la, _lo`` with a weight ``_w``. They are packed along a
+    Z-order curve into a tree of bounding boxes. All locations walk down the tree together, one
+    join per level, and leave out every box that begins beyond the point where nearer boxes
+    already hold k rows. So a location meets a few times k others, in a dense centre or far from it.
+    """
+    z = _z_order(F.col("_la"), F.col("_lo"))
+    rows = materialize(locs.withColumn("_z", z).repartitionByRange(by, "_z").sortWithinPartitions(by, "_z").drop("_z")
+                       .withColumn("_id", F.monotonically_increasing_id()))
+    top = rows.agg(F.max(F.col("_id").bitwiseAND(F.lit(2 ** _PARTITION_BIT - 1))), F.max(F.shiftright("_id", _PARTITION_BIT))).first()
+    row_bits, partition_bits = [(n or 0).bit_length() for n in top]
+    levels = [0, *range(FANOUT_BITS, row_bits, FANOUT_BITS),
+              *range(_PARTITION_BIT, _PARTITION_BIT + partition_bits, FANOUT_BITS), 62]
+    query = Window.partitionBy(by, "_qla", "_qlo")
+    near = rows.select(by, F.col("_la").alias("_qla"), F.col("_lo").alias("_qlo"), F.lit(0).cast("long").alias("_parent"))
+    for above, level in zip(levels[:0:-1], levels[-2::-1]):
+        boxes = rows.groupBy(by, F.shiftright("_id", level).alias("_node")).agg(
+            F.min("_la").alias("_la0"), F.max("_la").alias("_la1"), F.min("_lo").alias("_lo0"), F.max("_lo").alias("_lo1"),
+            F.sum("_w").alias("_w")).withColumn("_parent", F.shiftright("_node", above - level))
+        begins = [F.greatest(F.col(f"{c}0") - F.col(q), F.col(q) - F.col(f"{c}1"), F.lit(0.0)) for c, q in (("_la", "_qla"), ("_lo", "_qlo"))]
+        ends = [F.greatest(F.col(f"{c}1") - F.col(q), F.col(q) - F.col(f"{c}0")) for c, q in (("_la", "_qla"), ("_lo", "_qlo"))]
+        near = near.select(by, "_qla", "_qlo", "_parent").join(boxes, [by, "_parent"]).select(
+            by, "_qla", "_qlo", F.col("_node").alias("_parent"), "_w",
+            *[F.sqrt(x * x + y * y).alias(name) for name, (x, y) in (("_d", begins), ("_far", ends))])
+        near = near.withColumn("_held", F.sum("_w").over(query.orderBy("_far")))
+        near = near.withColumn("_reach", F.min(F.when(F.col("_held") >= k, F.col("_far"))).over(query))
+        near = near.where(F.col("_reach").isNull() | (F.col("_d") <= F.col("_reach")))
+    return near.select(by, "_qla", "_qlo", "_d", "_w")
 
 
 def local_density(points: DataFrame, k: int = 50, min_points: int = 100, by: str = "city",
@@ -44,69 +68,18 @@ def local_density(points: DataFrame, k: int = 50, min_points: int = 100, by: str
     the point itself included. Groups with ``min_points`` or fewer points get null.
 
     Identical coordinates are merged into one weighted location first, so repeated rows and
-    stacked listings never multiply the join. Each round places locations on a grid of width
-    ``s`` (per group), joins every open query location with the locations of its 3x3 block
-    of cells, and accepts the query when its k-th nearest candidate lies within ``s`` (nothing
-    outside the block can be nearer) or the block already covers the whole group. Open
-    queries move to a grid ``GROWTH`` times wider.
+    stacked listings never multiply the work.
     """
-    spark = points.sparkSession
-    checkpoint_dir(spark)
     pts = points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
-    locs = pts.groupBy(by, F.col(lat).alias("_la"), F.col(lon).alias("_lo")).agg(
-        F.count(F.lit(1)).cast("double").alias("_w")).transform(materialize)
-    # Cell width from the robust spread of each group: about k points per cell where points are dense.
-    spread = locs.groupBy(by).agg(
-        F.sum("_w").alias("_n"),
-        F.percentile_approx("_la", [0.1, 0.9], 1000).alias("_pla"),
-        F.percentile_approx("_lo", [0.1, 0.9], 1000).alias("_plo"),
-        (F.max("_la") - F.min("_la")).alias("_ela"), (F.max("_lo") - F.min("_lo")).alias("_elo"))
-    area = (F.greatest(F.col("_pla")[1] - F.col("_pla")[0], F.lit(1e-6))
-            * F.greatest(F.col("_plo")[1] - F.col("_plo")[0], F.lit(1e-6)))
-    groups = spread.select(
-        by, "_n", F.greatest(F.sqrt(area * F.lit(float(k)) / (F.col("_n") * 0.8)), F.lit(1e-6)).alias("_s0"),
-        F.greatest(F.col("_ela"), F.col("_elo")).alias("_extent")).transform(materialize)
-    eligible = groups.where(F.col("_n") > min_points)
-
-    open_q = locs.join(eligible.select(by), by, "inner").select(by, "_la", "_lo").transform(materialize)
-    done = []
-    level = 0
-    init, step = _weighted_k_mean(k)
-    while open_q.limit(1).count() > 0:
-        scale = GROWTH ** level
-        width = (F.col("_s0") * F.lit(scale)).alias("_s")
-        cand = locs.join(eligible.select(by, "_s0"), by).select(
-            by, "_la", "_lo", "_w", F.floor(F.col("_la") / (F.col("_s0") * scale)).alias("_cx"),
-            F.floor(F.col("_lo") / (F.col("_s0") * scale)).alias("_cy"))
-        q = open_q.join(eligible.select(by, "_s0", "_extent"), by).select(
-            by, F.col("_la").alias("_qla"), F.col("_lo").alias("_qlo"), width, "_extent")
-        q = q.select("*", F.floor(F.col("_qla") / F.col("_s")).alias("_qx"), F.floor(F.col("_qlo") / F.col("_s")).alias("_qy"))
-        offsets = F.explode(F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
-                                      for dx in (-1, 0, 1) for dy in (-1, 0, 1)])).alias("_o")
-        q = q.select("*", offsets).select(
-            by, "_qla", "_qlo", "_s", "_extent", (F.col("_qx") + F.col("_o.dx")).alias("_cx"),
-            (F.col("_qy") + F.col("_o.dy")).alias("_cy"))
-        pairs = q.join(cand, [by, "_cx", "_cy"])
-        d = F.sqrt((F.col("_la") - F.col("_qla")) ** 2 + (F.col("_lo") - F.col("_qlo")) ** 2)
-        per_q = pairs.groupBy(by, "_qla", "_qlo", "_s", "_extent").agg(
-            F.array_sort(F.collect_list(F.struct(d.alias("d"), F.col("_w").alias("w")))).alias("_c"))
-        acc = F.aggregate("_c", init, step)
-        per_q = per_q.select(by, "_qla", "_qlo", "_s", "_extent", acc.alias("_a"))
-        complete = F.col("_s") >= F.col("_extent")
-        ok = (F.col("_a.rem") <= 0) & ((F.col("_a.kth") <= F.col("_s")) | complete)
-        per_q = per_q.withColumn("_ok", ok).transform(materialize)
-        done.append(per_q.where("_ok").select(by, F.col("_qla").alias("_la"), F.col("_qlo").alias("_lo"),
-                                              (F.col("_a.s") / F.lit(float(k))).alias("density")))
-        open_q = per_q.where(~F.col("_ok")).select(by, F.col("_qla").alias("_la"), F.col("_qlo").alias("_lo"))
-        level += 1
-        log.info("local_density round %d done", level)
-    if done:
-        dens = done[0]
-        for x in done[1:]:
-            dens = dens.unionByName(x)
-    else:
-        dens = locs.select(by, "_la", "_lo", F.lit(None).cast("double").alias("density")).limit(0)
-    return pts.join(dens.withColumnRenamed("_la", lat).withColumnRenamed("_lo", lon), [by, lat, lon], "left")
+    locs = materialize(pts.groupBy(by, F.col(lat).alias("_la"), F.col(lon).alias("_lo")).agg(F.count(F.lit(1)).alias("_w")))
+    large = locs.groupBy(by).agg(F.sum("_w").alias("_n")).where(F.col("_n") > min_points)
+    near = near_locations(locs.join(large.select(by), by, "left_semi"), k, by)
+    nearest_first = Window.partitionBy(by, "_qla", "_qlo").orderBy("_d").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = F.sum("_w").over(nearest_first) - F.col("_w")
+    taken = near.withColumn("_take", F.least(F.col("_w"), F.greatest(F.lit(k) - before, F.lit(0))))
+    density = taken.groupBy(by, F.col("_qla").alias(lat), F.col("_qlo").alias(lon)).agg(
+        (F.sum(F.col("_take") * F.col("_d")) / F.sum("_take")).alias("density"))
+    return pts.join(density, [by, lat, lon], "left")
 
 
 def usable_vectors(df: DataFrame, col: str = "embedding", dim: int = 48) -> DataFrame:

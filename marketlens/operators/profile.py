@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.operators.stats import exact_quantiles, unpivot_columns
+from marketlens.operators.stats import exact_quantiles, text_key, unpivot_columns
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
@@ -52,7 +52,7 @@ def column_nulls_distincts(df: DataFrame, columns: Sequence[str], by: str = "cit
     df = df.select(by, *[F.when(F.col(c) == 0, F.lit(0.0)).otherwise(F.col(c)).alias(c) if c in floating
                          else F.col(c) for c in columns])
     long = unpivot_columns(df, [by], columns, value_type="string")
-    per_value = long.groupBy(by, "column_name", "value").agg(F.count(F.lit(1)).alias("c"))
+    per_value = long.groupBy(by, "column_name", text_key(F.col("value")).alias("value")).agg(F.count(F.lit(1)).alias("c"))
     return per_value.groupBy(by, "column_name").agg(
         F.sum("c").alias("n_rows"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("c"))), F.lit(0)).cast("long").alias("null_count"),
@@ -73,6 +73,8 @@ def null_profile(df: DataFrame, table_name: str, by: str = "city") -> DataFrame:
 
 def duplicate_counts(df: DataFrame, keys: Sequence[str], by: str = "city") -> DataFrame:
     """Per group: rows, rows repeating an earlier identical row, rows repeating an earlier key."""
+    named = {by, *keys}
+    df = df.select(*[text_key(F.col(c)).alias(c) if t == "string" and c not in named else F.col(c) for c, t in df.dtypes])
     whole = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("c")).groupBy(by).agg(
         F.sum("c").alias("n_rows"), F.sum(F.col("c") - 1).alias("dup_rows"))
     keyed = df.groupBy(by, *keys).agg(F.count(F.lit(1)).alias("c")).groupBy(by).agg(

@@ -1,8 +1,8 @@
 """Distributed statistics building blocks used across the library.
 
 * ``exact_quantiles``: exact, linearly interpolated quantiles per group without holding a
-  group's values in one aggregation buffer. Values are first counted per distinct value
-  (map-side partial aggregation), and only the distinct values of a group are ordered.
+  group's values in one task. Values are first counted per distinct value (map-side partial
+  aggregation), then per value range; only the ranges that hold a wanted position are ordered.
 * ``top_k``: per-group top-k in two stages (salted pre-selection, then a final pick over at
   most ``k * buckets`` rows per group) so a group holding a third of the data never lands in
   one task.
@@ -16,6 +16,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,6 +36,12 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
+def _value_range(v: Column) -> Column:
+    """``v`` rounded to its leading 17 bits (Veltkamp splitting): values of one range round alike, in order."""
+    scaled = v * F.lit(float(2 ** 36 + 1))
+    return F.when(F.abs(v) < 1e290, scaled - (scaled - v)).otherwise(F.signum(v) * 1e300)
+
+
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str | Column,
                     probs: dict[str, float], count_col: str | None = None) -> DataFrame:
     """Exact quantiles per group with linear interpolation at position ``p * (n - 1)``.
@@ -49,34 +57,33 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str | Column,
         .where(F.col("_v").isNotNull() & ~F.isnan("_v"))
         .groupBy(*keys, "_v")
         .agg(F.count(F.lit(1)).alias("_c"))
+        .withColumn("_r", _value_range(F.col("_v")))
     )
-    running = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*keys)
-    freq = (
-        freq.withColumn("_hi", F.sum("_c").over(running))
-        .withColumn("_n", F.sum("_c").over(whole))
+    up_to = lambda *by: Window.partitionBy(*by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranges = (
+        freq.groupBy(*keys, "_r").agg(F.sum("_c").alias("_rc"))
+        .withColumn("_end", F.sum("_rc").over(up_to(*keys).orderBy("_r")))
+        .withColumn("_n", F.sum("_rc").over(Window.partitionBy(*keys)))
+        .withColumn("_start", F.col("_end") - F.col("_rc"))
+    )
+    position = {name: F.lit(float(p)) * (F.col("_n") - 1) for name, p in probs.items()}
+    below = {name: F.floor(pos) for name, pos in position.items()}
+    above = {name: F.least(k + 1, F.col("_n") - 1) for name, k in below.items()}
+    holds = lambda k, start, end: (F.col(start) <= k) & (k < F.col(end))
+    wanted = ranges.where(reduce(or_, [holds(k, "_start", "_end") for k in [*below.values(), *above.values()]]))
+    wanted = wanted.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.col("_r").alias("_wr"), "_start", "_n")
+    same = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]
+    placed = (
+        freq.join(wanted, reduce(and_, same, F.col("_r") == F.col("_wr")))
+        .withColumn("_hi", F.col("_start") + F.sum("_c").over(up_to(*keys, "_r").orderBy("_v")))
         .withColumn("_lo", F.col("_hi") - F.col("_c"))
     )
-    cols = []
-    for name, p in probs.items():
-        pos = F.lit(float(p)) * (F.col("_n") - 1)
-        k = F.floor(pos)
-        k1 = F.least(k + 1, F.col("_n") - 1)
-        freq = (
-            freq.withColumn(f"_a_{name}", F.when((F.col("_lo") <= k) & (k < F.col("_hi")), F.col("_v")))
-            .withColumn(f"_b_{name}", F.when((F.col("_lo") <= k1) & (k1 < F.col("_hi")), F.col("_v")))
-            .withColumn(f"_f_{name}", pos - k)
-        )
-        cols.append(name)
-    aggs = []
-    for name in cols:
-        aggs += [F.max(f"_a_{name}").alias(f"_a_{name}"), F.max(f"_b_{name}").alias(f"_b_{name}"),
-                 F.max(f"_f_{name}").alias(f"_f_{name}")]
-    aggs.append(F.max("_n").alias("_n"))
-    out = freq.groupBy(*keys).agg(*aggs)
+    at = lambda k: F.max(F.when(holds(k, "_lo", "_hi"), F.col("_v")))
+    out = placed.groupBy(*keys).agg(F.max("_n").alias("_n"), *[at(below[n]).alias(f"_a_{n}") for n in probs],
+                                    *[at(above[n]).alias(f"_b_{n}") for n in probs])
     sel = [F.col(k) for k in keys]
-    for name in cols:
-        a, b, f = F.col(f"_a_{name}"), F.col(f"_b_{name}"), F.col(f"_f_{name}")
+    for name in probs:
+        a, b, f = F.col(f"_a_{name}"), F.col(f"_b_{name}"), position[name] - below[name]
         sel.append(F.when(f == 0, a).otherwise(a + (b - a) * f).alias(name))
     if count_col:
         sel.append(F.col("_n").alias(count_col))
@@ -165,6 +172,11 @@ def unpivot_columns(df: DataFrame, ids: Sequence[str], columns: Sequence[str], n
     return cast.unpivot(list(ids), list(columns), name_col, value_col)
 
 
+def text_key(text: Column) -> Column:
+    """A short stand-in for grouping by a text: the text itself, or its MD5 digest where that is not longer."""
+    return F.when(F.length(text) < 32, text).otherwise(F.md5(text))
+
+
 def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
     """Integer and floating columns in schema order."""
     numeric = ("int", "bigint", "smallint", "tinyint", "double", "float")

@@ -8,13 +8,13 @@ import json
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.ml import modeltable as MT
 from marketlens.ml import training as TR
 from marketlens.operators.leakage import target_correlations
-from marketlens.operators.stats import hash_folds, quota_split
+from marketlens.operators.stats import checked_broadcast, exact_quantiles, hash_folds, quota_split, unpivot_columns
 from marketlens.session import checkpoint_dir, output_dir, materialize
 from marketlens.sources.tables import read_raw
 
@@ -439,7 +439,7 @@ def listing_clusters(spark: SparkSession, root: str, ks=(3, 5), starts: int = 10
                           (F.col(c) - F.col(f"_m_{c}")) / F.col(f"_s_{c}")).otherwise(F.lit(0.0))
          for c in CLUSTER_FEATURES}
     data = filled.join(sd, "city").withColumns(z).select("city", "id", *z.keys())
-    data = data.withColumn("_row", F.monotonically_increasing_id()).transform(materialize)
+    data = data.transform(materialize)
     zcols = list(z.keys())
     assembled = TR.assembler(zcols).transform(data.fillna(0.0, subset=zcols)).transform(materialize)
 
@@ -468,20 +468,22 @@ def listing_clusters(spark: SparkSession, root: str, ks=(3, 5), starts: int = 10
 
     jobs = [(c, k) for c in TR.market_list(assembled) for k in ks]
     results = TR.for_each_market(jobs, one, parallelism=8)
-    centre_rows = [(city, k, i, [float(v) for v in c]) for city, k, cs in results for i, c in enumerate(cs)]
-    centres = spark.createDataFrame(centre_rows, "city string, k int, idx int, centre array<double>")
-    vec = vector_to_array("features")
-    pts = assembled.select("city", "id", "_row", vec.alias("_v"))
-    pairs = pts.join(centres, "city")
-    dist = F.sqrt(F.aggregate(F.zip_with("_v", "centre", lambda a, b: (a - b) * (a - b)), F.lit(0.0),
-                              lambda acc, x: acc + x))
-    nearest = pairs.groupBy("city", "id", "_row", "k").agg(F.min_by(F.struct("idx", dist.alias("d")),
-                                                                     F.struct(dist, F.col("idx"))).alias("_best"))
-    wide = nearest.groupBy("city", "id", "_row").pivot("k", list(ks)).agg(F.first("_best"))
-    cols = []
-    for k in ks:
-        cols += [F.col(f"`{k}`.idx").cast("int").alias(f"cluster_{k}"), F.col(f"`{k}`.d").alias(f"dist_{k}")]
-    return wide.select("city", "id", *cols)
+    by_market = {}
+    for city, k, found in results:
+        by_market.setdefault(city, {})[k] = [[float(v) for v in c] for c in found]
+    centres = spark.createDataFrame([(city, *[found.get(k, []) for k in ks]) for city, found in by_market.items()],
+                                    "city string, " + ", ".join(f"_c{k} array<array<double>>" for k in ks))
+
+    def nearest(k: int) -> Column:
+        def to_centre(centre: Column, place: Column) -> Column:
+            squares = F.zip_with("_v", centre, lambda a, b: (a - b) * (a - b))
+            return F.struct(F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, x: total + x)).alias("d"), place.alias("idx"))
+        return F.array_min(F.transform(f"_c{k}", to_centre))
+
+    placed = assembled.select("city", "id", vector_to_array("features").alias("_v")).join(checked_broadcast(centres), "city")
+    placed = placed.select("city", "id", *[nearest(k).alias(f"_n{k}") for k in ks])
+    return placed.select("city", "id", *[c for k in ks for c in (F.col(f"_n{k}.idx").cast("int").alias(f"cluster_{k}"),
+                                                                 F.col(f"_n{k}.d").alias(f"dist_{k}"))])
 
 
 # ----------------------------------------------------------------------------- property price model
@@ -540,9 +542,12 @@ def leakage_ablation(spark: SparkSession, root: str, test_share: float = 0.3) ->
     keyed = rows.withColumn("_copy", F.row_number().over(Window.partitionBy("city", "id").orderBy(
         *[F.col(c).asc_nulls_first() for c in rows.columns if c not in ("city", "id")])))
     split = quota_split(keyed, ["city"], ["city", "id", "_copy"], test_share, SEED)
-    fills = split.where(F.col("split") == "train").groupBy("city").agg(
-        *[F.median(F.col(c).cast("double")).alias(f"_f_{c}") for c in numeric])
-    data = split.join(fills, "city").withColumns(
+    split = split.transform(materialize)
+    medians = exact_quantiles(unpivot_columns(split.where(F.col("split") == "train"), ["city"], numeric),
+                              ["city", "column_name"], "value", {"median": 0.5})
+    fills = medians.groupBy("city").pivot("column_name", numeric).agg(F.first("median"))
+    fills = fills.select("city", *[F.col(c).alias(f"_f_{c}") for c in numeric])
+    data = split.join(fills, "city", "left").withColumns(
         {c: F.coalesce(F.col(c).cast("double"), F.col(f"_f_{c}"), F.lit(0.0)) for c in numeric}).transform(materialize)
 
     def one(city):

@@ -8,7 +8,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from marketlens.operators.neighbors import cosine_top_k, local_density, usable_vectors
+from marketlens.operators.neighbors import cosine_top_k, local_density, near_locations, usable_vectors
 from marketlens.sources.tables import read_raw
 from tests.conftest import data_root
 
@@ -48,6 +48,16 @@ def test_density_on_built_points_with_duplicates_and_outliers(spark):
     _check_density(spark, rows)
 
 
+def test_dense_centre_and_far_outliers_meet_few_candidates(spark):
+    rng = random.Random(5)
+    rows = [("big", i, rng.gauss(48.85, 0.01), rng.gauss(2.35, 0.01)) for i in range(6000)]
+    rows += [("big", 9000 + i, 10.0 * i, -20.0 * i) for i in range(5)]
+    _check_density(spark, rows)
+    locs = spark.createDataFrame([(c, la, lo, 1) for c, _, la, lo in rows], "city string, _la double, _lo double, _w long")
+    met = near_locations(locs, 50, "city").groupBy("_qla", "_qlo").count()
+    assert met.count() == len(rows) and met.agg(F.max("count")).first()[0] < 500
+
+
 def test_density_on_sf001_listings(spark):
     df = read_raw(spark, os.path.join(data_root(), "sf0.01"), "listings").select("city", "id", "latitude", "longitude")
     _check_density(spark, [tuple(r) for r in df.collect()])

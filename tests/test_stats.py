@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from marketlens.operators.stats import exact_quantiles, hash_folds, quota_split, top_k
+from marketlens.operators.stats import _value_range, exact_quantiles, hash_folds, quota_split, top_k
 
 
 def test_exact_quantiles_match_numpy_linear(spark):
@@ -29,6 +29,18 @@ def test_exact_quantiles_match_numpy_linear(spark):
             assert abs(got[g][name] - np.quantile(vals, p)) < 1e-9
 
 
+def test_value_ranges_keep_order_and_split_a_market(spark):
+    rng = np.random.default_rng(3)
+    values = np.concatenate([48.8 + rng.random(20_000) * 0.1, -rng.lognormal(0, 20, 2000), [0.0, 1e308, -1e308, np.inf, -np.inf, 5e-324]])
+    df = spark.createDataFrame([(float(v),) for v in values], "v double")
+    ranges = np.array([r[0] for r in df.orderBy("v").select(_value_range(F.col("v"))).collect()])
+    assert (np.diff(ranges[np.isfinite(ranges)]) >= 0).all() and np.isfinite(ranges).all()
+    assert np.unique(ranges, return_counts=True)[1].max() < 400
+    keyed = df.withColumn("g", F.lit(None).cast("string"))  # a null key is a group too
+    got = exact_quantiles(keyed, ["g"], "v", {"low": 0.1, "mid": 0.5}).first()
+    assert np.allclose([got["low"], got["mid"]], np.quantile(values, [0.1, 0.5]), rtol=1e-12)
+
+
 def test_top_k_with_ties_matches_sort(spark):
     rows = [("x", i % 7, i) for i in range(200)] + [("y", 5, 1), ("y", 5, 0)]
     df = spark.createDataFrame(rows, "g string, score int, id int")
