@@ -137,7 +137,7 @@ def held_out() -> Column:
 def fit_on_labels(docs: DataFrame, labels: DataFrame) -> Model:
     """Fit on the labelled documents outside the held-out third."""
     known = labels.where(F.col("quality").isin(0, 1) & ~held_out()).select("doc_id", F.col("quality").cast("int").alias("label"))
-    return fit(docs.select("doc_id", "text").join(known, "doc_id"))
+    return fit(docs.select("doc_id", "text").join(known.hint("shuffle_hash"), "doc_id"))
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
