@@ -2,10 +2,10 @@
 
 Texts are reduced to templates: numbers, names within a sentence and units become typed
 placeholders, punctuation goes, case is folded. Windows of ``WINDOW`` template words are hashed and
-joined with those of the benchmark. Where a window holds placeholders, the words behind them must
-correspond: within a document and an item, each benchmark value stands for one value throughout,
-as in a question asked again with other figures. A document is contaminated by an item when it
-holds at least ``LEAST_SHARE`` of the item's windows.
+joined with those of the benchmark. From each shared window the item is laid beside the document,
+word by word. The words behind placeholders must correspond there: within one occurrence, each
+benchmark value stands for one value, as in a question asked again with other figures. A document is
+contaminated by an item when it holds at least ``LEAST_SHARE`` of the item's windows.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from marketlens.session import materialize
 
 WINDOW = 8
 LEAST_SHARE = 0.5
-# Placeholders in a window at most; the rest are words of the text itself.
+# Placeholders at most in a window that leads to an item; the rest are words of the text itself.
 MOST_SLOTS = 4
 # Benchmark windows sent to every executor at most (16 bytes each); larger benchmarks are shuffled.
 BROADCAST_WINDOWS = 1_000_000
@@ -40,25 +40,74 @@ def template(text: Column) -> Column:
     return F.lower(F.translate(measured, _PUNCTUATION, ""))
 
 
-def _window_hashes(words: Column) -> Column:
-    last = F.size(words) - WINDOW + 1
-    return F.when(last > 0, F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice(words, i, WINDOW))))
+def _plain(text: Column) -> Column:
+    """The text's own words, which match those of its template one by one."""
+    return F.lower(F.translate(text, _PUNCTUATION, ""))
 
 
-def benchmark_windows(benchmark: DataFrame) -> DataFrame:
-    """One row per window of an item: hash, item_id, offset, the item's window count, slots and their words.
+def _both(text: Column) -> list[Column]:
+    return [_words(_plain(text)).alias("words"), _words(template(text)).alias("marks")]
 
-    Items shorter than a window have none and match nothing; nor do null texts.
+
+def _windows(words: str, size: int) -> Column:
+    """(at, window) of every window of ``size`` words."""
+    last = F.size(words) - size + 1
+    places = F.slice(F.sequence(F.lit(0), F.greatest(last, F.lit(1)) - 1), F.lit(1), F.greatest(last, F.lit(0)))
+    return F.transform(places, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(words, i + 1, size)).alias("window")))
+
+
+def benchmark_windows(items: DataFrame) -> DataFrame:
+    """(window, item_id, offset, length): the windows that lead to an item, and its number of words."""
+    asked = items.select("item_id", "words", "marks", F.inline(_windows("marks", WINDOW)).alias("offset", "window"))
+    own_words = F.size(F.filter(F.sequence(F.lit(1), F.lit(WINDOW)), lambda k: F.element_at("words", F.col("offset") + k) == F.element_at("marks", F.col("offset") + k)))
+    return asked.where(own_words >= WINDOW - MOST_SLOTS).select("window", "item_id", "offset", F.size("words").alias("length"))
+
+
+def _occurrences(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The stretches of documents that share a window with an item, laid beside the item word by word.
+
+    ``shift`` is the place in the document where the item's first word would stand.
+    """
+    known = materialize(benchmark_windows(items))
+    few = known.count() <= BROADCAST_WINDOWS
+    small = F.broadcast if few else lambda df: df
+    hits = materialize(docs.select("doc_id", *_both(text_or_empty())).select("doc_id", F.inline(_windows("marks", WINDOW)))
+                       .join(small(known.select("window").distinct()), "window"))
+    asked = materialize(hits.join(small(known), "window").groupBy("doc_id").agg(
+        F.collect_set(F.struct("item_id", "length", (F.col("at") - F.col("offset")).alias("shift"))).alias("hits")))
+    said = docs.select("doc_id", *_both(text_or_empty())).join(asked, "doc_id")
+    # The first words of an item are missing where the document begins within it.
+    missing = lambda h: F.greatest(-h["shift"], F.lit(0))
+    part = lambda words, h: F.slice(words, F.greatest(h["shift"], F.lit(0)) + 1, h["length"] - missing(h))
+    cut = said.select("doc_id", F.inline(F.transform("hits", lambda h: F.struct(
+        h["item_id"].alias("item_id"), h["length"].alias("length"), h["shift"].alias("shift"), missing(h).alias("missing"),
+        part("words", h).alias("our_word"), part("marks", h).alias("our_mark")))))
+    theirs = lambda words: F.slice(words, F.col("missing") + 1, F.size("our_word"))
+    return cut.join(small(items), "item_id").select(
+        "doc_id", "item_id", "length", "shift", "missing", "our_word", "our_mark", theirs("words").alias("word"), theirs("marks").alias("mark"))
+
+
+def _matched_windows(occurrences: DataFrame) -> DataFrame:
+    """(doc_id, item_id, length, offset, at): the windows of each occurrence that match.
+
+    An item's value stands for the one that holds more than half of its places in the occurrence.
+    Windows where another stands do not match; those without the value are not affected.
     """
-    items = materialize(benchmark.where("text IS NOT NULL").select(
-        "item_id", _words(F.col("text")).alias("said"), _words(template(F.col("text"))).alias("words")))
-    windows = items.select("item_id", "said", "words", F.posexplode(_window_hashes(F.col("words"))).alias("offset", "window"))
-    is_slot = lambda k: F.slice("words", F.col("offset") + 1, WINDOW)[k].rlike("<(name|num|unit)>")
-    slots = F.filter(F.sequence(F.lit(0), F.lit(WINDOW - 1)), is_slot)
-    spoken = F.transform(F.col("slots"), lambda k: F.element_at("said", F.col("offset") + k + 1))
-    size = F.size("words") - WINDOW + 1
-    return windows.withColumn("slots", slots).where(F.size("slots") <= MOST_SLOTS).select(
-        "window", "item_id", "offset", size.alias("item_windows"), "slots", spoken.alias("spoken"))
+    alike = lambda s: (s["word"] == s["our_word"]) | (s["mark"] == s["our_mark"])
+    slot = lambda s: s["word"] != s["mark"]
+    places = F.sequence(F.lit(0), F.size("spots") - WINDOW)
+    window = lambda column, i: F.slice(column, i + 1, WINDOW)
+    # Each step is written before the next one reads it for every window.
+    laid = materialize(occurrences.select("doc_id", "item_id", "length", "shift", "missing", F.arrays_zip("word", "mark", "our_word", "our_mark").alias("spots")).withColumn(
+        "fits", F.transform(places, lambda i: F.forall(window("spots", i), alike))))
+    inside = lambda i: F.exists(F.slice("fits", F.greatest(i - WINDOW + 1, F.lit(0)) + 1, F.least(i + 1, F.lit(WINDOW))), lambda fit: fit)
+    valued = materialize(laid.withColumn("values", F.filter("spots", lambda s, i: slot(s) & inside(i))))
+    standing = lambda s: F.size(F.filter("values", lambda v: (v["word"] == s["word"]) & (v["our_word"] == s["our_word"])))
+    places_of = lambda s: F.size(F.filter("values", lambda v: v["word"] == s["word"]))
+    agreed = materialize(valued.withColumn("agrees", F.transform("spots", lambda s: ~slot(s) | (2 * standing(s) > places_of(s)))))
+    matched = F.filter(places, lambda i: F.element_at("fits", i + 1) & F.forall(window("agrees", i), lambda ok: ok))
+    return agreed.select("doc_id", "item_id", "length", "shift", "missing", F.explode(matched).alias("i")).select(
+        "doc_id", "item_id", "length", (F.col("missing") + F.col("i")).alias("offset"), (F.greatest("shift", F.lit(0)) + F.col("i")).alias("at"))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -66,30 +115,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Null and short texts hold none. Documents without a match are absent.
     """
-    known = materialize(benchmark_windows(benchmark))
-    keys = known.select("window").distinct()
-    keys = F.broadcast(keys) if known.count() <= BROADCAST_WINDOWS else keys
-    words = docs.select("doc_id", _words(template(text_or_empty())).alias("words"))
-    hits = materialize(words.select("doc_id", F.posexplode(_window_hashes(F.col("words"))).alias("at", "window"))
-                       .join(keys, "window"))
-    found = materialize(hits.join(known, "window"))
-    plain = found.where(F.size("slots") == 0).select("doc_id", "item_id", "offset", "item_windows")
-    # Only windows with placeholders need the document's own words.
-    slotted = found.where(F.size("slots") > 0)
-    asked = materialize(slotted.groupBy("doc_id").agg(F.collect_set(F.struct("item_id", "offset", "item_windows", "at", "slots", "spoken")).alias("hits")))
-    said = docs.select("doc_id", _words(text_or_empty()).alias("said")).join(asked, "doc_id")
-    pairs = said.select("doc_id", F.explode(F.transform("hits", lambda h: F.struct(
-        h["item_id"].alias("item_id"), h["offset"].alias("offset"), h["item_windows"].alias("item_windows"),
-        F.arrays_zip(h["spoken"].alias("theirs"), F.transform(h["slots"], lambda k: F.element_at("said", h["at"] + k + 1)).alias("ours"))
-        .alias("values")))).alias("h")).select("doc_id", "h.*")
-    pairs = materialize(pairs)
-    value = pairs.select("doc_id", "item_id", F.inline("values"))
-    torn = value.groupBy("doc_id", "item_id", "theirs").agg((F.min("ours") != F.max("ours")).alias("torn")).where("torn").select(
-        "doc_id", "item_id").distinct()
-    consistent = pairs.join(torn, ["doc_id", "item_id"], "left_anti").select("doc_id", "item_id", "offset", "item_windows")
-    matched = plain.unionByName(consistent).distinct().groupBy("doc_id", "item_id").agg(
-        (F.count(F.lit(1)) / F.max("item_windows")).alias("share"))
-    return matched.where(F.col("share") >= LEAST_SHARE)
+    items = materialize(benchmark.where("text IS NOT NULL").select("item_id", "text").distinct().select("item_id", *_both(F.col("text"))))
+    found = _matched_windows(_occurrences(docs, items))
+    # One sentence of a document that matches several of an item counts once.
+    held = F.least(F.count_distinct("offset"), F.count_distinct("at"))
+    return found.groupBy("doc_id", "item_id").agg((held / (F.max("length") - WINDOW + 1)).alias("share")).where(F.col("share") >= LEAST_SHARE)
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -77,6 +77,23 @@ def test_contamination_with_changed_slots(spark, docs):
     assert decontamination.contaminated(docs.limit(0), bench).count() == 0
 
 
+SHOP = ("On Monday the shop sold 12 boxes of red apples for 30 dollars. On Tuesday the shop sold 15 boxes of red apples for 45 dollars. "
+        "How much did each box cost on the two days?")
+
+
+def leaks(spark, item: str, *texts: str) -> list[int]:
+    """Which of the texts hold the item."""
+    found = decontamination.contaminated(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                         spark.createDataFrame([(1, item)], "item_id long, text string"))
+    return sorted(r["doc_id"] for r in found.collect())
+
+
+def test_each_occurrence_of_an_item_is_judged_alone(spark):
+    """Made-up question with two sentences of one template: copied, copied and asked again, and one sentence of it."""
+    again = SHOP.replace("12", "20").replace("30", "70")
+    assert leaks(spark, SHOP, SHOP, f"{SHOP} {again}", "On Friday the shop sold 9 boxes of red apples for 20 dollars.") == [0, 1]
+
+
 def test_personal_data_and_misses_confirmed_by_likes(spark, no_docs):
     """Made-up numbers and addresses; the cards are the usual test numbers."""
     texts = [(1, "mail a.b@ex.org, x@y or 10.0.0.256 and 10.0.0.1"), (2, "+1 (663) 555-6869 and 4111111111111111, later 4111111111111111 5500005555555559"),
