@@ -3,7 +3,8 @@
 Texts are reduced to templates: numbers, names within a sentence and units become typed
 placeholders, punctuation goes, case is folded. Windows of ``WINDOW`` template words are hashed and
 joined with those of the benchmark. From each shared window the item is laid beside the document,
-word by word. The words behind placeholders must correspond there: within one occurrence, each
+word by word. Windows of the texts' own words are hashed and joined too, so that copies always count,
+however many numbers they hold. The words behind placeholders must correspond there: within one occurrence, each
 benchmark value stands for one value, as in a question asked again with other figures. A document is
 contaminated by an item when it holds at least ``LEAST_SHARE`` of the item's windows.
 """
@@ -18,7 +19,7 @@ from marketlens.session import materialize
 
 WINDOW = 8
 LEAST_SHARE = 0.5
-# Placeholders at most in a window that leads to an item; the rest are words of the text itself.
+# Placeholders at most in a window that leads to an item by its template; all windows do by their own words.
 MOST_SLOTS = 4
 # Benchmark windows sent to every executor at most (16 bytes each); larger benchmarks are shuffled.
 BROADCAST_WINDOWS = 1_000_000
@@ -58,9 +59,11 @@ def _windows(words: str, size: int) -> Column:
 
 def benchmark_windows(items: DataFrame) -> DataFrame:
     """(window, item_id, offset, length): the windows that lead to an item, and its number of words."""
-    asked = items.select("item_id", "words", "marks", F.inline(_windows("marks", WINDOW)).alias("offset", "window"))
+    columns = ["item_id", "words", "marks"]
+    asked = items.select(*columns, F.inline(_windows("marks", WINDOW)).alias("offset", "window"))
+    copied = items.select(*columns, F.inline(_windows("words", WINDOW)).alias("offset", "window"))
     own_words = F.size(F.filter(F.sequence(F.lit(1), F.lit(WINDOW)), lambda k: F.element_at("words", F.col("offset") + k) == F.element_at("marks", F.col("offset") + k)))
-    return asked.where(own_words >= WINDOW - MOST_SLOTS).select("window", "item_id", "offset", F.size("words").alias("length"))
+    return asked.where(own_words >= WINDOW - MOST_SLOTS).unionByName(copied).distinct().select("window", "item_id", "offset", F.size("words").alias("length"))
 
 
 def _occurrences(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -71,7 +74,7 @@ def _occurrences(docs: DataFrame, items: DataFrame) -> DataFrame:
     known = materialize(benchmark_windows(items))
     few = known.count() <= BROADCAST_WINDOWS
     small = F.broadcast if few else lambda df: df
-    hits = materialize(docs.select("doc_id", *_both(text_or_empty())).select("doc_id", F.inline(_windows("marks", WINDOW)))
+    hits = materialize(docs.select("doc_id", *_both(text_or_empty())).select("doc_id", F.inline(F.concat(_windows("marks", WINDOW), _windows("words", WINDOW))))
                        .join(small(known.select("window").distinct()), "window"))
     asked = materialize(hits.join(small(known), "window").groupBy("doc_id").agg(
         F.collect_set(F.struct("item_id", "length", (F.col("at") - F.col("offset")).alias("shift"))).alias("hits")))
@@ -91,7 +94,8 @@ def _matched_windows(occurrences: DataFrame) -> DataFrame:
     """(doc_id, item_id, length, offset, at): the windows of each occurrence that match.
 
     An item's value stands for the one that holds more than half of its places in the occurrence.
-    Windows where another stands do not match; those without the value are not affected.
+    Windows where another stands do not match; those without the value are not affected. Where no window
+    with enough words of its own fits, only copied windows match: any list of numbers is like any other.
     """
     alike = lambda s: (s["word"] == s["our_word"]) | (s["mark"] == s["our_mark"])
     slot = lambda s: s["word"] != s["mark"]
@@ -101,11 +105,14 @@ def _matched_windows(occurrences: DataFrame) -> DataFrame:
     laid = materialize(occurrences.select("doc_id", "item_id", "length", "shift", "missing", F.arrays_zip("word", "mark", "our_word", "our_mark").alias("spots")).withColumn(
         "fits", F.transform(places, lambda i: F.forall(window("spots", i), alike))))
     inside = lambda i: F.exists(F.slice("fits", F.greatest(i - WINDOW + 1, F.lit(0)) + 1, F.least(i + 1, F.lit(WINDOW))), lambda fit: fit)
-    valued = materialize(laid.withColumn("values", F.filter("spots", lambda s, i: slot(s) & inside(i))))
+    worded = lambda i: F.size(F.filter(window("spots", i), lambda s: ~slot(s))) >= WINDOW - MOST_SLOTS
+    copied = lambda i: F.forall(window("spots", i), lambda s: s["word"] == s["our_word"])
+    valued = materialize(laid.withColumn("values", F.filter("spots", lambda s, i: slot(s) & inside(i))).withColumn(
+        "asked", F.exists(places, lambda i: F.element_at("fits", i + 1) & worded(i))))
     standing = lambda s: F.size(F.filter("values", lambda v: (v["word"] == s["word"]) & (v["our_word"] == s["our_word"])))
     places_of = lambda s: F.size(F.filter("values", lambda v: v["word"] == s["word"]))
     agreed = materialize(valued.withColumn("agrees", F.transform("spots", lambda s: ~slot(s) | (2 * standing(s) > places_of(s)))))
-    matched = F.filter(places, lambda i: F.element_at("fits", i + 1) & F.forall(window("agrees", i), lambda ok: ok))
+    matched = F.filter(places, lambda i: F.element_at("fits", i + 1) & F.forall(window("agrees", i), lambda ok: ok) & (F.col("asked") | copied(i)))
     return agreed.select("doc_id", "item_id", "length", "shift", "missing", F.explode(matched).alias("i")).select(
         "doc_id", "item_id", "length", (F.col("missing") + F.col("i")).alias("offset"), (F.greatest("shift", F.lit(0)) + F.col("i")).alias("at"))
 

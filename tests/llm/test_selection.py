@@ -94,6 +94,15 @@ def test_each_occurrence_of_an_item_is_judged_alone(spark):
     assert leaks(spark, SHOP, SHOP, f"{SHOP} {again}", "On Friday the shop sold 9 boxes of red apples for 20 dollars.") == [0, 1]
 
 
+def test_items_full_of_numbers(spark):
+    """Made-up question: copied, asked with other numbers, in capitals, and a mere list of numbers."""
+    numbers = [4, 8, 15, 16, 23, 42, 57, 61, 70, 77, 81, 85, 90, 93]
+    item = f"Find the median of {', '.join(map(str, numbers))}"
+    other = ", ".join(str(n + 100) for n in numbers)
+    assert leaks(spark, item, item, f"Find the median of {other}", item.upper(), f"Sizes: {other}, 7, 9, 11, 12") == [0, 1, 2]
+    assert leaks(spark, item[item.index("4"):], item, other) == [0]
+
+
 def test_personal_data_and_misses_confirmed_by_likes(spark, no_docs):
     """Made-up numbers and addresses; the cards are the usual test numbers."""
     texts = [(1, "mail a.b@ex.org, x@y or 10.0.0.256 and 10.0.0.1"), (2, "+1 (663) 555-6869 and 4111111111111111, later 4111111111111111 5500005555555559"),
