@@ -1,7 +1,7 @@
 """Benchmark decontamination that also finds questions whose names and numbers were changed.
 
-Texts are reduced to templates: numbers, names within a sentence and units become typed
-placeholders, punctuation goes, case is folded. Windows of ``WINDOW`` template words are hashed and
+Texts are reduced to templates: numbers, capitalised words (names, wherever they stand) and units
+become typed placeholders, punctuation goes, case is folded. Windows of ``WINDOW`` template words are hashed and
 joined with those of the benchmark. From each shared window the item is laid beside the document,
 word by word. Windows of the texts' own words are hashed and joined too, so that copies always count,
 however many numbers they hold. The words behind placeholders must correspond there: within one occurrence, each
@@ -26,6 +26,8 @@ BROADCAST_WINDOWS = 1_000_000
 # Measurement and currency words that become <unit> after a number.
 UNITS = ("mm|cm|m|km|metres?|meters?|miles?|feet|inch|inches|mg|g|kg|grams?|pounds?|ml|litres?|liters?|seconds?|minutes?|"
          "hours?|days?|weeks?|months?|years?|degrees?|dollars?|euros?|cents?|percent")
+_NAMES = "\\p{Lu}(?<![\\p{L}\\p{N}]\\p{Lu})[\\p{L}'-]*"
+_NAMES_WITHIN = "\\p{Lu}(?<=[\\p{Ll},;] .)[\\p{L}'-]*"
 _PUNCTUATION = ".,;:!?\"'()[]{}*#&$%|"
 
 
@@ -33,9 +35,9 @@ def _words(text: Column) -> Column:
     return F.split(F.btrim(text, F.lit(" \t\n\x0b\x0c\r")), "[\\x20\\x09-\\x0D]+")
 
 
-def template(text: Column) -> Column:
+def template(text: Column, names: str = _NAMES) -> Column:
     """The text with placeholders. White space is untouched, so its words match the text's one by one."""
-    named = F.regexp_replace(text, "\\p{Lu}(?<=[\\p{Ll},;] .)[\\p{L}'-]*", "<name>")
+    named = F.regexp_replace(text, names, "<name>")
     numbered = F.regexp_replace(named, "[0-9]+([.,:/][0-9]+)*", "<num>")
     measured = F.regexp_replace(numbered, f"(?i)(?<=<num>[ ]?)\\b({UNITS})\\b", "<unit>")
     return F.lower(F.translate(measured, _PUNCTUATION, ""))
@@ -59,10 +61,10 @@ def _windows(words: str, size: int) -> Column:
 
 def benchmark_windows(items: DataFrame) -> DataFrame:
     """(window, item_id, offset, length): the windows that lead to an item, and its number of words."""
-    columns = ["item_id", "words", "marks"]
+    columns = ["item_id", "words", "marks", "inner"]
     asked = items.select(*columns, F.inline(_windows("marks", WINDOW)).alias("offset", "window"))
     copied = items.select(*columns, F.inline(_windows("words", WINDOW)).alias("offset", "window"))
-    own_words = F.size(F.filter(F.sequence(F.lit(1), F.lit(WINDOW)), lambda k: F.element_at("words", F.col("offset") + k) == F.element_at("marks", F.col("offset") + k)))
+    own_words = F.size(F.filter(F.sequence(F.lit(1), F.lit(WINDOW)), lambda k: F.element_at("words", F.col("offset") + k) == F.element_at("inner", F.col("offset") + k)))
     return asked.where(own_words >= WINDOW - MOST_SLOTS).unionByName(copied).distinct().select("window", "item_id", "offset", F.size("words").alias("length"))
 
 
@@ -87,7 +89,7 @@ def _occurrences(docs: DataFrame, items: DataFrame) -> DataFrame:
         part("words", h).alias("our_word"), part("marks", h).alias("our_mark")))))
     theirs = lambda words: F.slice(words, F.col("missing") + 1, F.size("our_word"))
     return cut.join(small(items), "item_id").select(
-        "doc_id", "item_id", "length", "shift", "missing", "our_word", "our_mark", theirs("words").alias("word"), theirs("marks").alias("mark"))
+        "doc_id", "item_id", "length", "shift", "missing", "our_word", "our_mark", theirs("words").alias("word"), theirs("marks").alias("mark"), theirs("inner").alias("inner"))
 
 
 def _matched_windows(occurrences: DataFrame) -> DataFrame:
@@ -102,10 +104,10 @@ def _matched_windows(occurrences: DataFrame) -> DataFrame:
     places = F.sequence(F.lit(0), F.size("spots") - WINDOW)
     window = lambda column, i: F.slice(column, i + 1, WINDOW)
     # Each step is written before the next one reads it for every window.
-    laid = materialize(occurrences.select("doc_id", "item_id", "length", "shift", "missing", F.arrays_zip("word", "mark", "our_word", "our_mark").alias("spots")).withColumn(
+    laid = materialize(occurrences.select("doc_id", "item_id", "length", "shift", "missing", F.arrays_zip("word", "mark", "inner", "our_word", "our_mark").alias("spots")).withColumn(
         "fits", F.transform(places, lambda i: F.forall(window("spots", i), alike))))
     inside = lambda i: F.exists(F.slice("fits", F.greatest(i - WINDOW + 1, F.lit(0)) + 1, F.least(i + 1, F.lit(WINDOW))), lambda fit: fit)
-    worded = lambda i: F.size(F.filter(window("spots", i), lambda s: ~slot(s))) >= WINDOW - MOST_SLOTS
+    worded = lambda i: F.size(F.filter(window("spots", i), lambda s: s["word"] == s["inner"])) >= WINDOW - MOST_SLOTS
     copied = lambda i: F.forall(window("spots", i), lambda s: s["word"] == s["our_word"])
     valued = materialize(laid.withColumn("values", F.filter("spots", lambda s, i: slot(s) & inside(i))).withColumn(
         "asked", F.exists(places, lambda i: F.element_at("fits", i + 1) & worded(i))))
@@ -122,7 +124,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Null and short texts hold none. Documents without a match are absent.
     """
-    items = materialize(benchmark.where("text IS NOT NULL").select("item_id", "text").distinct().select("item_id", *_both(F.col("text"))))
+    items = materialize(benchmark.where("text IS NOT NULL").select("item_id", "text").distinct().select("item_id", *_both(F.col("text")),
+        # The first word of a sentence may be a name or a word of the question: it counts as its own word here.
+        _words(template(F.col("text"), _NAMES_WITHIN)).alias("inner")))
     found = _matched_windows(_occurrences(docs, items))
     # One sentence of a document that matches several of an item counts once.
     held = F.least(F.count_distinct("offset"), F.count_distinct("at"))

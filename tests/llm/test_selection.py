@@ -103,6 +103,13 @@ def test_items_full_of_numbers(spark):
     assert leaks(spark, item[item.index("4"):], item, other) == [0]
 
 
+def test_names_that_begin_a_sentence(spark):
+    """Made-up question, asked again with other names and numbers."""
+    ask = lambda a, b, *n: (f"{a} buys {n[0]} pens for {n[1]} dollars. {b} buys {n[2]} pens less. {a} then gives {b} {n[3]} of her pens "
+                            f"and keeps the others. How many pens has {b}?")
+    assert leaks(spark, ask("Alice", "Ben", 12, 30, 9, 2), ask("Carla", "Deniz", 20, 44, 7, 3)) == [0]
+
+
 def test_personal_data_and_misses_confirmed_by_likes(spark, no_docs):
     """Made-up numbers and addresses; the cards are the usual test numbers."""
     texts = [(1, "mail a.b@ex.org, x@y or 10.0.0.256 and 10.0.0.1"), (2, "+1 (663) 555-6869 and 4111111111111111, later 4111111111111111 5500005555555559"),
