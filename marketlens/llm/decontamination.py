@@ -6,7 +6,8 @@ joined with those of the benchmark. From each shared window the item is laid bes
 word by word. Windows of the texts' own words are hashed and joined too, so that copies always count,
 however many numbers they hold. The words behind placeholders must correspond there: within one occurrence, each
 benchmark value stands for one value, as in a question asked again with other figures. A document is
-contaminated by an item when it holds at least ``LEAST_SHARE`` of the item's windows.
+contaminated by an item when it holds at least ``LEAST_SHARE`` of the item's windows, or an unbroken passage of ``LONG_PASSAGE`` words.
+An item shorter than a window is one window of its own length.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from marketlens.session import materialize
 
 WINDOW = 8
 LEAST_SHARE = 0.5
+# Words of an unbroken passage that counts whatever its share of the item.
+LONG_PASSAGE = 50
 # Placeholders at most in a window that leads to an item by its template; all windows do by their own words.
 MOST_SLOTS = 4
 # Benchmark windows sent to every executor at most (16 bytes each); larger benchmarks are shuffled.
@@ -52,7 +55,11 @@ def _both(text: Column) -> list[Column]:
     return [_words(_plain(text)).alias("words"), _words(template(text)).alias("marks")]
 
 
-def _windows(words: str, size: int) -> Column:
+def _width(length: Column) -> Column:
+    return F.least(length, F.lit(WINDOW))
+
+
+def _windows(words: str, size: Column) -> Column:
     """(at, window) of every window of ``size`` words."""
     last = F.size(words) - size + 1
     places = F.slice(F.sequence(F.lit(0), F.greatest(last, F.lit(1)) - 1), F.lit(1), F.greatest(last, F.lit(0)))
@@ -61,10 +68,10 @@ def _windows(words: str, size: int) -> Column:
 
 def benchmark_windows(items: DataFrame) -> DataFrame:
     """(window, item_id, offset, length): the windows that lead to an item, and its number of words."""
-    columns = ["item_id", "words", "marks", "inner"]
-    asked = items.select(*columns, F.inline(_windows("marks", WINDOW)).alias("offset", "window"))
-    copied = items.select(*columns, F.inline(_windows("words", WINDOW)).alias("offset", "window"))
-    own_words = F.size(F.filter(F.sequence(F.lit(1), F.lit(WINDOW)), lambda k: F.element_at("words", F.col("offset") + k) == F.element_at("inner", F.col("offset") + k)))
+    columns, width = ["item_id", "words", "marks", "inner"], _width(F.size("words"))
+    asked = items.select(*columns, F.inline(_windows("marks", width)).alias("offset", "window"))
+    copied = items.select(*columns, F.inline(_windows("words", width)).alias("offset", "window"))
+    own_words = F.size(F.filter(F.sequence(F.lit(1), width), lambda k: F.element_at("words", F.col("offset") + k) == F.element_at("inner", F.col("offset") + k)))
     return asked.where(own_words >= WINDOW - MOST_SLOTS).unionByName(copied).distinct().select("window", "item_id", "offset", F.size("words").alias("length"))
 
 
@@ -76,7 +83,9 @@ def _occurrences(docs: DataFrame, items: DataFrame) -> DataFrame:
     known = materialize(benchmark_windows(items))
     few = known.count() <= BROADCAST_WINDOWS
     small = F.broadcast if few else lambda df: df
-    hits = materialize(docs.select("doc_id", *_both(text_or_empty())).select("doc_id", F.inline(F.concat(_windows("marks", WINDOW), _windows("words", WINDOW))))
+    widths = [r["width"] for r in items.select(_width(F.size("words")).alias("width")).distinct().collect()] or [WINDOW]
+    windows = F.concat(*[_windows(words, F.lit(w)) for w in sorted(widths) for words in ("marks", "words")])
+    hits = materialize(docs.select("doc_id", *_both(text_or_empty())).select("doc_id", F.inline(windows))
                        .join(small(known.select("window").distinct()), "window"))
     asked = materialize(hits.join(small(known), "window").groupBy("doc_id").agg(
         F.collect_set(F.struct("item_id", "length", (F.col("at") - F.col("offset")).alias("shift"))).alias("hits")))
@@ -93,7 +102,9 @@ def _occurrences(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def _matched_windows(occurrences: DataFrame) -> DataFrame:
-    """(doc_id, item_id, length, offset, at): the windows of each occurrence that match.
+    """(doc_id, item_id, length, offset, at, long): the windows of each occurrence that match.
+
+    ``long`` tells whether the occurrence has a long passage; offset and at are null if no window matches.
 
     An item's value stands for the one that holds more than half of its places in the occurrence.
     Windows where another stands do not match; those without the value are not affected. Where no window
@@ -101,12 +112,13 @@ def _matched_windows(occurrences: DataFrame) -> DataFrame:
     """
     alike = lambda s: (s["word"] == s["our_word"]) | (s["mark"] == s["our_mark"])
     slot = lambda s: s["word"] != s["mark"]
-    places = F.sequence(F.lit(0), F.size("spots") - WINDOW)
-    window = lambda column, i: F.slice(column, i + 1, WINDOW)
+    width = _width(F.col("length"))
+    places = F.sequence(F.lit(0), F.size("spots") - width)
+    window = lambda column, i: F.slice(column, i + 1, width)
     # Each step is written before the next one reads it for every window.
     laid = materialize(occurrences.select("doc_id", "item_id", "length", "shift", "missing", F.arrays_zip("word", "mark", "inner", "our_word", "our_mark").alias("spots")).withColumn(
         "fits", F.transform(places, lambda i: F.forall(window("spots", i), alike))))
-    inside = lambda i: F.exists(F.slice("fits", F.greatest(i - WINDOW + 1, F.lit(0)) + 1, F.least(i + 1, F.lit(WINDOW))), lambda fit: fit)
+    inside = lambda i: F.exists(F.slice("fits", F.greatest(i - width + 1, F.lit(0)) + 1, F.least(i + 1, width)), lambda fit: fit)
     worded = lambda i: F.size(F.filter(window("spots", i), lambda s: s["word"] == s["inner"])) >= WINDOW - MOST_SLOTS
     copied = lambda i: F.forall(window("spots", i), lambda s: s["word"] == s["our_word"])
     valued = materialize(laid.withColumn("values", F.filter("spots", lambda s, i: slot(s) & inside(i))).withColumn(
@@ -115,22 +127,31 @@ def _matched_windows(occurrences: DataFrame) -> DataFrame:
     places_of = lambda s: F.size(F.filter("values", lambda v: v["word"] == s["word"]))
     agreed = materialize(valued.withColumn("agrees", F.transform("spots", lambda s: ~slot(s) | (2 * standing(s) > places_of(s)))))
     matched = F.filter(places, lambda i: F.element_at("fits", i + 1) & F.forall(window("agrees", i), lambda ok: ok) & (F.col("asked") | copied(i)))
-    return agreed.select("doc_id", "item_id", "length", "shift", "missing", F.explode(matched).alias("i")).select(
-        "doc_id", "item_id", "length", (F.col("missing") + F.col("i")).alias("offset"), (F.greatest("shift", F.lit(0)) + F.col("i")).alias("at"))
+    # Copied windows are part of a passage even where a value differs elsewhere.
+    judged = materialize(agreed.select("doc_id", "item_id", "length", "shift", "missing", matched.alias("matched"), F.filter(places, copied).alias("copied")).withColumn(
+        "passage", F.array_sort(F.array_union("matched", "copied"))))
+    more = LONG_PASSAGE - WINDOW
+    ends = F.slice("passage", F.lit(more + 1), F.greatest(F.size("passage") - more, F.lit(0)))
+    unbroken = F.exists(F.zip_with(ends, F.slice("passage", F.lit(1), F.size(ends)), lambda last, first: last - first == more), lambda whole: whole)
+    judged = judged.withColumn("long", unbroken)
+    return judged.select("doc_id", "item_id", "length", "shift", "missing", "long", F.explode_outer("matched").alias("i")).select(
+        "doc_id", "item_id", "length", "long", (F.col("missing") + F.col("i")).alias("offset"), (F.greatest("shift", F.lit(0)) + F.col("i")).alias("at"))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, share): the documents that hold benchmark items, and how much of each.
 
-    Null and short texts hold none. Documents without a match are absent.
+    Null and empty texts hold none and are no items. Documents without a match are absent.
     """
     items = materialize(benchmark.where("text IS NOT NULL").select("item_id", "text").distinct().select("item_id", *_both(F.col("text")),
         # The first word of a sentence may be a name or a word of the question: it counts as its own word here.
-        _words(template(F.col("text"), _NAMES_WITHIN)).alias("inner")))
+        _words(template(F.col("text"), _NAMES_WITHIN)).alias("inner")).where(F.col("words")[0] != ""))
     found = _matched_windows(_occurrences(docs, items))
     # One sentence of a document that matches several of an item counts once.
     held = F.least(F.count_distinct("offset"), F.count_distinct("at"))
-    return found.groupBy("doc_id", "item_id").agg((held / (F.max("length") - WINDOW + 1)).alias("share")).where(F.col("share") >= LEAST_SHARE)
+    return found.groupBy("doc_id", "item_id").agg(
+        (held / (F.max("length") - _width(F.max("length")) + 1)).alias("share"), F.max("long").alias("long")).where(
+        (F.col("share") >= LEAST_SHARE) | F.col("long")).drop("long")
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -110,6 +110,12 @@ def test_names_that_begin_a_sentence(spark):
     assert leaks(spark, ask("Alice", "Ben", 12, 30, 9, 2), ask("Carla", "Deniz", 20, 44, 7, 3)) == [0]
 
 
+def test_short_items_and_long_passages(spark):
+    assert leaks(spark, "why do cats purr", "So why do cats purr at all?", "why do cats", "") == [0]
+    item = prose(7, 500)
+    assert leaks(spark, " ".join(item), " ".join(item[100:300]), " ".join(item[100:140])) == [0]
+
+
 def test_personal_data_and_misses_confirmed_by_likes(spark, no_docs):
     """Made-up numbers and addresses; the cards are the usual test numbers."""
     texts = [(1, "mail a.b@ex.org, x@y or 10.0.0.256 and 10.0.0.1"), (2, "+1 (663) 555-6869 and 4111111111111111, later 4111111111111111 5500005555555559"),
