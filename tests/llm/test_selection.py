@@ -138,6 +138,19 @@ def test_licenses_come_from_notices_or_folders(spark):
                    "a/x/LICENSE": ("CC-BY-NC-4.0", None), "a/x/y/f.txt": ("CC-BY-NC-4.0", "a/x"), "g.txt": (None, None)}
 
 
+def test_licenses_of_whole_files_and_headers(spark):
+    """Made-up holders above licence texts without a title line."""
+    body = lambda name: (licenses.TEXTS / f"{name}.txt").read_text()
+    mit = body("MIT").split("\n", 2)[2]
+    apache = next(n for name, n in licenses.NOTICES if name == "Apache-2.0" and len(n) > 200).replace(". ", ".\n# ")
+    files = [("a/LICENSE", f"Copyright (c) 2020 Ann Example\n{mit}"), ("a/x.py", "x = 1"), ("b/LICENSE.txt", f"Copyright Ex Inc. All rights reserved.\n\n{body('BSD-3-Clause')}"),
+             ("c/y.py", f"# Copyright Ex Inc. All Rights Reserved.\n# {apache}\ny = 2"), ("c/z.py", "# Copyright Ex Inc. All Rights Reserved.\nz = 3"),
+             ("d/e.py", "# " + mit.replace("\n", "\n# ") + "\ne = 4"), ("e/COPYING", body("GPL-3.0")), ("f/LICENSE", "You may look at this text, but the dog may not.")]
+    got = {r["path"]: r["license"] for r in licenses.scan_licenses(spark.createDataFrame(files, "path string, text string"), licenses.common_notices(spark)).collect()}
+    assert got == {"a/LICENSE": "MIT", "a/x.py": "MIT", "b/LICENSE.txt": "BSD-3-Clause", "c/y.py": "Apache-2.0", "c/z.py": "Proprietary", "d/e.py": "MIT",
+                   "e/COPYING": "GPL-3.0", "f/LICENSE": None}
+
+
 def test_pipeline_keeps_columns_and_drops_copies(spark, docs, tmp_path):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     docs.select("doc_id", F.lit(1).alias("quality")).write.parquet(f"{tmp_path}/labels.parquet")
