@@ -35,7 +35,11 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_NUMBER = re.compile(r"[0-9][0-9().-]{2,}[0-9]")
+# Digit groups with spaces, brackets, dots or hyphens between them.
+_NUMBER = re.compile(r"[0-9]+([\x20().-]{1,3}[0-9]+)*")
+_DIGITS = re.compile("[0-9]+")
+LIKE_DIGITS = 7
+_AROUND = frozenset(".,;:!?()[]{}<>\"'")
 _NOT_DIGIT = re.compile("[^0-9]+")
 
 
@@ -78,16 +82,68 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 def _token(text: str, start: int, end: int, kind: int) -> Token:
     said = text[start:end]
     if "@" in said:
-        return Token(start, end, kind, "@", said.partition("@")[0].lower())
+        return Token(start, end, kind, "@", said.partition("@")[0].lower() or said.lower())
     digits = _NOT_DIGIT.sub("", said)
-    return Token(start, end, kind, f"{min(len(digits), 20)}{'.' * min(said.count('.'), 4)}", said if said.count(".") == 3 else digits[-7:])
+    return Token(start, end, kind, f"{min(len(digits), 20)}{'.' * min(said.count('.'), 4)}", said if said.count(".") == 3 else digits[-LIKE_DIGITS:])
+
+
+def _addresses(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """Spans of the words with an @, without punctuation around them."""
+    while (at := text.find("@", start, end)) >= 0:
+        first = last = at
+        while first > start and not text[first - 1].isspace():
+            first -= 1
+        while last < end and not text[last].isspace():
+            last += 1
+        start = last
+        while text[first] in _AROUND:
+            first += 1
+        while text[last - 1] in _AROUND:
+            last -= 1
+        yield first, last
+
+
+def _numbers(text: str, start: int, end: int, certain: dict[str, str]) -> Iterator[tuple[int, int]]:
+    """Spans of the numbers of 4 characters or more, each with all its groups.
+
+    Numbers side by side look like one. Where groups repeat the digits of a certain mention, they are a
+    number of their own. ``certain`` has the mentions' digits by their last ``LIKE_DIGITS``.
+    """
+    for run in _NUMBER.finditer(text, start, end):
+        groups, free = [m.span() for m in _DIGITS.finditer(text, *run.span())], 0
+        parts = []
+        for i in range(len(groups)):
+            digits, first, like = "", None, None
+            for j in range(i, free - 1, -1):
+                digits = text[slice(*groups[j])] + digits
+                if len(digits) >= LIKE_DIGITS:
+                    like = like or certain.get(digits[-LIKE_DIGITS:])
+                    if like is None or first is not None and not like.endswith(digits):
+                        break
+                    first = j
+            if first is not None:
+                parts += [(free, first), (first, i + 1)]
+                free = i + 1
+        for a, b in [*parts, (free, len(groups))]:
+            if a < b:
+                first, last = groups[a][0], groups[b - 1][1]
+                if first > start and text[first - 1] == "(" and ")" in text[first:last]:
+                    first -= 1
+                if last - first >= 4:
+                    yield first, last
 
 
 def tokens(text: str, spans: list[tuple[int, int, int]]) -> list[Token]:
-    """The mentions and, between them, all other numbers of 4 characters or more, in reading order."""
+    """The mentions and, between them, all other words with an @ and numbers, in reading order."""
     found, done = [], 0
+    certain = {d[-LIKE_DIGITS:]: d for kind, a, b in spans if KINDS[kind] in ("card", "phone") and (d := _NOT_DIGIT.sub("", text[a:b]))}
     for kind, start, end in [*sorted(spans, key=lambda s: s[1:]), (NONE, len(text), len(text))]:
-        found += [_token(text, *m.span(), NONE) for m in _NUMBER.finditer(text, done, max(start, done))]
+        stop = max(start, done)
+        for a, b in [*_addresses(text, done, stop), (stop, stop)]:
+            found += [_token(text, *n, NONE) for n in _numbers(text, done, a, certain)]
+            if a < b:
+                found.append(_token(text, a, b, NONE))
+            done = b
         if start < end:
             found.append(_token(text, start, end, kind))
         done = max(done, end)
@@ -111,8 +167,11 @@ def _observed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         for text in pdf["text"]:
             found = tokens(text or "", pattern_spans(text or ""))
-            seen.update(("shape", t.shape, t.kind) for t in found)
-            seen.update(("next", str(a.kind), b.kind) for a, b in pairwise(found))
+            # A token like a certain mention may be a miss: it teaches nothing about tokens without a label.
+            certain = {t.likeness for t in found if t.kind != NONE}
+            clear = lambda t: t.kind != NONE or t.likeness not in certain
+            seen.update(("shape", t.shape, t.kind) for t in found if clear(t))
+            seen.update(("next", str(a.kind), b.kind) for a, b in pairwise(found) if clear(a) and clear(b))
     yield pd.DataFrame([(*k, n) for k, n in seen.items()], columns=["factor", "value", "label", "n"])
 
 

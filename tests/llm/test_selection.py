@@ -129,6 +129,15 @@ def test_personal_data_and_misses_confirmed_by_likes(spark, no_docs):
     assert personal_data.find_personal_data(no_docs, personal_data.train(no_docs)).count() == 0
 
 
+def test_personal_data_repeated_in_another_form(spark):
+    """Made-up numbers and addresses."""
+    texts = ["+1 (663) 555-6869, again 663 555 6869 or (663) 555-6869 but not 663 555 1234", "anna.k@example.org, also (anna.k@mailhost), not bob@mailhost", "@" * 3000 + " 1 2" * 3000]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: [(s["kind"], texts[r["doc_id"]][s["start"]:s["end"]]) for s in r["added"]]
+           for r in personal_data.find_personal_data(table, personal_data.train(table)).collect()}
+    assert got == {0: [("phone", "663 555 6869"), ("phone", "(663) 555-6869")], 1: [("email", "anna.k@mailhost")], 2: []}
+
+
 def test_licenses_come_from_notices_or_folders(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/b/c.txt", "plain"), ("a/b/d.txt", "Licensed under the Apache License, Version 2.0."),
              ("z/e.txt", None), ("a/x/LICENSE", "Licensed under CC BY-NC 4.0."), ("a/x/y/f.txt", ""), ("g.txt", "a driving licence is needed here")]
