@@ -711,12 +711,13 @@ def price_ensembles(spark: SparkSession, root: str, folds: int = 5, validation_s
 # ----------------------------------------------------------------------------- feature expansion
 
 EXPANSION_BASE = ("accommodates", "bedrooms", "beds", "bathrooms", "number_of_reviews", "review_scores_rating")
+EXPANSION_CLUSTERS = (3, 5)
 EXPANSION_BINNED = ("accommodates", "number_of_reviews", "reviews_per_month")
 
 
 def expand_features(rows: DataFrame, train: DataFrame, seed: int = SEED) -> tuple[DataFrame, list[str]]:
     """Candidate features for one market: the table's features plus capacity ratios, pairwise products
-    and quotients, squares, roots and logs, quintile bins and k-means cluster id and distance. Every
+    and quotients, squares, roots and logs, quintile bins and k-means cluster ids and distances. Every
     fitted piece (minimums, bin edges, cluster centres, scaling) comes from ``train`` only."""
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler
@@ -748,21 +749,22 @@ def expand_features(rows: DataFrame, train: DataFrame, seed: int = SEED) -> tupl
     wide_bins = wide_bins.select("city", "id", *[F.col(c).cast("double").alias(f"{c}_qbin") for c in EXPANSION_BINNED])
     out = out.join(wide_bins, ["city", "id"], "left")
     bin_cols = [f"{c}_qbin" for c in EXPANSION_BINNED]
-    # k-means (k = 5) on standardised base columns, fitted on training rows.
+    # k-means on standardised base columns, fitted on training rows.
     asm = TR.assembler(list(EXPANSION_BASE), "_raw")
     scaler = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True).fit(
         asm.transform(TR.prepared(train, EXPANSION_BASE)))
-    km = KMeans(k=5, seed=seed, featuresCol="features", predictionCol="_cl").fit(
-        scaler.transform(asm.transform(TR.prepared(train, EXPANSION_BASE))))
-    centres = F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in km.clusterCenters()])
-    scored = km.transform(scaler.transform(asm.transform(TR.prepared(out, EXPANSION_BASE))))
+    fit_on = scaler.transform(asm.transform(TR.prepared(train, EXPANSION_BASE)))
+    out = scaler.transform(asm.transform(TR.prepared(out, EXPANSION_BASE)))
     vec = vector_to_array("features")
-    dist = F.sqrt(F.aggregate(F.zip_with(vec, F.element_at(centres, F.col("_cl") + 1), lambda a, b: (a - b) * (a - b)),
-                              F.lit(0.0), lambda acc, x: acc + x))
-    out = scored.withColumn("cluster_5", F.col("_cl").cast("double")).withColumn("cluster_5_dist", dist).drop(
-        "_raw", "features", "_cl")
-    cands = list(dict.fromkeys([*MT.FEATURES, *ratio_cols, *inter_cols, *power_cols, *bin_cols, "cluster_5",
-                                "cluster_5_dist"]))
+    for k in EXPANSION_CLUSTERS:
+        km = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="_cl").fit(fit_on)
+        centres = F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in km.clusterCenters()])
+        dist = F.sqrt(F.aggregate(F.zip_with(vec, F.element_at(centres, F.col("_cl") + 1), lambda a, b: (a - b) * (a - b)),
+                                  F.lit(0.0), lambda acc, x: acc + x))
+        out = km.transform(out).withColumn(f"cluster_{k}", F.col("_cl").cast("double")).withColumn(f"cluster_{k}_dist", dist).drop("_cl")
+    out = out.drop("_raw", "features")
+    cluster_cols = [f"cluster_{k}{end}" for k in EXPANSION_CLUSTERS for end in ("", "_dist")]
+    cands = list(dict.fromkeys([*MT.FEATURES, *ratio_cols, *inter_cols, *power_cols, *bin_cols, *cluster_cols]))
     return out, cands
 
 

@@ -86,3 +86,14 @@ def test_regression_and_classification_scores(spark):
     c = spark.createDataFrame([(1, 0), (0, 0)], "label int, prediction int")
     m = TR.scores_dict(TR.classification_scores(c))
     assert m["precision"] == 0.0 and m["recall"] == 0.0 and m["f1"] == 0.0 and m["accuracy"] == 0.5
+
+
+def test_expanded_features_have_clusters_of_both_sizes(spark):
+    from marketlens.plans import modelling
+    columns = [*modelling.EXPANSION_BASE, "reviews_per_month"]
+    rows = spark.createDataFrame([("a", i, *[float((i * (j + 3)) % 11 + 1) for j in range(len(columns))]) for i in range(40)],
+                                 "city string, id long, " + ", ".join(f"{c} double" for c in columns))
+    out, candidates = modelling.expand_features(rows, rows.where("id < 30"))
+    assert {"cluster_3", "cluster_3_dist", "cluster_5", "cluster_5_dist"} <= set(candidates)
+    got = out.select("cluster_3", "cluster_5", "cluster_3_dist").collect()
+    assert len({r[0] for r in got}) == 3 and len({r[1] for r in got}) == 5 and all(r[2] >= 0 for r in got)
