@@ -37,14 +37,14 @@ CELL_SHINGLES = 1_000_000
 _SAMPLED = np.uint64(1 << 62)
 
 
-def shingle_sets(texts: pd.Series) -> Iterator[np.ndarray]:
-    """The sorted distinct shingle hashes of each text."""
+def shingle_sets(texts: pd.Series, shingle: int = SHINGLE) -> Iterator[np.ndarray]:
+    """The sorted distinct hashes of each text's shingles of ``shingle`` words."""
     for batch in in_batches(texts):
         words, at = word_hashes(batch, lower=True)
-        grams = ngram_hashes(words, SHINGLE)
+        grams = ngram_hashes(words, shingle)
         for first, end in zip(at, at[1:]):
-            if end - first >= SHINGLE:
-                yield np.unique(grams[first:end - SHINGLE + 1])
+            if end - first >= shingle:
+                yield np.unique(grams[first:end - shingle + 1])
             else:
                 yield ngram_hashes(words[first:end], end - first) if end > first else grams[:0]
 
