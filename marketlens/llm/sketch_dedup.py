@@ -8,12 +8,11 @@ words has an empty set and no links. Two texts link when their sets' Jaccard sim
   empty. Two sketches agree in about the share of entries that is the sets' similarity, closely concentrated around it.
 * ``ROWS`` entries make a band. Texts with an equal band share a bucket. At the similarity wanted, all ``BANDS`` bands
   differ for about one pair in ten million; more similar ones are missed still less.
-* Texts with the same set go on as one. Each is compared with the least text of the buckets it shares most. Those that
-  link form a ball around that text, with their exact distances from it. A large group of near copies is settled here,
-  with one comparison per text.
-* Jaccard distance is a metric. So two balls in one bucket can only hold a link if their centres are no farther apart
-  than their radii and the allowed distance together. Centres are compared by sketch, then exactly. Members are
-  only compared where their distances allow a link.
+* Texts with the same set go on as one. Each is compared with the least text of the buckets that it shares most.
+  A large group of near copies is settled here, with one comparison per text.
+* Buckets that still hold more than one class are searched. Those that share a text, directly or through others, form
+  a neighbourhood. Every text outside its largest class is compared with all others there, by sketch first. Sets are
+  compared where sketches come near enough, and only links that join two classes are written out.
 """
 
 from __future__ import annotations
@@ -40,10 +39,10 @@ BANDS = 40
 BINS = ROWS * BANDS
 # Different sets with fewer shingles are never similar enough.
 LEAST_SHINGLES = math.ceil(SIMILARITY / (1 - SIMILARITY) - 1e-9)
-# How far a sketch may be off; at 200 entries, more than 7 standard deviations.
-SKETCH_ERROR = 0.2
-# Centres of a bucket compared in one task, at most about.
-CELL_BALLS = 2000
+# How far a sketch may be off; at 200 entries, more than 5 standard deviations.
+SKETCH_ERROR = 0.15
+# Shingles of the texts that one task compares with others, about.
+CELL_SHINGLES = 250_000
 _EMPTY = np.uint64(2**64 - 1)
 _ROUND = np.uint64(0x9E3779B97F4A7C15)
 _ROUNDS = np.arange(1, 2 * BINS + 1, dtype=np.uint64) * _ROUND
@@ -97,51 +96,70 @@ def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"doc_id": pdf["doc_id"], "shingles": [s.view(np.int64) for s in shingle_sets(pdf["text"], SHINGLE)]})
 
 
-def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``pairs`` (a, b) with the exact ``distance`` of their sets, and whether they are ``linked``."""
-    side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"_{name}"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b").withColumn("_shared", F.size(F.array_intersect("_a", "_b")))
-    union = F.size("_a") + F.size("_b") - F.col("_shared")
-    return both.select(*pairs.columns, (1 - F.col("_shared") / union).alias("distance"),
-                       (100 * F.col("_shared") >= round(100 * SIMILARITY) * union).alias("linked"))
+def _linked(shared: int | Column, union: int | Column) -> bool | Column:
+    return 100 * shared >= round(100 * SIMILARITY) * union
 
 
-def _reachable(distance: Column, *radii: Column) -> Column:
-    return distance <= sum(radii, F.lit(1 - SIMILARITY + 1e-9))
+def _links_among(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) whose sets are similar enough."""
+    side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"_{name}"))
+    both = pairs.join(side("a"), "a").join(side("b"), "b").withColumn("_shared", F.size(F.array_intersect("_a", "_b")))
+    return both.where(_linked(F.col("_shared"), F.size("_a") + F.size("_b") - F.col("_shared"))).select("a", "b")
 
 
-def _near_centres(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of centres of different classes in one bucket whose balls may hold a link, by their sketches."""
-    pdf = pdf.sort_values("band", kind="stable")
-    ids, classes, radii = (pdf[c].to_numpy() for c in ("center", "class", "radius"))
+def _search_cell(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Links (a, b) that join the classes of each place, from the texts that ``ask`` to those that are ``held``."""
+    pdf = pdf.sort_values(["place", "doc_id"])
+    ids, classes, held, ask, sets = (pdf[c].to_numpy() for c in ("doc_id", "class", "held", "ask", "shingles"))
     sketched = np.frombuffer(b"".join(pdf["sketch"]), np.uint8).reshape(-1, BINS)
-    edges = np.flatnonzero(np.diff(pdf["band"].to_numpy())) + 1
+    edges = np.flatnonzero(np.diff(pdf["place"].to_numpy())) + 1
     found = []
     for first, end in zip([0, *edges], [*edges, len(pdf)]):
-        for i in range(first, end - 1):
-            rest = np.flatnonzero(classes[i + 1:end] != classes[i]) + i + 1
-            apart = (sketched[rest] != sketched[i]).mean(axis=1)
-            near = rest[apart <= 1 - SIMILARITY + SKETCH_ERROR + radii[i] + radii[rest]]
-            found.append(np.column_stack([np.minimum(ids[i], ids[near]), np.maximum(ids[i], ids[near])]))
-    return pd.DataFrame(np.unique(np.concatenate([np.empty((0, 2), np.int64), *found]), axis=0), columns=["a", "b"])
-
-
-def _open_buckets(members: DataFrame, placed: DataFrame, balls: DataFrame) -> DataFrame:
-    """(band, n, center, class, radius): the balls of the buckets that hold more than one class, each set of balls once."""
-    met = materialize(members.join(placed.select("doc_id", "center"), "doc_id").select("band", "center").distinct().join(balls, "center"))
-    prints = [F.bit_xor(F.xxhash64("center", F.lit(i))).alias(f"print{i}") for i in range(2)]
-    mixed = met.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count(F.lit(1)).alias("n"), *prints).where("low < high")
-    return met.join(mixed.groupBy("n", "print0", "print1").agg(F.min("band").alias("band")).select("band", "n"), "band")
-
-
-def _candidate_centres(open_balls: DataFrame, sketched: DataFrame) -> DataFrame:
-    """Pairs of centres to compare exactly. A bucket with very many balls is dealt into parts, of which every two meet."""
-    balls = materialize(open_balls.join(sketched, "center"))
-    packs = max(1, math.ceil(balls.count() / CELL_BALLS))
-    parts = F.greatest(F.lit(1), F.ceil(2 * F.col("n") / CELL_BALLS)).cast("int")
-    dealt = balls.withColumn("part", F.pmod(F.xxhash64("center"), parts).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-    cell = F.when(parts == 1, F.pmod(F.xxhash64("band"), F.lit(packs))).otherwise(F.xxhash64("band", F.least("part", "other"), F.greatest("part", "other")))
-    return dealt.withColumn("cell", cell).groupBy("cell").applyInPandas(_near_centres, "a long, b long").distinct()
+        group = classes[first:end].copy()
+        for q in np.flatnonzero(ask[first:end]):
+            others = np.flatnonzero(held[first:end] & (group != group[q]))
+            agree = (sketched[first:end][others] == sketched[first + q]).mean(axis=1)
+            near = np.flatnonzero(agree >= SIMILARITY - SKETCH_ERROR)
+            # The most similar first: one link is enough for a class.
+            for t in others[near[np.argsort(-agree[near], kind="stable")]]:
+                if group[t] != group[q]:
+                    x, y = sets[first + q], sets[first + t]
+                    shared = len(np.intersect1d(x, y, assume_unique=True))
+                    if _linked(shared, len(x) + len(y) - shared):
+                        found.append((ids[first + q], ids[first + t]))
+                        group[group == group[t]] = group[q]
+    return pd.DataFrame(found, columns=["a", "b"])
+
+
+def _neighbourhoods(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """(doc_id, class, place): the texts of the buckets that hold several classes; a place joins what shares a text."""
+    met = materialize(members.join(classes, "doc_id"))
+    mixed = met.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("band")
+    places = connected_components(met.join(mixed, "band").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")))
+    return places.select(F.col("node").alias("doc_id"), F.col("component").alias("place")).join(classes, "doc_id")
+
+
+def _cells(placed: DataFrame) -> DataFrame:
+    """``placed`` with the cells it is searched in. A text that asks meets every text of its place in one of them.
+
+    The largest class of a place does not ask. So its texts are copied once for every part of the others only.
+    """
+    placed = materialize(placed.withColumn("weight", F.size("shingles")))
+    sums = placed.groupBy("place", "class").agg(F.sum("weight").alias("weight"))
+    places = materialize(sums.groupBy("place").agg(F.max_by("class", F.struct("weight", "class")).alias("main"), F.sum("weight").alias("all"),
+                                                   (F.sum("weight") - F.max("weight")).alias("asking")))
+    packs = max(1, math.ceil((places.agg(F.sum("all")).first()[0] or 0) / CELL_SHINGLES))
+    parts = lambda weight: F.greatest(F.lit(1), F.ceil(F.col(weight) / CELL_SHINGLES)).cast("int")
+    dealt = placed.join(places.select("place", "main", parts("all").alias("columns"), parts("asking").alias("rows")), "place").withColumn("ask", F.col("class") != F.col("main"))
+    small = dealt.where("columns = 1").withColumn("held", F.lit(True)).withColumn("cell", F.pmod(F.xxhash64("place"), F.lit(packs)))
+    large = dealt.where("columns > 1")
+    part = lambda count: F.pmod(F.xxhash64("doc_id"), F.col(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    asking = large.where("ask").withColumn("held", F.lit(False)).withColumn("row", part("rows")).withColumn("column", every("columns"))
+    holding = large.withColumn("ask", F.lit(False)).withColumn("held", F.lit(True)).withColumn("column", part("columns")).withColumn("row", every("rows"))
+    split = asking.unionByName(holding).withColumn("cell", F.xxhash64("place", "row", "column"))
+    columns = ["cell", "place", "doc_id", "class", "ask", "held", "sketch", "shingles"]
+    return small.select(columns).unionByName(split.select(columns))
 
 
 def sketch_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -160,21 +178,11 @@ def sketch_duplicate_classes(docs: DataFrame) -> DataFrame:
     hubs = materialize(members.groupBy("doc_id", "hub").agg(F.count(F.lit(1)).alias("n")).groupBy("doc_id").agg(
         F.max_by("hub", F.struct("n", -F.col("hub"))).alias("hub")))
     sets = materialize(docs.join(hubs.select("doc_id").hint("shuffle_hash"), "doc_id").mapInPandas(_sets, "doc_id long, shingles array<long>"))
-    stars = materialize(_compared(hubs.where("doc_id <> hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")), sets).where("linked"))
-
-    ball = stars.select(F.col("a").alias("doc_id"), F.col("b").alias("center"), "distance")
-    classes = connected_components(stars.select("a", "b")).select(F.col("node").alias("doc_id"), F.col("component").alias("class"))
-    placed = materialize(hubs.select("doc_id").join(ball, "doc_id", "left").join(classes, "doc_id", "left").select(
-        "doc_id", F.coalesce("center", "doc_id").alias("center"), F.coalesce("distance", F.lit(0.0)).alias("distance"), F.coalesce("class", "doc_id").alias("class")))
-    balls = materialize(placed.groupBy("center").agg(F.min("class").alias("class"), F.max("distance").alias("radius")))
-    near = _candidate_centres(_open_buckets(members, placed, balls), seeds.select(F.col("doc_id").alias("center"), "sketch"))
-    radius = lambda name: balls.select(F.col("center").alias(name), F.col("radius").alias(f"radius_{name}"))
-    close = materialize(_compared(near, sets).join(radius("a"), "a").join(radius("b"), "b")
-                        .where(_reachable(F.col("distance"), F.col("radius_a"), F.col("radius_b"))).select("a", "b", F.col("distance").alias("apart")))
-    inside = lambda name: placed.select(F.col("center").alias(name), F.col("doc_id").alias(f"in_{name}"), F.col("distance").alias(f"from_{name}"))
-    pairs = close.join(inside("a"), "a").join(inside("b"), "b").where(_reachable(F.col("apart"), F.col("from_a"), F.col("from_b"))).select(
-        F.col("in_a").alias("a"), F.col("in_b").alias("b"))
-    links = stars.unionByName(_compared(pairs, sets).where("linked")).select("a", "b")
+    stars = materialize(_links_among(hubs.where("doc_id <> hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")), sets))
+    joined = connected_components(stars).select(F.col("node").alias("doc_id"), F.col("component").alias("class"))
+    classes = materialize(hubs.select("doc_id").join(joined, "doc_id", "left").select("doc_id", F.coalesce("class", "doc_id").alias("class")))
+    placed = _neighbourhoods(members, classes).join(sets, "doc_id").join(seeds.select("doc_id", "sketch"), "doc_id")
+    links = stars.unionByName(_cells(placed).groupBy("cell").applyInPandas(_search_cell, "a long, b long"))
 
     copies = sized.select("doc_id", "set_print").join(same, "set_print").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     found = connected_components(links.unionByName(copies))

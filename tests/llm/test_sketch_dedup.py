@@ -42,7 +42,7 @@ def test_classes_of_odd_texts(docs, no_docs, rows):
     assert sketch_dedup.sketch_duplicate_classes(no_docs).count() == 0
 
 
-def test_links_between_groups_whose_centres_differ(spark):
+def test_drifting_and_similar_texts(spark):
     """Made-up texts: one drifts until its ends share little, one group has many copies, some are similar but not enough."""
     base, other = [f"w{i}" for i in range(400)], prose(5, 300)
     texts = [" ".join(base[i * 8:i * 8 + 150]) for i in range(25)]
@@ -52,9 +52,9 @@ def test_links_between_groups_whose_centres_differ(spark):
     assert classes(sketch_dedup.sketch_duplicate_classes(spark.createDataFrame(list(table.items()), "doc_id long, text string"))) == all_pairs(table)
 
 
-def test_buckets_with_very_many_balls(spark, monkeypatch):
-    """With tiny cells every bucket is dealt into parts."""
-    monkeypatch.setattr(sketch_dedup, "CELL_BALLS", 4)
+def test_large_neighbourhoods(spark, monkeypatch):
+    """With tiny cells every neighbourhood is dealt into parts."""
+    monkeypatch.setattr(sketch_dedup, "CELL_SHINGLES", 1000)
     common = prose(8, 200)
     table = {i: " ".join(common[:190 - i % 7 * 4] + prose(900 + i // 2, 40)) for i in range(40)}
     assert classes(sketch_dedup.sketch_duplicate_classes(spark.createDataFrame(list(table.items()), "doc_id long, text string"))) == all_pairs(table)
