@@ -38,9 +38,9 @@ def _lines() -> Column:
 
 
 def _key(line: Column) -> Column:
-    """MD5 of the line's key as bytes; null for a blank line."""
+    """MD5 of the line's key in hex; null for a blank line. Spark hashes text in array functions, but not bytes."""
     key = F.btrim(line, F.lit(WHITE_SPACE))
-    return F.when(key != "", F.unhex(F.md5(fold_case(key))))
+    return F.when(key != "", F.md5(fold_case(key)))
 
 
 def _sorted_run(counted: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def _sorted_run(counted: DataFrame) -> DataFrame:
 
 def add_batch(runs: list[Run], docs: DataFrame) -> list[Run]:
     """The runs after a new batch of documents (unique ids), compacted where a level is full."""
-    keys = docs.select(F.explode(F.array_distinct(F.transform(_lines(), _key))).alias("line")).where("line IS NOT NULL")
+    keys = docs.select(F.explode(F.array_distinct(F.transform(_lines(), _key))).alias("line")).where("line IS NOT NULL").select(F.unhex("line").alias("line"))
     runs = [*runs, Run(0, _sorted_run(keys.withColumn("documents", F.lit(1))))]
     level = 0
     while len(full := [r for r in runs if r.level == level]) >= FANOUT:
@@ -74,11 +74,14 @@ def drop_repeated_lines(docs: DataFrame, runs: list[Run], min_documents: int = M
     """
     docs = docs.drop("kept_text", "n_lines", "n_dropped")
     repeated = repeated_lines(runs, min_documents)
-    placed = docs.select("doc_id", F.posexplode(F.transform(_lines(), _key)).alias("place", "line")).where("line IS NOT NULL")
+    placed = docs.select("doc_id", F.posexplode(F.transform(_lines(), _key)).alias("place", "line")).where("line IS NOT NULL").withColumn("line", F.unhex("line"))
     dropped = placed.join(repeated.hint("merge"), "line", "left_semi").groupBy("doc_id").agg(
         F.collect_set("place").alias("_places"))
     joined = docs.join(dropped.hint("shuffle_hash"), "doc_id", "left")
-    kept = F.filter(_lines(), lambda _, i: ~F.array_contains("_places", i))
+    places = F.array_except(F.sequence(F.lit(0), F.size(_lines()) - 1), F.col("_places"))
+    # The lambda's argument holds the lines, so that a text is split once however many lines it has.
+    kept = F.get(F.transform(F.array(F.struct(_lines().alias("lines"), places.alias("places"))), lambda text: F.transform(
+        text["places"], lambda i: F.get(text["lines"], i))), F.lit(0))
     return joined.select(
         *docs.columns,
         F.when(F.col("_places").isNull(), text_or_empty()).otherwise(F.array_join(kept, "\n")).alias("kept_text"),

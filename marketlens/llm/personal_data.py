@@ -74,7 +74,7 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     """(kind, start, end) of the certain mentions: per kind leftmost and without overlaps."""
     digits = lambda m: _NOT_DIGIT.sub("", m[0])
     spans = [(0, a, b) for a, b in _emails(text)]
-    spans += [(1, *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split("."))]
+    spans += [(1, *m.span()) for m in _IP.finditer(text) if all(len(n := p.lstrip("0")) < 4 and int(n or "0") <= 255 for p in m[0].split("."))]
     spans += [(2, *m.span()) for m in _CARD.finditer(text) if 16 <= len(d := digits(m)) <= 19 and _luhn(d)]
     return spans + [(3, *m.span()) for m in _PHONE.finditer(text) if 8 <= len(digits(m)) <= 15]
 

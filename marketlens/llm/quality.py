@@ -25,8 +25,10 @@ from marketlens.llm.corpus import read_table
 BITS = 18
 ECHOES = (3, 6)
 FEATURES = (1 << BITS) + len(ECHOES)
-# Rows that the descent fits, about: a share of the training rows chosen by the hash of their id.
+# Rows that the descent fits, about, and features of all of them together: a share of the training rows chosen by
+# the hash of their id. The features take 4 bytes each on the driver.
 FIT_ROWS = 8000
+FIT_FEATURES = 16_000_000
 EPOCHS = 20
 COST = 1.0
 SMOOTHING = 1.0
@@ -76,20 +78,24 @@ def _class_counts(training: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return out[1], out[0]
 
 
-def descend(rows: list[np.ndarray], labels: np.ndarray, ratios: np.ndarray) -> tuple[np.ndarray, float]:
-    """Dual coordinate descent for the L2-regularised hinge loss; labels are -1 and 1."""
-    values = [ratios[ids] for ids in rows]
-    values = [v / max(np.linalg.norm(v), 1e-12) for v in values]
-    curvature = np.array([v @ v + 1 for v in values])
-    w, bias, alpha = np.zeros(len(ratios)), 0.0, np.zeros(len(rows))
-    shuffle = np.random.default_rng(0)
+def descend(ids: np.ndarray, ends: np.ndarray, labels: np.ndarray, ratios: np.ndarray) -> tuple[np.ndarray, float]:
+    """Dual coordinate descent for the L2-regularised hinge loss; labels are -1 and 1.
+
+    ``ids`` holds the features of all rows, one row behind the other, and ``ends`` the place behind each row.
+    """
+    w, bias, alpha = np.zeros(len(ratios)), 0.0, np.zeros(len(ends))
+    starts, shuffle = np.concatenate([[0], ends[:-1]]), np.random.default_rng(0)
     for _ in range(EPOCHS):
-        for i in shuffle.permutation(len(rows)):
-            slope = labels[i] * (w[rows[i]] @ values[i] + bias) - 1
-            step = min(max(alpha[i] - slope / curvature[i], 0.0), COST) - alpha[i]
+        for i in shuffle.permutation(len(ends)):
+            row = ids[starts[i]:ends[i]]
+            values = ratios[row]
+            length = max(np.sqrt(values @ values), 1e-12)
+            slope = labels[i] * (w[row] @ values / length + bias) - 1
+            # Scaled to length 1, a row with features has curvature 2: 1 of its own and 1 of the bias.
+            step = min(max(alpha[i] - slope / (2.0 if length > 1e-12 else 1.0), 0.0), COST) - alpha[i]
             if step:
                 alpha[i] += step
-                w[rows[i]] += step * labels[i] * values[i]
+                w[row] += step * labels[i] / length * values
                 bias += step * labels[i]
     return w, bias
 
@@ -100,15 +106,17 @@ def fit(training: DataFrame) -> Model:
     share = lambda c: (c[:-1] + SMOOTHING) / (c[-1] + 2 * SMOOTHING)
     ratios = np.log(share(good) / share(bad))
 
-    @F.pandas_udf("array<int>")
+    @F.pandas_udf("binary")
     def features(texts: pd.Series) -> pd.Series:
         seen = np.zeros(FEATURES, bool)
-        return pd.Series([ngrams(t, seen).astype(np.int32) for t in texts], index=texts.index, dtype=object)
+        return pd.Series([ngrams(t, seen).astype(np.int32).tobytes() for t in texts], index=texts.index, dtype=object)
 
-    share_fitted = min(1.0, FIT_ROWS / max(1.0, good[-1] + bad[-1]))
+    rows, held = good[-1] + bad[-1], good[:-1].sum() + bad[:-1].sum()
+    share_fitted = min(1.0, FIT_ROWS / max(1.0, rows), FIT_FEATURES / max(1.0, held))
     chosen = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share_fitted * (1 << 30)))
     sample = chosen.select("doc_id", "label", features("text").alias("ids")).toPandas().sort_values(["doc_id", "label"])
-    w, bias = descend([np.asarray(x, np.int64) for x in sample["ids"]], sample["label"].to_numpy(int) * 2 - 1, ratios)
+    ends = sample["ids"].map(len).to_numpy(np.int64).cumsum() // 4
+    w, bias = descend(np.frombuffer(b"".join(sample.pop("ids")), np.int32), ends, sample["label"].to_numpy(int) * 2 - 1, ratios)
     return Model((w * ratios).astype(np.float32), (ratios ** 2).astype(np.float32), float(bias))
 
 
@@ -135,8 +143,8 @@ def held_out() -> Column:
 
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame) -> Model:
-    """Fit on the labelled documents outside the held-out third."""
-    known = labels.where(F.col("quality").isin(0, 1) & ~held_out()).select("doc_id", F.col("quality").cast("int").alias("label"))
+    """Fit on the labelled documents outside the held-out third. A document labelled several times counts once, as bad if any label says so."""
+    known = labels.where(F.col("quality").isin(0, 1) & ~held_out()).groupBy("doc_id").agg(F.min("quality").cast("int").alias("label"))
     return fit(docs.select("doc_id", "text").join(known.hint("shuffle_hash"), "doc_id"))
 
 

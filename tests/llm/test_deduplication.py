@@ -119,6 +119,13 @@ def test_repeated_lines_over_batches(docs, rows):
         assert (r["n_lines"], r["n_dropped"], r["kept_text"]) == (len(lines), len(lines) - len(kept), "\n".join(kept))
 
 
+def test_texts_with_very_many_common_lines(spark):
+    lines = [f"line {i}" for i in range(100_000)]
+    table = spark.createDataFrame([(i, "\n".join([*lines, f"own {i}", "", *lines[:5]])) for i in range(3)], "doc_id long, text string")
+    got = {r["doc_id"]: (r["n_dropped"], r["kept_text"]) for r in drop_repeated_lines(table, add_batch([], table), 3).collect()}
+    assert got == {i: (100_005, f"own {i}\n") for i in range(3)}
+
+
 def test_empty_tables(no_docs):
     assert dedup(no_docs).count() == 0
     assert near_duplicate_classes(no_docs).count() == 0

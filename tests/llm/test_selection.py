@@ -168,3 +168,8 @@ def test_pipeline_keeps_columns_and_drops_copies(spark, docs, tmp_path):
     assert out.columns == [*docs.columns, "copies"]
     texts = [(r["text"] or "").lower() for r in out.collect()]
     assert texts and len(texts) == len(set(texts)) and " ".join(prose(5, 60)) not in texts
+
+
+def test_numbers_with_thousands_of_leading_zeros():
+    text = "0" * 5000 + ".1.2.3 and " + "0" * 5000 + "256.1.2.3"
+    assert personal_data.pattern_spans(text) == [(1, 0, 5006)]
