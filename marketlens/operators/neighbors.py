@@ -3,6 +3,8 @@
 ``local_density``: mean distance to the k nearest points of the same market, found by walking down
 a tree of bounding boxes with one join per level. No market is ever cross-joined with itself.
 
+``nearest_rows``: the neighbours themselves, found in the same way.
+
 ``cosine_top_k``: exact top-k cosine similarity between question and document vectors, with
 the scoring done per partition of documents against blocks of questions.
 """
@@ -10,16 +12,20 @@ the scoring done per partition of documents against blocks of questions.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.operators.stats import top_k
 from marketlens.session import materialize
 
 # Children of a tree node: 2 ** FANOUT_BITS at most.
 FANOUT_BITS = 4
 # monotonically_increasing_id keeps the partition above this bit and the row within it below.
 _PARTITION_BIT = 33
+# Distances that differ by less than this share count as equal while candidates are chosen.
+_ROUNDING = 1e-9
 
 
 def _z_order(lat: Column, lon: Column) -> Column:
@@ -31,7 +37,7 @@ def _z_order(lat: Column, lon: Column) -> Column:
 
 
 def near_locations(locs: DataFrame, k: int, by: str) -> DataFrame:
-    """For every location the ones that can be among its k nearest: ``by, _qla, _qlo, _d, _w``.
+    """For every location the ones that can be among its k nearest: ``by, _qla, _qlo, _la, _lo, _d, _w``.
 
     ``locs`` holds distinct locations ``by, _la, _lo`` with a weight ``_w``. They are packed along a
     Z-order curve into a tree of bounding boxes. All locations walk down the tree together, one
@@ -54,12 +60,30 @@ def near_locations(locs: DataFrame, k: int, by: str) -> DataFrame:
         begins = [F.greatest(F.col(f"{c}0") - F.col(q), F.col(q) - F.col(f"{c}1"), F.lit(0.0)) for c, q in (("_la", "_qla"), ("_lo", "_qlo"))]
         ends = [F.greatest(F.col(f"{c}1") - F.col(q), F.col(q) - F.col(f"{c}0")) for c, q in (("_la", "_qla"), ("_lo", "_qlo"))]
         near = near.select(by, "_qla", "_qlo", "_parent").join(boxes, [by, "_parent"]).select(
-            by, "_qla", "_qlo", F.col("_node").alias("_parent"), "_w",
+            by, "_qla", "_qlo", F.col("_node").alias("_parent"), "_w", "_la0", "_lo0",
             *[F.sqrt(x * x + y * y).alias(name) for name, (x, y) in (("_d", begins), ("_far", ends))])
         near = near.withColumn("_held", F.sum("_w").over(query.orderBy("_far")))
         near = near.withColumn("_reach", F.min(F.when(F.col("_held") >= k, F.col("_far"))).over(query))
-        near = near.where(F.col("_reach").isNull() | (F.col("_d") <= F.col("_reach")))
-    return near.select(by, "_qla", "_qlo", "_d", "_w")
+        near = near.where(F.col("_reach").isNull() | (F.col("_d") <= F.col("_reach") * (1 + _ROUNDING)))
+    # The boxes of the last level are single locations.
+    return near.select(by, "_qla", "_qlo", F.col("_la0").alias("_la"), F.col("_lo0").alias("_lo"), "_d", "_w")
+
+
+def nearest_rows(points: DataFrame, k: int, by: str, lat: str, lon: str, key: str, payload: Sequence[str] = ()) -> DataFrame:
+    """``points`` joined with the points of their group that can be among their k nearest, themselves included.
+
+    The neighbour's ``key``, ``lat`` and ``payload`` columns come with the prefix ``near_``. All of the k nearest are
+    there, equal distances going to the smaller key, with a few more; the caller ranks them by the distance it
+    wants. Many points in one place meet k of each other, not all.
+    """
+    locs = materialize(points.groupBy(by, F.col(lat).alias("_la"), F.col(lon).alias("_lo")).agg(F.count(F.lit(1)).alias("_w")))
+    near = near_locations(locs, k, by).select(F.col(by).alias("_by"), "_qla", "_qlo", "_la", "_lo")
+    first = top_k(points.select(by, lat, lon, key, *payload), [by, lat, lon], [F.col(key)], k, "_nth", salt_cols=[key])
+    held = first.select(F.col(by).alias("_in"), F.col(lat).alias("_hla"), F.col(lon).alias("_hlo"),
+                        *[F.col(c).alias(f"near_{c}") for c in dict.fromkeys([key, lat, *payload])])
+    met = points.join(near, (F.col(by) == F.col("_by")) & (F.col(lat) == F.col("_qla")) & (F.col(lon) == F.col("_qlo")))
+    return met.join(held, (F.col("_by") == F.col("_in")) & (F.col("_la") == F.col("_hla")) & (F.col("_lo") == F.col("_hlo"))).drop(
+        "_by", "_qla", "_qlo", "_la", "_lo", "_in", "_hla", "_hlo")
 
 
 def local_density(points: DataFrame, k: int = 50, min_points: int = 100, by: str = "city",
@@ -138,8 +162,7 @@ def cosine_top_k(questions: DataFrame, documents: DataFrame, k: int = 2, id_col:
 
     cand = q.groupBy("qb", "ds").cogroup(d_keys.groupBy("qb", "ds")).applyInPandas(
         score, "qid long, did long, score double")
-    from marketlens.operators.stats import top_k as rank_top_k
-    best = rank_top_k(cand, ["qid"], [F.round("score", 12).desc(), F.col("did").asc()], k)
+    best = top_k(cand, ["qid"], [F.round("score", 12).desc(), F.col("did").asc()], k)
     out = best.join(d.drop("dvec", "ds"), "did")
     return out.select(F.col("qid").alias("question_id"), F.col("rank").cast("int"), F.col("did").alias("doc_id"),
                       "score", *[f"doc_{c}" for c in payload])
