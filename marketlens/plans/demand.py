@@ -23,7 +23,7 @@ def listing_review_velocity(spark: SparkSession, root: str, as_of: str = AS_OF)
     Copies of a review count once. Listings known only from their calendar have 0 reviews, listings
     without calendar rows a null occupancy.
     """
-    reviews = read_raw(spark, root, "reviews").select("city", "listing_id", "id", iso_date("date").alias("date")).distinct()
+    reviews = read_raw(spark, root, "reviews").groupBy("city", "listing_id", "id").agg(F.max(iso_date("date")).alias("date"))
     age = F.datediff(F.lit(as_of).cast("date"), "date")
     recent = reviews.groupBy("city", "listing_id").agg(*[
         F.count_if((age >= 0) & (age < days)).alias(f"reviews_{days}d") for days in (90, 365)])
@@ -37,7 +37,7 @@ def listing_review_velocity(spark: SparkSession, root: str, as_of: str = AS_OF)
 LISTING_REVIEW_VELOCITY_SQL = f"""
 WITH r AS (SELECT city, listing_id, count(*) FILTER (WHERE age BETWEEN 0 AND 89) AS reviews_90d,
                   count(*) FILTER (WHERE age BETWEEN 0 AND 364) AS reviews_365d
-           FROM (SELECT DISTINCT city, listing_id, id, DATE '{AS_OF}' - {iso_date_sql('date')} AS age FROM reviews) GROUP BY 1, 2),
+           FROM (SELECT city, listing_id, DATE '{AS_OF}' - max({iso_date_sql('date')}) AS age FROM reviews GROUP BY city, listing_id, id) GROUP BY 1, 2),
 c AS (SELECT city, listing_id, avg(CASE WHEN lower(available) IN ('t', 'true') THEN 0.0 ELSE 1.0 END) AS occupancy_rate
       FROM calendar GROUP BY 1, 2)
 SELECT city, listing_id, coalesce(reviews_90d, 0) AS reviews_90d, coalesce(reviews_365d, 0) AS reviews_365d,

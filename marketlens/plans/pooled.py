@@ -30,39 +30,45 @@ def bathroom_count(text: str | Column) -> Column:
     return F.when(number != "", number.cast("double")).when(F.lower(text).contains("half-bath"), 0.5)
 
 
-def market_exports(listings: DataFrame) -> dict[str, DataFrame]:
-    """Each market's rows with only the columns that it fills; found in one aggregate over all markets."""
-    filled = listings.groupBy("city").agg(*[F.count(c).alias(c) for c in listings.columns if c != "city"])
-    return {r["city"]: listings.where(F.col("city") == r["city"]).select("city", *[c for c in listings.columns if c != "city" and r[c]])
-            for r in filled.collect()}
-
-
-def on_common_columns(export: DataFrame) -> DataFrame:
-    """One market's export in the common columns and units; absent columns are null."""
-    has = lambda c, kind="string": F.col(c) if c in export.columns else F.lit(None).cast(kind)
-    columns = {c: has(c, kind) for c, kind in COMMON_COLUMNS.items()}
-    columns["bathrooms"] = F.coalesce(has("bathrooms", "double"), bathroom_count(has("bathrooms_text")))
-    columns["price"] = money("price") if "price" in export.columns else F.lit(None)
-    columns["rating"] = F.lit(None)
-    if "review_scores_rating" in export.columns:
-        largest = export.agg(F.max("review_scores_rating")).first()[0]
-        columns["rating"] = F.col("review_scores_rating") / (20.0 if largest > 5 else 1.0)
-    return export.select(*[columns[c].cast(kind).alias(c) for c, kind in COMMON_COLUMNS.items()])
+def market_exports(listings: DataFrame) -> tuple[list[DataFrame], set[str], list[str]]:
+    """The markets' tables, the columns that all of them share, and the markets that rate up to 100.
+
+    A market's table has only the columns that it fills. Markets with the same columns come in one table, so there are
+    as many tables as formats, however many markets there are. One aggregate finds all of this.
+    """
+    columns = [c for c in listings.columns if c != "city"]
+    rating = F.max("review_scores_rating") if "review_scores_rating" in columns else F.lit(None)
+    found = listings.groupBy("city").agg(*[F.count(c).alias(c) for c in columns], rating.alias("_largest")).collect()
+    formats: dict[tuple[str, ...], list[str]] = {}
+    for r in found:
+        formats.setdefault(tuple(c for c in columns if r[c]), []).append(r["city"])
+    exports = [listings.where(F.col("city").isin(cities)).select("city", *filled) for filled, cities in sorted(formats.items())]
+    return exports, set.intersection(*map(set, formats)) | {"city"} if formats else set(), sorted(r["city"] for r in found if (r["_largest"] or 0) > 5)
+
+
+def on_common_columns(exports: list[DataFrame], rated_to_100: list[str]) -> DataFrame:
+    """Market tables with different columns as one table in the common columns and units; absent columns are null."""
+    known = exports[0].sparkSession.createDataFrame([], ", ".join(
+        f"{c} {kind}" for c, kind in (COMMON_COLUMNS | {"price": "string", "bathrooms_text": "string", "review_scores_rating": "double"}).items()))
+    united = reduce(lambda a, b: a.unionByName(b.select(*[c for c in b.columns if c in known.columns]), allowMissingColumns=True), exports, known)
+    return united.withColumns({
+        "bathrooms": F.coalesce("bathrooms", bathroom_count("bathrooms_text")), "price": money("price"),
+        "rating": F.col("review_scores_rating") / F.when(F.col("city").isin(rated_to_100), 20.0).otherwise(1.0)}).select(*COMMON_COLUMNS)
 
 
 def common_market_listings(spark: SparkSession, root: str) -> DataFrame:
     """Unite the markets' listings, whose columns differ, and write them partitioned by market.
 
-    The columns that every market fills are logged. Repeated rows stay.
+    Repeated rows stay. ``shared_columns``, written beside ``listings``, names the columns that every market fills.
     """
-    exports = market_exports(read_raw(spark, root, "listings").drop("name", "description"))
-    shared = set.intersection(*(set(e.columns) for e in exports.values())) if exports else set()
-    log.info("columns that all %d markets share: %s", len(exports), ", ".join(sorted(shared)))
-    empty = spark.createDataFrame([], ", ".join(f"{c} {kind}" for c, kind in COMMON_COLUMNS.items()))
-    table = reduce(DataFrame.unionByName, map(on_common_columns, exports.values()), empty)
+    exports, shared, rated_to_100 = market_exports(read_raw(spark, root, "listings").drop("name", "description"))
     path = output_dir(spark, "common_market_listings", root)
-    pq.write_partitioned(table, path, "city")
-    return pq.read_partitioned(spark, path, empty.schema).select(*COMMON_COLUMNS)
+    spark.createDataFrame([(c,) for c in sorted(shared)], "column_name string").coalesce(1).write.mode("errorifexists").parquet(f"{path}/shared_columns")
+    log.info("columns that all markets share: %s; tables in %s", ", ".join(sorted(shared)), path)
+    schema = spark.createDataFrame([], ", ".join(f"{c} {kind}" for c, kind in COMMON_COLUMNS.items())).schema
+    table = on_common_columns(exports, rated_to_100) if exports else spark.createDataFrame([], schema)
+    pq.write_partitioned(table, f"{path}/listings", "city")
+    return pq.read_partitioned(spark, f"{path}/listings", schema).select(*COMMON_COLUMNS)
 
 
 COMMON_MARKET_LISTINGS_SQL = f"""
