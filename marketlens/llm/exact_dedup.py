@@ -2,7 +2,7 @@
 
 A snapshot keeps one bucket per distinct text (its digest, the document that stays and the number
 of copies) and static binary fuse filters over the digests, one per shard of about
-``KEYS_PER_SHARD`` keys. Copies inside a new batch are grouped first. The filters then screen the
+``KEYS_PER_SHARD`` keys. Both are written once with the snapshot; new batches only read them. Copies inside a new batch are grouped first. The filters then screen the
 batch's distinct digests, and only those that pass are joined with the snapshot's buckets, where
 the texts themselves are compared.
 
@@ -12,6 +12,8 @@ text. Of equal texts the row with the largest document id stays. Ids must be uni
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +23,17 @@ from marketlens.llm import fusefilter
 from marketlens.llm.corpus import fold_case, read_table, text_or_empty
 from marketlens.session import materialize
 
-KEYS_PER_SHARD = 1024
+KEYS_PER_SHARD = 1 << 14
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """Written tables: the (doc_id, digest) rows, their buckets, and one filter per shard of the buckets."""
+
+    digests: DataFrame
+    buckets: DataFrame
+    filters: DataFrame
+    shards: int
 
 
 def digests(docs: DataFrame) -> DataFrame:
@@ -71,14 +83,20 @@ def equal_texts(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     return pairs.join(same.where("same"), "digest").select("digest", "old_id", "new_id")
 
 
-def dedup_batch(docs: DataFrame, snapshot: DataFrame, batch: DataFrame) -> DataFrame:
-    """Deduplicate ``batch`` against ``snapshot`` (both from :func:`digests`, disjoint ids of ``docs``).
+def take_snapshot(hashed: DataFrame) -> Snapshot:
+    """Write the buckets and filters of written :func:`digests`."""
+    buckets = materialize(group_copies(hashed))
+    shards = max(1, buckets.count() // KEYS_PER_SHARD)
+    return Snapshot(hashed, buckets, materialize(build_filters(buckets, shards)), shards)
+
+
+def dedup_batch(docs: DataFrame, snapshot: Snapshot, batch: DataFrame) -> DataFrame:
+    """Deduplicate ``batch`` (from :func:`digests`) against ``snapshot``; their ids are disjoint, and ``docs`` has the texts of both.
 
     One row per document of both: doc_id, digest, keep_id, group_size. Empty inputs give no rows.
     """
-    old, new = materialize(group_copies(snapshot)), materialize(group_copies(batch))
-    shards = max(1, old.count() // KEYS_PER_SHARD)
-    maybe = screen(new, build_filters(old, shards), shards)
+    old, new = snapshot.buckets, materialize(group_copies(batch))
+    maybe = screen(new, snapshot.filters, snapshot.shards)
     pairs = materialize(maybe.join(new, "digest").join(
         old.select("digest", F.col("keep_id").alias("old_id"), F.col("copies").alias("old_copies")), "digest")
         .select("digest", "old_id", "old_copies", F.col("keep_id").alias("new_id"), F.col("copies").alias("new_copies")))
@@ -93,14 +111,14 @@ def dedup_batch(docs: DataFrame, snapshot: DataFrame, batch: DataFrame) -> DataF
             F.coalesce("all_copies", "copies").alias("group_size"))
         return hashed.join(groups, "digest").select("doc_id", "digest", "keep_id", "group_size")
 
-    return settled(snapshot, old).unionByName(settled(batch, new))
+    return settled(snapshot.digests, old).unionByName(settled(batch, new))
 
 
 def dedup(docs: DataFrame) -> DataFrame:
     """Deduplicate a whole table that arrives in two loads: half its ids as snapshot, half as new batch."""
     hashed = materialize(digests(docs))
     late = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 1
-    return dedup_batch(docs, hashed.where(~late), hashed.where(late))
+    return dedup_batch(docs, take_snapshot(hashed.where(~late)), hashed.where(late))
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,9 +1,10 @@
-"""Removal of lines that many documents repeat, with the line counts kept as levelled sorted runs.
+"""Removal of lines that many documents repeat, with the lines kept as levelled sorted runs.
 
-Every batch of documents adds one run: its distinct line hashes in order, each with the number of
-documents that hold the line. When ``FANOUT`` runs share a level they are merged into one run of
-the next level, so a corpus of n batches is held in about ``FANOUT * log(n)`` runs. A run is
-written once and never changed; the list of current runs is a plain value that the caller keeps.
+Every batch of documents adds one run: its distinct line hashes in order, each with the number of documents that hold
+the line. When ``FANOUT`` runs share a level they are merged into one run of the next level, so a corpus of n batches is
+held in about ``FANOUT * log(n)`` runs. Lines that have reached the limit by then move to runs of their own, with which
+every later batch is merge-anti-joined: it adds only lines that are still open. A run is written once and never
+changed; the list of current runs is a plain value that the caller keeps.
 
 A line's key is the line without white space at either end and with A-Z folded to a-z. Blank lines
 have no key and always stay. Keys are compared by their 128-bit MD5.
@@ -27,10 +28,11 @@ BATCHES = 4
 
 @dataclass(frozen=True)
 class Run:
-    """Sorted (line, documents) rows of the batches merged so far; ``level`` counts the merges."""
+    """Sorted (line, documents) rows of some batches; ``level`` counts the merges. ``common`` runs hold lines at the limit."""
 
     level: int
     lines: DataFrame
+    common: bool = False
 
 
 def _lines() -> Column:
@@ -43,24 +45,41 @@ def _key(line: Column) -> Column:
     return F.when(key != "", F.md5(fold_case(key)))
 
 
-def _sorted_run(counted: DataFrame) -> DataFrame:
-    return materialize(counted.groupBy("line").agg(F.sum("documents").alias("documents")).sortWithinPartitions("line"))
+def _merged(runs: list[Run]) -> DataFrame:
+    together = reduce(DataFrame.unionByName, [r.lines for r in runs])
+    return materialize(together.groupBy("line").agg(F.sum("documents").alias("documents")).sortWithinPartitions("line"))
 
 
-def add_batch(runs: list[Run], docs: DataFrame) -> list[Run]:
-    """The runs after a new batch of documents (unique ids), compacted where a level is full."""
-    keys = docs.select(F.explode(F.array_distinct(F.transform(_lines(), _key))).alias("line")).where("line IS NOT NULL").select(F.unhex("line").alias("line"))
-    runs = [*runs, Run(0, _sorted_run(keys.withColumn("documents", F.lit(1))))]
+def _compacted(runs: list[Run], common: bool, min_documents: int) -> list[Run]:
     level = 0
-    while len(full := [r for r in runs if r.level == level]) >= FANOUT:
-        merged = Run(level + 1, _sorted_run(reduce(DataFrame.unionByName, [r.lines for r in full])))
-        runs = [r for r in runs if r.level != level] + [merged]
-        level += 1
+    while len(full := [r for r in runs if r.level == level and r.common == common]) >= FANOUT:
+        merged, level = _merged(full), level + 1
+        runs = [r for r in runs if r not in full]
+        if common:
+            runs.append(Run(level, merged, True))
+        else:
+            at_limit = F.col("documents") >= min_documents
+            runs += [Run(level, merged.where(~at_limit)), Run(0, merged.where(at_limit), True)]
     return runs
 
 
+def add_batch(runs: list[Run], docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> list[Run]:
+    """The runs after a new batch of documents (unique ids), compacted where a level is full.
+
+    ``min_documents`` must be the same for all batches and for :func:`drop_repeated_lines`.
+    """
+    keys = docs.select(F.explode(F.array_distinct(F.transform(_lines(), _key))).alias("line")).where("line IS NOT NULL").select(F.unhex("line").alias("line"))
+    counted = keys.groupBy("line").agg(F.count(F.lit(1)).alias("documents"))
+    for run in runs:
+        if run.common:
+            counted = counted.join(run.lines.hint("merge"), "line", "left_anti")
+    runs = [*runs, Run(0, materialize(counted.sortWithinPartitions("line")))]
+    return _compacted(_compacted(runs, False, min_documents), True, min_documents)
+
+
 def repeated_lines(runs: list[Run], min_documents: int) -> DataFrame:
     """Hashes of the lines that at least ``min_documents`` documents of all batches hold."""
+    # A line of a common run may have open counts elsewhere; together they are above the limit still.
     counted = reduce(DataFrame.unionByName, [r.lines for r in runs])
     return counted.groupBy("line").agg(F.sum("documents").alias("documents")).where(
         F.col("documents") >= min_documents).select("line")

@@ -6,14 +6,15 @@ import re
 
 import numpy as np
 
-from marketlens.llm import fusefilter
+from marketlens.llm import exact_dedup, fusefilter
 from marketlens.llm.automaton import SuffixAutomaton
 from marketlens.llm.components import connected_components
 from marketlens.llm.corpus import UPPER, WHITE_SPACE
-from marketlens.llm.exact_dedup import dedup
+from marketlens.llm.exact_dedup import dedup, dedup_batch, digests, take_snapshot
 from marketlens.llm.line_dedup import add_batch, drop_repeated_lines
 from marketlens.llm.near_dedup import link_cell, near_duplicate_classes, shingle_sets
 from marketlens.llm.passage_dedup import remove_repeated_passages
+from marketlens.session import materialize
 
 FOLD = str.maketrans(UPPER, UPPER.lower())
 
@@ -38,6 +39,19 @@ def test_exact_copies(docs, rows):
     assert {r["doc_id"]: (r["keep_id"], r["group_size"]) for r in dedup(docs).collect()} == want
 
 
+def test_batches_read_the_filters_of_their_snapshot(spark, docs, rows, monkeypatch):
+    part = lambda i: materialize(digests(docs.where(f"doc_id % 3 = {i}")))
+    snapshot = take_snapshot(part(0))
+    monkeypatch.setattr(exact_dedup, "build_filters", None)
+    for i in (1, 2):
+        groups: dict[str, list[int]] = {}
+        for doc, text, *_ in rows:
+            if doc % 3 in (0, i):
+                groups.setdefault((text or "").translate(FOLD), []).append(doc)
+        want = {d: (max(g), len(g)) for g in groups.values() for d in g}
+        assert {r["doc_id"]: (r["keep_id"], r["group_size"]) for r in dedup_batch(docs, snapshot, part(i)).collect()} == want
+
+
 def brute_classes(texts: dict[int, str | None]) -> dict[int, tuple[int, int]]:
     sets = {}
     for d, t in texts.items():
@@ -107,7 +121,7 @@ def test_repeated_lines_over_batches(docs, rows):
     runs = []
     for i in range(4):
         runs = add_batch(runs, docs.where(f"doc_id % 4 = {i}"))
-    assert [r.level for r in runs] == [1, 0]
+    assert [r.level for r in runs if not r.common] == [1, 0]
     keys = {r[0]: [x.strip(WHITE_SPACE).translate(FOLD) for x in (r[1] or "").split("\n")] for r in rows}
     counts: dict[str, int] = {}
     for lines in keys.values():
@@ -119,10 +133,24 @@ def test_repeated_lines_over_batches(docs, rows):
         assert (r["n_lines"], r["n_dropped"], r["kept_text"]) == (len(lines), len(lines) - len(kept), "\n".join(kept))
 
 
+def test_later_batches_add_open_lines_only(spark):
+    """Every text has a line that all share and one of its own."""
+    batch = lambda i: spark.createDataFrame([(10 * i + k, f"shared\nown {10 * i + k}") for k in range(4)], "doc_id long, text string")
+    runs = []
+    for i in range(14):
+        runs = add_batch(runs, batch(i), 10)
+        if i >= 3:
+            newest = [r for r in runs if not r.common][-1]
+            assert newest.lines.where("documents > 1").count() == 0
+    common = [r for r in runs if r.common]
+    assert sum(r.lines.count() for r in common) == 1 and len(runs) < 10
+    assert [r["kept_text"] for r in drop_repeated_lines(batch(0), runs, 10).orderBy("doc_id").collect()] == [f"own {k}" for k in range(4)]
+
+
 def test_texts_with_very_many_common_lines(spark):
     lines = [f"line {i}" for i in range(100_000)]
     table = spark.createDataFrame([(i, "\n".join([*lines, f"own {i}", "", *lines[:5]])) for i in range(3)], "doc_id long, text string")
-    got = {r["doc_id"]: (r["n_dropped"], r["kept_text"]) for r in drop_repeated_lines(table, add_batch([], table), 3).collect()}
+    got = {r["doc_id"]: (r["n_dropped"], r["kept_text"]) for r in drop_repeated_lines(table, add_batch([], table, 3), 3).collect()}
     assert got == {i: (100_005, f"own {i}\n") for i in range(3)}
 
 
