@@ -39,6 +39,11 @@ def model_table_rebuild(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/table").select("city", "id", "price", *MT.FEATURES)
 
 
+def _by_market(table: DataFrame) -> DataFrame:
+    """Written by market: the fits that follow read one market each."""
+    return materialize(table, "city")
+
+
 def _split(table: DataFrame, seed: int = SEED, test: float = TEST_SHARE) -> DataFrame:
     return quota_split(table, ["city"], ["city", "id"], test, seed)
 
@@ -165,7 +170,7 @@ def importance_ranking(model, features) -> list[tuple[str, float]]:
 
 def importance_selection(spark: SparkSession, root: str, k: int = 25) -> DataFrame:
     """Per market: modelling features ranked by forest importance for price (train rows), top k."""
-    table = _split(model_table(spark, root)).transform(materialize)
+    table = _split(model_table(spark, root)).transform(_by_market)
     feats = list(MT.FEATURES)
 
     def one(city):
@@ -189,7 +194,7 @@ def elimination_schedule(m: int, keep: int = 25, step_share: float = 0.1) -> lis
 
 def recursive_elimination(spark: SparkSession, root: str, keep: int = 25) -> DataFrame:
     """Per market: refit a 50-tree forest and drop the least important tenth of the starting features until ``keep`` remain."""
-    table = _split(model_table(spark, root)).transform(materialize)
+    table = _split(model_table(spark, root)).transform(_by_market)
     feats = list(MT.FEATURES)
 
     def one(city):
@@ -217,7 +222,7 @@ def _train_test_metrics(table, city, feats, name, estimator, clip=False):
 
 def cross_validation(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """Per market and model: k-fold cross-validated R2 with its mean and population std."""
-    table = hash_folds(model_table(spark, root), ["city"], ["city", "id"], k, SEED).transform(materialize)
+    table = hash_folds(model_table(spark, root), ["city"], ["city", "id"], k, SEED).transform(_by_market)
     feats = list(MT.FEATURES)
     jobs = [(c, m, f) for c in TR.market_list(table) for m in ("linear", "forest") for f in range(1, k + 1)]
 
@@ -237,7 +242,7 @@ def cross_validation(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
 
 def overfit_gap(spark: SparkSession, root: str, threshold: float = 0.1) -> DataFrame:
     """Per market and model: train R2 minus test R2, flagged above ``threshold``."""
-    table = _split(model_table(spark, root)).transform(materialize)
+    table = _split(model_table(spark, root)).transform(_by_market)
     feats = list(MT.FEATURES)
     jobs = [(c, m) for c in TR.market_list(table) for m in ("linear", "forest")]
 
@@ -255,7 +260,7 @@ def overfit_gap(spark: SparkSession, root: str, threshold: float = 0.1) -> DataF
 def honest_metrics(spark: SparkSession, root: str, n_features: int = 15, save: bool = True) -> DataFrame:
     """Split first, pick features by F on train rows, fit linear, forest and boosted models, score on test.
     The linear pipeline begins with a fitted clipping stage, which is saved with it."""
-    table = _split(model_table(spark, root)).transform(materialize)
+    table = _split(model_table(spark, root)).transform(_by_market)
     out = output_dir(spark, "honest_price_baseline", root)
     if save:
         table.write.mode("errorifexists").partitionBy("city").parquet(f"{out}/train_test")
@@ -304,7 +309,7 @@ def model_leaderboard(spark: SparkSession, root: str, baseline: str = "linear")
 
 def regression_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Per market: RMSE, R2, MAE and residual mean and spread of forest price predictions on test rows."""
-    table = _split(model_table(spark, root)).transform(materialize)
+    table = _split(model_table(spark, root)).transform(_by_market)
     feats = list(MT.FEATURES)
 
     def one(city):
@@ -324,7 +329,7 @@ def per_market_price_models(spark: SparkSession, root: str) -> DataFrame:
     table = _split(model_table(spark, root))
     markets = TR.market_list(table)
     idx = F.create_map(*[x for i, c in enumerate(markets) for x in (F.lit(c), F.lit(i))])
-    table = table.withColumn("market_code", F.element_at(idx, F.col("city")).cast("double")).transform(materialize)
+    table = table.withColumn("market_code", F.element_at(idx, F.col("city")).cast("double")).transform(_by_market)
     feats = list(MT.FEATURES)
 
     def market(city):
@@ -369,7 +374,7 @@ RATING_FEATURES = tuple(f for f in MT.FEATURES if f not in MT.RATING_COLUMNS)
 
 def _rating_fits(spark, root):
     rows = rating_rows(spark, root)
-    split = quota_split(rows, ["city", "label"], ["city", "id"], TEST_SHARE, SEED).transform(materialize)
+    split = quota_split(rows, ["city", "label"], ["city", "id"], TEST_SHARE, SEED).transform(_by_market)
     feats = list(RATING_FEATURES)
     classes = {r["city"]: r["k"] for r in split.groupBy("city").agg(F.count_distinct("label").alias("k")).collect()}
     markets = [c for c in sorted(classes) if classes[c] >= 2]
@@ -539,8 +544,8 @@ def leakage_ablation(spark: SparkSession, root: str, test_share: float = 0.3) ->
     suspect = {(r["city"], r["column_name"]) for r in audit.where("suspect").select("city", "column_name").collect()}
     # Every row is its own sample here; a row number inside (city, id) keeps repeated rows apart.
     from pyspark.sql import Window
-    keyed = rows.withColumn("_copy", F.row_number().over(Window.partitionBy("city", "id").orderBy(
-        *[F.col(c).asc_nulls_first() for c in rows.columns if c not in ("city", "id")])))
+    keyed = rows.select("city", "id", "price", *numeric).withColumn("_copy", F.row_number().over(Window.partitionBy("city", "id").orderBy(
+        *[F.col(c).asc_nulls_first() for c in ("price", *numeric)])))
     split = quota_split(keyed, ["city"], ["city", "id", "_copy"], test_share, SEED)
     split = split.transform(materialize)
     medians = exact_quantiles(unpivot_columns(split.where(F.col("split") == "train"), ["city"], numeric),
@@ -548,7 +553,7 @@ def leakage_ablation(spark: SparkSession, root: str, test_share: float = 0.3) ->
     fills = medians.groupBy("city").pivot("column_name", numeric).agg(F.first("median"))
     fills = fills.select("city", *[F.col(c).alias(f"_f_{c}") for c in numeric])
     data = split.join(fills, "city", "left").withColumns(
-        {c: F.coalesce(F.col(c).cast("double"), F.col(f"_f_{c}"), F.lit(0.0)) for c in numeric}).transform(materialize)
+        {c: F.coalesce(F.col(c).cast("double"), F.col(f"_f_{c}"), F.lit(0.0)) for c in numeric}).transform(_by_market)
 
     def one(city):
         part = data.where(F.col("city") == city)
@@ -657,8 +662,8 @@ def price_ensembles(spark: SparkSession, root: str, folds: int = 5, validation_s
     train = table.where(F.col("split") == "train")
     train = quota_split(train.drop("split"), ["city"], ["city", "id"], validation_share, SEED + 1).withColumnRenamed(
         "split", "role")
-    train = hash_folds(train, ["city"], ["city", "id"], folds, SEED).transform(materialize)
-    test = table.where(F.col("split") == "test").transform(materialize)
+    train = hash_folds(train, ["city"], ["city", "id"], folds, SEED).transform(_by_market)
+    test = table.where(F.col("split") == "test").transform(_by_market)
     feats = list(MT.FEATURES)
     markets = TR.market_list(table)
     names = list(ENSEMBLE_BASES)
@@ -772,7 +777,7 @@ def feature_expansion_selection(spark: SparkSession, root: str, keep: int = 25,
     """Per market: expand the features, then keep ``keep`` by consensus of an F-score top 50, recursive
     forest elimination and forest importances (all on train rows), topped up by importance; report
     5-fold CV R2 on train and test R2 of a boosted model on the kept features."""
-    table = _split(model_table(spark, root)).transform(materialize)
+    table = _split(model_table(spark, root)).transform(_by_market)
 
     def one(city):
         rows = table.where(F.col("city") == city)
@@ -835,8 +840,8 @@ def price_model_tuning(spark: SparkSession, root: str, folds: int = 5) -> DataFr
     the best setting on all train rows, and its test score. Test rows never reach fitting or choice."""
     table = _split(model_table(spark, root))
     train = hash_folds(table.where(F.col("split") == "train"), ["city"], ["city", "id"], folds, SEED).transform(
-        materialize)
-    test = table.where(F.col("split") == "test").transform(materialize)
+        _by_market)
+    test = table.where(F.col("split") == "test").transform(_by_market)
     feats = list(MT.FEATURES)
     markets = TR.market_list(table)
     grids = {"forest": FOREST_GRID, "boosted": BOOSTED_GRID}
