@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from marketlens.functions import flag, money
 from marketlens.operators import clean as C
 from marketlens.plans.sqlparts import band_sql, flag_sql, iso_date_sql, money_sql
-from marketlens.session import materialize, output_dir
+from marketlens.session import output_dir
 from marketlens.sources.tables import LISTINGS_SCHEMA, read_raw
 from marketlens.sources import parquet as pq
+from marketlens.sources import versioned
 
 
 def clean_listings(spark: SparkSession, root: str) -> DataFrame:
@@ -111,31 +112,32 @@ SELECT city, 'reviews', count(*), count(*), 0 FROM reviews GROUP BY city
 def listing_snapshot_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merge listing snapshots into the current listings table keyed by (city, id).
 
-    The table keeps one folder per version under the job's stable output folder. The latest
-    version and the new snapshots are reduced together (latest ``last_scraped`` wins, ties
-    broken deterministically) and written as a new version; earlier versions stay untouched.
-    Merging the same input again yields a version with the same rows.
+    The table stays under the job's stable output folder. For each key the latest ``last_scraped`` wins, ties broken
+    deterministically. Only markets with a new or changed row are written; merging the same input again writes nothing.
     """
     path = output_dir(spark, "listing_snapshot_upsert", root, stable=True) + "/current"
-    incoming = read_raw(spark, root, "listings")
-    return upsert_latest(spark, incoming, path)
+    return upsert_latest(spark, read_raw(spark, root, "listings"), path)
 
 
 def upsert_latest(spark: SparkSession, incoming: DataFrame, path: str,
                   keys=("city", "id"), order_col: str = "last_scraped") -> DataFrame:
-    """Upsert ``incoming`` into the versioned Parquet table at ``path``; the latest snapshot per key wins.
+    """Upsert ``incoming`` into the versioned table at ``path`` and return the table; the latest snapshot per key wins.
 
-    Versions live in ``path/version=<n>`` folders; the newest is the current table. A new
-    version is written next to it, so no existing file is replaced.
+    Reads the current rows of those markets only that ``incoming`` names. A null market is a market of its own.
     """
-    import time
-    merged = incoming
-    if pq.exists(spark, path):
-        existing = spark.read.parquet(path)
-        latest = existing.agg(F.max("version")).first()[0]
-        current = existing.where(F.col("version") == latest).select(*incoming.columns)
-        merged = current.unionByName(incoming)
-    result = C.latest_snapshot(merged, keys, order_col).transform(materialize)
-    target = f"{path}/version={time.time_ns()}"
-    result.write.mode("errorifexists").partitionBy("city").parquet(target)
-    return spark.read.schema(incoming.schema).parquet(target).select(*incoming.columns)
+    def merged(markets):
+        rows = incoming.where(versioned.in_markets(markets))
+        return C.latest_snapshot(held(markets).unionByName(rows), keys, order_col)
+
+    def held(markets):
+        return versioned.read_current(spark, path, incoming.schema, {m: v for m, v in versions.items() if m in markets})
+
+    versions = versioned.current_versions(spark, path)
+    named = {r[0] for r in incoming.select("city").distinct().collect()}
+    known = named & versions.keys()
+    changed = named - known
+    if known:
+        changed |= {r[0] for r in merged(known).subtract(held(known)).select("city").distinct().collect()}
+    if changed:
+        versions = versioned.write_markets(merged(changed), path, changed, versions)
+    return versioned.read_current(spark, path, incoming.schema, versions)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import pathlib
 import tempfile
 from collections import Counter
 
@@ -77,6 +78,33 @@ def test_snapshot_upsert_is_idempotent_and_order_free(spark):
     assert _bag(latest_snapshot(raw)) == first
 
 
+def test_snapshot_upsert_writes_only_changed_markets(spark):
+    def folders():
+        return sorted(str(p.relative_to(path)) for p in pathlib.Path(path, "data").glob("*/city=*"))
+
+    def upsert(*rows):
+        df = spark.createDataFrame(rows, "city string, id long, last_scraped string, price string")
+        return sorted((tuple(r) for r in cleaning.upsert_latest(spark, df, path).collect()), key=str)
+
+    path = tempfile.mkdtemp(prefix="upsert-") + "/current"
+    assert upsert() == []
+    old = [("7", 1, "2024-01-01", "$5"), ("paris", 1, "2024-01-01", None), (None, 1, "2024-01-01", "$9")]
+    assert upsert(*old, old[0]) == sorted(old, key=str)
+    first = folders()
+    assert len(first) == 3
+    # The same rows again, and an older snapshot, write nothing at all.
+    assert upsert(*old) == sorted(old, key=str) and upsert(("paris", 1, "2023-01-01", "$1")) == sorted(old, key=str)
+    assert upsert() == sorted(old, key=str) and folders() == first
+    # A newer snapshot of one market rewrites that market alone, with its other rows.
+    new = [("paris", 1, "2024-02-01", "$6"), ("paris", 2, None, "$7")]
+    assert upsert(*new) == sorted([old[0], old[2], *new], key=str)
+    added = set(folders()) - set(first)
+    assert len(added) == 1 and added.pop().endswith("city=paris")
+    # The null market and one that is new.
+    late = [(None, 1, "2024-03-01", "$8"), ("rome", 1, "2024-03-01", "$8")]
+    assert upsert(*late) == sorted([old[0], *new, *late], key=str)
+
+
 def test_streaming_occupancy_survives_batches_and_restart(spark):
     root = os.path.join(data_root(), "sf0.01")
     table = papq.read_table(os.path.join(root, "calendar.parquet"))
