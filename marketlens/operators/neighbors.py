@@ -5,8 +5,8 @@ a tree of bounding boxes with one join per level. No market is ever cross-joined
 
 ``nearest_rows``: the neighbours themselves, found in the same way.
 
-``cosine_top_k``: exact top-k cosine similarity between question and document vectors, with
-the scoring done per partition of documents against blocks of questions.
+``cosine_top_k``: exact top-k cosine similarity between question and document vectors, which skips
+slices of documents that cannot hold a better match.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -107,62 +109,116 @@ def local_density(points: DataFrame, k: int = 50, min_points: int = 100, by: str
 
 
 def usable_vectors(df: DataFrame, col: str = "embedding", dim: int = 48) -> DataFrame:
-    """Rows whose vector is present, of length ``dim`` and of non-zero norm."""
+    """Rows whose vector is present, of length ``dim`` and of finite, non-zero norm."""
     v = F.col(col)
     sq = F.aggregate(v, F.lit(0.0), lambda a, x: a + x.cast("double") * x.cast("double"))
-    return df.where(v.isNotNull() & (F.size(v) == dim) & (sq > 0))
+    return df.where(v.isNotNull() & (F.size(v) == dim) & (sq > 0) & (sq < float("inf")))
+
+
+def _unit(vectors) -> np.ndarray:
+    m = np.array([np.asarray(v, dtype=np.float64) for v in vectors], dtype=np.float64)
+    return m / np.sqrt((m * m).sum(axis=1, keepdims=True))
+
+
+def _angles(vectors, centres: np.ndarray) -> np.ndarray:
+    """Angle of every vector (rows) to every centre (columns)."""
+    return np.arccos(np.clip(_unit(vectors) @ centres.T, -1.0, 1.0))
+
+
+def _with_nearest(df: DataFrame, vec_col: str, centres: np.ndarray) -> DataFrame:
+    """Add ``slice``, the number of the centre at the smallest angle, and that ``angle``."""
+    @F.pandas_udf("slice int, angle double")
+    def nearest(vectors: pd.Series) -> pd.DataFrame:
+        angles = _angles(vectors, centres)
+        return pd.DataFrame({"slice": angles.argmin(axis=1), "angle": angles.min(axis=1)})
+
+    return df.withColumn("_at", nearest(vec_col)).select("*", "_at.*").drop("_at")
+
+
+def _pieces(df: DataFrame, rows: int, n_slices: int) -> Column:
+    """For each slice, the number of pieces of about ``rows`` rows that it needs (a column that reads ``slice``)."""
+    sizes = {r["slice"]: r["count"] for r in df.groupBy("slice").count().collect()}
+    return F.element_at(F.lit([math.ceil(sizes.get(i, 1) / rows) for i in range(n_slices)]), F.col("slice") + 1)
+
+
+def slices_in_reach(questions: DataFrame, centres: np.ndarray, radius: np.ndarray) -> DataFrame:
+    """One row per question and further slice that may hold a document as good as its ``worst`` score so far.
+
+    No document of a slice is nearer to a question than the angle between question and centre less the slice's
+    radius. Slices beyond that, and the question's own ``slice``, are left out. Keeps ``qid``, ``qvec``, ``qb``.
+    """
+    @F.pandas_udf("array<int>")
+    def reach(vectors: pd.Series, own: pd.Series, worst: pd.Series) -> pd.Series:
+        best = np.cos(np.maximum(_angles(vectors, centres) - radius, 0.0))
+        hit = best >= worst.to_numpy()[:, None] - 1e-6  # an angle near zero is exact to about 1e-8 only
+        hit[np.arange(len(hit)), own.to_numpy()] = False
+        return pd.Series([np.flatnonzero(h).tolist() for h in hit])
+
+    return questions.select("qid", "qvec", "qb", F.explode(reach("qvec", "slice", "worst")).alias("slice"))
+
+
+def _best_in_slices(questions: DataFrame, documents: DataFrame, pieces: Column, k: int) -> DataFrame:
+    """Score each question against the documents of its slice; k candidates per question and piece of a slice."""
+    q = questions.withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    wanted = questions.select(F.col("qb").alias("_qb"), "slice").distinct()
+    met = documents.join(wanted, "slice").select("did", "dvec", "_qb", F.col("slice").alias("_slice"), F.col("piece").alias("_piece"))
+
+    def score(qp: pd.DataFrame, dp: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        if len(qp) and len(dp):
+            dids, docs, take = dp["did"].to_numpy(), _unit(dp["dvec"]).T, min(k, len(dp))
+            for start in range(0, len(qp), 256):
+                ids = qp["qid"].to_numpy()[start:start + 256]
+                scores = _unit(qp["qvec"][start:start + 256]) @ docs
+                rounded = np.round(scores, 12)
+                least = np.partition(rounded, -take, axis=1)[:, -take]
+                for qid, exact, r, low in zip(ids, scores, rounded, least):
+                    near = np.flatnonzero(r >= low)
+                    near = near[np.lexsort((dids[near], -r[near]))[:take]]
+                    found.append(pd.DataFrame({"qid": qid, "did": dids[near], "score": exact[near]}))
+        return pd.concat(found) if found else pd.DataFrame({"qid": [], "did": [], "score": []})
+
+    return q.groupBy("qb", "slice", "piece").cogroup(met.groupBy("_qb", "_slice", "_piece")).applyInPandas(
+        score, "qid long, did long, score double")
 
 
 def cosine_top_k(questions: DataFrame, documents: DataFrame, k: int = 2, id_col: str = "vec_id",
                  vec_col: str = "embedding", payload: tuple[str, ...] = ("city", "text"),
-                 question_block: int = 2048, slice_rows: int = 8192) -> DataFrame:
+                 question_block: int = 2048, slice_rows: int = 8192, most_slices: int = 1024) -> DataFrame:
     """Exact top-k documents by cosine similarity for every question (ties: smaller document id).
 
-    Questions are dealt into blocks of at most ``question_block`` and documents into
-    slices of about ``slice_rows``; each (question block, document slice) pair is scored in one Arrow
-    batch with NumPy, keeping only the k best documents per question, and a final ranking picks
-    the k best over all slices. Only k candidates per question and slice leave a task; the
-    full score matrix is never materialised as rows.
+    Documents are dealt into slices of similar ones, each around a centre (a document drawn by hash) and with its
+    largest angle to it. A question first meets the slice of its nearest centre. Its k-th best score there
+    tells which other slices can hold a better document; the rest are skipped. Blocks of at most about
+    ``question_block`` similar questions are scored against pieces of about ``slice_rows`` documents in NumPy.
+    At most ``most_slices`` centres reach the driver, however many documents there are.
     Returns ``question_id, rank, doc_id, score`` plus the payload columns of the document.
     """
-    import numpy as np
-    import pandas as pd
-
-    spark = questions.sparkSession
-    n_q = questions.count()
-    n_blocks = max(1, math.ceil(n_q / question_block))
-    doc_slices = max(1, math.ceil(documents.count() / slice_rows))
-    q = questions.select(F.col(id_col).alias("qid"), F.col(vec_col).alias("qvec"),
-                         F.pmod(F.xxhash64(id_col), F.lit(n_blocks)).alias("qb"))
-    q = q.withColumn("ds", F.explode(F.sequence(F.lit(0), F.lit(doc_slices - 1))))
-    d = documents.select(F.col(id_col).alias("did"), F.col(vec_col).alias("dvec"),
-                         *[F.col(c).alias(f"doc_{c}") for c in payload],
-                         F.pmod(F.xxhash64(id_col), F.lit(doc_slices)).alias("ds"))
-    d_keys = d.select("did", "dvec", "ds").withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-
-    def unit(vectors) -> np.ndarray:
-        m = np.array([np.asarray(v, dtype=np.float64) for v in vectors], dtype=np.float64)
-        return m / np.sqrt((m * m).sum(axis=1, keepdims=True))
-
-    def score(qp: pd.DataFrame, dp: pd.DataFrame) -> pd.DataFrame:
-        if qp.empty or dp.empty:
-            return pd.DataFrame({"qid": [], "did": [], "score": []})
-        qm, dm = unit(qp["qvec"]), unit(dp["dvec"])
-        dids = dp["did"].to_numpy()
-        out_q, out_d, out_s = [], [], []
-        for start in range(0, len(qm), 256):
-            s = qm[start:start + 256] @ dm.T
-            for i in range(s.shape[0]):
-                row = s[i]
-                order = np.lexsort((dids, -np.round(row, 12)))[:k]
-                out_q += [qp["qid"].iat[start + i]] * len(order)
-                out_d += dids[order].tolist()
-                out_s += row[order].tolist()
-        return pd.DataFrame({"qid": out_q, "did": out_d, "score": out_s})
-
-    cand = q.groupBy("qb", "ds").cogroup(d_keys.groupBy("qb", "ds")).applyInPandas(
-        score, "qid long, did long, score double")
-    best = top_k(cand, ["qid"], [F.round("score", 12).desc(), F.col("did").asc()], k)
-    out = best.join(d.drop("dvec", "ds"), "did")
-    return out.select(F.col("qid").alias("question_id"), F.col("rank").cast("int"), F.col("did").alias("doc_id"),
-                      "score", *[f"doc_{c}" for c in payload])
+    d = materialize(documents.select(F.col(id_col).alias("did"), F.col(vec_col).alias("dvec"),
+                                     *[F.col(c).alias(f"doc_{c}") for c in payload]))
+    n_slices = min(most_slices, max(1, math.ceil(d.count() / slice_rows)))
+    drawn = d.orderBy(F.xxhash64("did"), "did").limit(n_slices).select("dvec").collect()
+    q = questions.select(F.col(id_col).alias("qid"), F.col(vec_col).alias("qvec"))
+    if len(drawn) > 1:
+        centres = _unit([r["dvec"] for r in drawn])
+        held = materialize(_with_nearest(d.select("did", "dvec"), "dvec", centres))
+        q = materialize(_with_nearest(q, "qvec", centres))
+    else:
+        held, q = d.withColumn("slice", F.lit(0)), materialize(q.withColumn("slice", F.lit(0)))
+    pieces = _pieces(held, slice_rows, n_slices)
+    held = held.withColumn("piece", F.pmod(F.xxhash64("did"), pieces).cast("int"))
+    q = q.withColumn("qb", F.concat_ws("/", "slice", F.pmod(F.xxhash64("qid"), _pieces(q, question_block, n_slices))))
+    found = _best_in_slices(q.select("qid", "qvec", "qb", "slice"), held, pieces, k)
+    if len(drawn) > 1:
+        radius = np.zeros(n_slices)
+        for r in held.groupBy("slice").agg(F.max("angle").alias("angle")).collect():
+            radius[r["slice"]] = r["angle"]
+        found = materialize(found)
+        best = top_k(found, ["qid"], [F.col("score").desc(), F.col("did")], k)
+        worst = best.where(F.col("rank") == k).select("qid", F.col("score").alias("worst"))
+        known = q.join(worst, "qid", "left").fillna(-2.0, ["worst"])  # fewer than k so far: every slice is in reach
+        found = found.unionByName(_best_in_slices(slices_in_reach(known, centres, radius), held, pieces, k))
+    best = top_k(found, ["qid"], [F.round("score", 12).desc(), F.col("did").asc()], k)
+    return best.join(d.drop("dvec"), "did").select(
+        F.col("qid").alias("question_id"), F.col("rank").cast("int"), F.col("did").alias("doc_id"), "score",
+        *[f"doc_{c}" for c in payload])

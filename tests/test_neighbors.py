@@ -8,6 +8,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from marketlens.operators import neighbors
 from marketlens.operators.neighbors import cosine_top_k, local_density, near_locations, usable_vectors
 from marketlens.sources.tables import read_raw
 from tests.conftest import data_root
@@ -63,10 +64,40 @@ def test_density_on_sf001_listings(spark):
     _check_density(spark, [tuple(r) for r in df.collect()])
 
 
+def _clusters(spark):
+    """Questions and documents around 12 directions, with equal vectors, and one small cluster of a single document."""
+    rng = np.random.default_rng(4)
+    middles = rng.normal(size=(12, 48))
+    docs = [(i, (middles[i % 11] + rng.normal(size=48) * 0.05).tolist()) for i in range(600)] + [(600, middles[11].tolist())]
+    docs += [(700 + i, docs[3][1]) for i in range(5)]
+    qs = [(i, (middles[i % 12] * 3 + rng.normal(size=48) * 0.05).tolist()) for i in range(60)] + [(60, docs[3][1])]
+    return tuple(spark.createDataFrame(rows, "vec_id long, embedding array<double>") for rows in (qs, docs))
+
+
+def test_vector_search_skips_slices_that_hold_nothing_better(spark, monkeypatch):
+    met, reach = [], neighbors.slices_in_reach
+
+    def counted(*args):
+        met.append(reach(*args).count())
+        return reach(*args)
+
+    monkeypatch.setattr(neighbors, "slices_in_reach", counted)
+    qs, docs = _clusters(spark)
+    _check_top_k(qs, docs, payload=(), question_block=9, slice_rows=20)
+    # 31 slices: 30 others for each of 61 questions, of which most are skipped.
+    assert 0 < met[0] < 0.35 * 30 * 61
+    assert cosine_top_k(qs, docs.limit(0), payload=()).count() == cosine_top_k(qs.limit(0), docs, payload=()).count() == 0
+
+
 def test_cosine_top_k_matches_brute_force(spark):
     kv = usable_vectors(read_raw(spark, os.path.join(data_root(), "odd"), "knowledge_vectors"))
     qs, docs = kv.where(F.col("role") == "question"), kv.where(F.col("role") == "document")
-    got = cosine_top_k(qs, docs, k=2, question_block=7, slice_rows=50).collect()
+    _check_top_k(qs, docs, question_block=7, slice_rows=50)
+    _check_top_k(qs, docs, question_block=7, slice_rows=50, most_slices=1)
+
+
+def _check_top_k(qs, docs, **options):
+    got = cosine_top_k(qs, docs, k=2, **options).collect()
     d = docs.select("vec_id", "embedding").collect()
     dm = np.array([np.asarray(r["embedding"], dtype=np.float64) for r in d])
     dm /= np.linalg.norm(dm, axis=1, keepdims=True)
