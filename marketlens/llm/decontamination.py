@@ -68,11 +68,12 @@ def _windows(words: str, size: Column) -> Column:
 
 def benchmark_windows(items: DataFrame) -> DataFrame:
     """(window, item_id, offset, length): the windows that lead to an item, and its number of words."""
-    columns, width = ["item_id", "words", "marks", "inner"], _width(F.size("words"))
-    asked = items.select(*columns, F.inline(_windows("marks", width)).alias("offset", "window"))
-    copied = items.select(*columns, F.inline(_windows("words", width)).alias("offset", "window"))
-    own_words = F.size(F.filter(F.sequence(F.lit(1), width), lambda k: F.element_at("words", F.col("offset") + k) == F.element_at("inner", F.col("offset") + k)))
-    return asked.where(own_words >= WINDOW - MOST_SLOTS).unionByName(copied).distinct().select("window", "item_id", "offset", F.size("words").alias("length"))
+    width = _width(F.size("words"))
+    own_word = lambda i: F.element_at("words", i) == F.element_at("inner", i)
+    worded = lambda w: F.size(F.filter(F.sequence(F.lit(1), width), lambda k: own_word(w["at"] + k))) >= WINDOW - MOST_SLOTS
+    # The windows are chosen before they become rows, which would each carry the whole item.
+    leading = F.concat(F.filter(_windows("marks", width), worded), _windows("words", width))
+    return items.select("item_id", F.size("words").alias("length"), F.inline(leading).alias("offset", "window")).distinct()
 
 
 def _occurrences(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -101,6 +102,14 @@ def _occurrences(docs: DataFrame, items: DataFrame) -> DataFrame:
         "doc_id", "item_id", "length", "shift", "missing", "our_word", "our_mark", theirs("words").alias("word"), theirs("marks").alias("mark"), theirs("inner").alias("inner"))
 
 
+def _stray_places(valued: DataFrame) -> DataFrame:
+    """(row, strays): the places of each occurrence where a value stands for another than in most of its places."""
+    told = valued.select("row", F.inline("values")).repartition("row").groupBy("row", "word", "our_word").agg(F.collect_list("i").alias("at"))
+    words = told.groupBy("row", "word").agg(F.collect_list("at").alias("at"), F.sum(F.size("at")).alias("n"))
+    fewer = F.flatten(F.filter("at", lambda at: 2 * F.size(at) <= F.col("n")))
+    return words.groupBy("row").agg(F.flatten(F.collect_list(fewer)).alias("strays"))
+
+
 def _matched_windows(occurrences: DataFrame) -> DataFrame:
     """(doc_id, item_id, length, offset, at, long): the windows of each occurrence that match.
 
@@ -121,12 +130,17 @@ def _matched_windows(occurrences: DataFrame) -> DataFrame:
     inside = lambda i: F.exists(F.slice("fits", F.greatest(i - width + 1, F.lit(0)) + 1, F.least(i + 1, width)), lambda fit: fit)
     worded = lambda i: F.size(F.filter(window("spots", i), lambda s: s["word"] == s["inner"])) >= WINDOW - MOST_SLOTS
     copied = lambda i: F.forall(window("spots", i), lambda s: s["word"] == s["our_word"])
-    valued = materialize(laid.withColumn("values", F.filter("spots", lambda s, i: slot(s) & inside(i))).withColumn(
+    pairs = F.filter(F.transform("spots", lambda s, i: F.struct(
+        i.alias("i"), s["word"].alias("word"), s["our_word"].alias("our_word"), (slot(s) & inside(i)).alias("kept"))), lambda v: v["kept"])
+    valued = materialize(laid.withColumn("row", F.monotonically_increasing_id()).withColumn("values", pairs).withColumn(
         "asked", F.exists(places, lambda i: F.element_at("fits", i + 1) & worded(i))))
-    standing = lambda s: F.size(F.filter("values", lambda v: (v["word"] == s["word"]) & (v["our_word"] == s["our_word"])))
-    places_of = lambda s: F.size(F.filter("values", lambda v: v["word"] == s["word"]))
-    agreed = materialize(valued.withColumn("agrees", F.transform("spots", lambda s: ~slot(s) | (2 * standing(s) > places_of(s)))))
-    matched = F.filter(places, lambda i: F.element_at("fits", i + 1) & F.forall(window("agrees", i), lambda ok: ok) & (F.col("asked") | copied(i)))
+    # Words hold no blanks, so a pair's text is unique. Only where a value stands for several are places counted.
+    different = lambda text: F.size(F.array_distinct(F.transform("values", text)))
+    torn = different(lambda v: F.concat_ws(" ", v["word"], v["our_word"])) > different(lambda v: v["word"])
+    agreed = valued.where(~torn).withColumn("strays", F.lit([]).cast("array<int>")).unionByName(
+        valued.where(torn).join(_stray_places(valued.where(torn)), "row"))
+    spoiled = F.flatten(F.transform("strays", lambda i: F.sequence(i - width + 1, i)))
+    matched = F.array_except(F.filter(places, lambda i: F.element_at("fits", i + 1) & (F.col("asked") | copied(i))), spoiled)
     # Copied windows are part of a passage even where a value differs elsewhere.
     judged = materialize(agreed.select("doc_id", "item_id", "length", "shift", "missing", matched.alias("matched"), F.filter(places, copied).alias("copied")).withColumn(
         "passage", F.array_sort(F.array_union("matched", "copied"))))

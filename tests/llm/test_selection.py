@@ -67,6 +67,19 @@ def test_quality_on_held_out_texts(spark, docs, no_docs):
 QUESTION = "A train leaves for Boston at noon and covers 120 miles before Anna, who paid 35 dollars, gets off after 120 miles of rails"
 
 
+def test_contamination_by_a_very_long_item(spark):
+    """An item of 10,000 words, every fifth a number, met word for word and with other numbers."""
+    def numbered(add, twisted=False):
+        return " ".join(str(i % 3000 + add + (twisted and i // 3000)) if i % 5 == 0 else w for i, w in enumerate(words))
+
+    words = prose(1, 10_000)
+    bench = spark.createDataFrame([(1, numbered(0))], "item_id long, text string")
+    texts = [(1, numbered(0)), (2, numbered(70_000)), (3, numbered(70_000, twisted=True)), (4, " ".join(prose(2, 10_000)))]
+    got = {r["doc_id"]: r["share"] for r in decontamination.contaminated(
+        spark.createDataFrame(texts, "doc_id long, text string"), bench).collect()}
+    assert got == {1: 1.0, 2: 1.0}
+
+
 def test_contamination_with_changed_slots(spark, docs):
     """Made-up question: copied, asked with other values, and with values that do not correspond."""
     texts = [(1, f"Some words first. {QUESTION} and more."), (2, QUESTION.replace("120", "75").replace("Boston", "Denver").replace("35", "9")),
