@@ -10,6 +10,9 @@ from marketlens.session import output_dir
 from marketlens.sources.tables import RAW_SCHEMAS, table_path
 from marketlens.streaming import rollups as S
 
+# Every batch loads and saves the whole state, whatever it reads, so batches go by size and not by number of files.
+BATCH_BYTES = 2 ** 30
+
 
 def _source(spark: SparkSession, root: str, name: str) -> tuple[str, str | None]:
     """Stream source folder and file filter for table ``name`` (a folder, or one Parquet file).
@@ -24,7 +27,7 @@ def _source(spark: SparkSession, root: str, name: str) -> tuple[str, str | None]
 def _run(spark, root, job, name, state_fn, keys):
     out = output_dir(spark, job, root, stable=True)
     folder, glob = _source(spark, root, name)
-    stream = S.file_stream(spark, folder, RAW_SCHEMAS[name], files_per_batch=1, file_glob=glob)
+    stream = S.file_stream(spark, folder, RAW_SCHEMAS[name], file_glob=glob, bytes_per_batch=BATCH_BYTES)
     q = S.run_update_stream(state_fn(stream), f"{out}/updates", f"{out}/checkpoint")
     q.awaitTermination()
     return S.latest_rows(spark, f"{out}/updates", keys)

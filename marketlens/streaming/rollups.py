@@ -13,11 +13,16 @@ from marketlens.operators.offers import with_prices
 
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None,
-                file_glob: str | None = None) -> DataFrame:
-    """A Parquet file stream over the folder ``path`` with a declared schema."""
+                file_glob: str | None = None, bytes_per_batch: int | None = None) -> DataFrame:
+    """A Parquet file stream over the folder ``path`` with a declared schema.
+
+    A batch takes at most ``files_per_batch`` files, or files of about ``bytes_per_batch`` in all.
+    """
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(path)

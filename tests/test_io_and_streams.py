@@ -8,12 +8,14 @@ import tempfile
 from collections import Counter
 
 import pyarrow.parquet as papq
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketlens.operators.clean import latest_snapshot
-from marketlens.plans import cleaning, io
+from marketlens.plans import cleaning, io, streams
 from marketlens.plans.market import LISTING_OCCUPANCY_SQL
+from marketlens.session import output_dir
 from marketlens.sources import csv as CSV
 from marketlens.sources import parquet as pq
 from marketlens.sources.tables import CALENDAR_SCHEMA, RAW_SCHEMAS, read_raw
@@ -127,3 +129,20 @@ def test_streaming_occupancy_survives_batches_and_restart(spark):
     result = S.occupancy_from_state(S.latest_rows(spark, f"{out}/updates", ["city", "listing_id"]))
     cols = result.columns
     assert_same_bag(rows_of_spark(result, cols), rows_of_duck(duck(root), LISTING_OCCUPANCY_SQL, cols))
+
+
+# Made-up nights, reviews and payloads.
+SMALL_FILES = [
+    ("streaming_calendar_occupancy", "calendar", {"listing_id": 1, "date": "2024-05-01", "available": "t", "price": "$50"},
+     ("paris", 1, 24, 0.0, 50.0, 0.0)),
+]
+
+
+@pytest.mark.parametrize("job, table, row, expected", SMALL_FILES)
+def test_many_small_files_make_one_batch(spark, job, table, row, expected):
+    root = tempfile.mkdtemp(prefix="stream-small-")
+    rows = spark.createDataFrame([row | {"city": "paris"}] * 2).coalesce(1)
+    for _ in range(12):
+        rows.write.mode("append").parquet(f"{root}/{table}.parquet")
+    assert [tuple(r) for r in getattr(streams, job)(spark, root).collect()] == [expected]
+    assert len(list(pathlib.Path(output_dir(spark, job, root, stable=True)).glob("updates/batch_id=*"))) == 1
