@@ -6,6 +6,7 @@ import os
 import pathlib
 import tempfile
 from collections import Counter
+from datetime import date, datetime
 
 import pyarrow.parquet as papq
 import pytest
@@ -135,6 +136,9 @@ def test_streaming_occupancy_survives_batches_and_restart(spark):
 SMALL_FILES = [
     ("streaming_calendar_occupancy", "calendar", {"listing_id": 1, "date": "2024-05-01", "available": "t", "price": "$50"},
      ("paris", 1, 24, 0.0, 50.0, 0.0)),
+    ("streaming_offer_prices", "offer_payloads",
+     {"payload_id": 1, "fetched_at": datetime(2024, 5, 1, 9), "source": "search", "payload": '[{"price": 80}]'},
+     ("paris", date(2024, 5, 1), 24, 24, 80.0, 80.0)),
 ]
 
 
