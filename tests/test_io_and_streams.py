@@ -139,6 +139,7 @@ SMALL_FILES = [
     ("streaming_offer_prices", "offer_payloads",
      {"payload_id": 1, "fetched_at": datetime(2024, 5, 1, 9), "source": "search", "payload": '[{"price": 80}]'},
      ("paris", date(2024, 5, 1), 24, 24, 80.0, 80.0)),
+    ("streaming_review_activity", "reviews", {"id": 1, "date": "2024-05-01", "comments": "good"}, ("paris", 2024, 24, 4.0)),
 ]
 
 
