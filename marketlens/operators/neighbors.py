@@ -24,6 +24,10 @@ from marketlens.session import materialize
 
 # Children of a tree node: 2 ** FANOUT_BITS at most.
 FANOUT_BITS = 4
+# A task walks about this many locations down the tree; each of them meets hundreds of boxes on its way.
+LOCATIONS_PER_TASK = 2048
+# A level of at most about this many boxes (20 MB) goes to every task whole.
+_BROADCAST_BOXES = 2 ** 18
 # monotonically_increasing_id keeps the partition above this bit and the row within it below.
 _PARTITION_BIT = 33
 # Distances that differ by less than this share count as equal while candidates are chosen.
@@ -39,36 +43,43 @@ def _z_order(lat: Column, lon: Column) -> Column:
 
 
 def near_locations(locs: DataFrame, k: int, by: str) -> DataFrame:
-    """For every location the ones that can be among its k nearest: ``by, _qla, _qlo, _la, _lo, _d, _w``.
+    """For every location the ones that can be among its k nearest: ``_q, by, _qla, _qlo, _la, _lo, _d, _w``.
 
     ``locs`` holds distinct locations ``by, _la, _lo`` with a weight ``_w``. They are packed along a
     Z-order curve into a tree of bounding boxes. All locations walk down the tree together, one
     join per level, and leave out every box that begins beyond the point where nearer boxes
-    already hold k rows. So a location meets a few times k others, in a dense centre or far from it.
+    already hold k rows. ``_q`` numbers the locations that walk; all rows of one lie in one partition. So a location meets a few times k others, in a dense centre or far from it.
     """
     z = _z_order(F.col("_la"), F.col("_lo"))
     rows = materialize(locs.withColumn("_z", z).repartitionByRange(by, "_z").sortWithinPartitions(by, "_z").drop("_z")
                        .withColumn("_id", F.monotonically_increasing_id()))
-    top = rows.agg(F.max(F.col("_id").bitwiseAND(F.lit(2 ** _PARTITION_BIT - 1))), F.max(F.shiftright("_id", _PARTITION_BIT))).first()
+    *top, n_rows, n_groups = rows.agg(
+        F.max(F.col("_id").bitwiseAND(F.lit(2 ** _PARTITION_BIT - 1))), F.max(F.shiftright("_id", _PARTITION_BIT)),
+        F.count(F.lit(1)), F.approx_count_distinct(by)).first()
     row_bits, partition_bits = [(n or 0).bit_length() for n in top]
     levels = [0, *range(FANOUT_BITS, row_bits, FANOUT_BITS),
               *range(_PARTITION_BIT, _PARTITION_BIT + partition_bits, FANOUT_BITS), 62]
-    query = Window.partitionBy(by, "_qla", "_qlo")
-    near = rows.select(by, F.col("_la").alias("_qla"), F.col("_lo").alias("_qlo"), F.lit(0).cast("long").alias("_parent"))
+    query = Window.partitionBy("_q")
+    # The number of tasks goes by locations: their rows are few before the walk and hundreds of times as many on it.
+    spread = (max(1, math.ceil(n_rows / LOCATIONS_PER_TASK)), "_q")
+    near = rows.select(F.col("_id").alias("_q"), by, F.col("_la").alias("_qla"), F.col("_lo").alias("_qlo"),
+                       F.lit(0).cast("long").alias("_parent")).repartition(*spread)
     for above, level in zip(levels[:0:-1], levels[-2::-1]):
         boxes = rows.groupBy(by, F.shiftright("_id", level).alias("_node")).agg(
             F.min("_la").alias("_la0"), F.max("_la").alias("_la1"), F.min("_lo").alias("_lo0"), F.max("_lo").alias("_lo1"),
             F.sum("_w").alias("_w")).withColumn("_parent", F.shiftright("_node", above - level))
         begins = [F.greatest(F.col(f"{c}0") - F.col(q), F.col(q) - F.col(f"{c}1"), F.lit(0.0)) for c, q in (("_la", "_qla"), ("_lo", "_qlo"))]
         ends = [F.greatest(F.col(f"{c}1") - F.col(q), F.col(q) - F.col(f"{c}0")) for c, q in (("_la", "_qla"), ("_lo", "_qlo"))]
-        near = near.select(by, "_qla", "_qlo", "_parent").join(boxes, [by, "_parent"]).select(
-            by, "_qla", "_qlo", F.col("_node").alias("_parent"), "_w", "_la0", "_lo0",
+        small = (n_rows >> min(level, row_bits)) + 2 ** partition_bits + n_groups <= _BROADCAST_BOXES
+        near = near.select("_q", by, "_qla", "_qlo", "_parent").join(F.broadcast(boxes) if small else boxes, [by, "_parent"]).select(
+            "_q", by, "_qla", "_qlo", F.col("_node").alias("_parent"), "_w", "_la0", "_lo0",
             *[F.sqrt(x * x + y * y).alias(name) for name, (x, y) in (("_d", begins), ("_far", ends))])
+        near = near if small else near.repartition(*spread)
         near = near.withColumn("_held", F.sum("_w").over(query.orderBy("_far")))
         near = near.withColumn("_reach", F.min(F.when(F.col("_held") >= k, F.col("_far"))).over(query))
         near = near.where(F.col("_reach").isNull() | (F.col("_d") <= F.col("_reach") * (1 + _ROUNDING)))
     # The boxes of the last level are single locations.
-    return near.select(by, "_qla", "_qlo", F.col("_la0").alias("_la"), F.col("_lo0").alias("_lo"), "_d", "_w")
+    return near.select("_q", by, "_qla", "_qlo", F.col("_la0").alias("_la"), F.col("_lo0").alias("_lo"), "_d", "_w")
 
 
 def nearest_rows(points: DataFrame, k: int, by: str, lat: str, lon: str, key: str, payload: Sequence[str] = ()) -> DataFrame:
@@ -100,12 +111,12 @@ def local_density(points: DataFrame, k: int = 50, min_points: int = 100, by: str
     locs = materialize(pts.groupBy(by, F.col(lat).alias("_la"), F.col(lon).alias("_lo")).agg(F.count(F.lit(1)).alias("_w")))
     large = locs.groupBy(by).agg(F.sum("_w").alias("_n")).where(F.col("_n") > min_points)
     near = near_locations(locs.join(large.select(by), by, "left_semi"), k, by)
-    nearest_first = Window.partitionBy(by, "_qla", "_qlo").orderBy("_d").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    nearest_first = Window.partitionBy("_q").orderBy("_d").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = F.sum("_w").over(nearest_first) - F.col("_w")
     taken = near.withColumn("_take", F.least(F.col("_w"), F.greatest(F.lit(k) - before, F.lit(0))))
-    density = taken.groupBy(by, F.col("_qla").alias(lat), F.col("_qlo").alias(lon)).agg(
+    density = taken.groupBy("_q", by, F.col("_qla").alias(lat), F.col("_qlo").alias(lon)).agg(
         (F.sum(F.col("_take") * F.col("_d")) / F.sum("_take")).alias("density"))
-    return pts.join(density, [by, lat, lon], "left")
+    return pts.join(density.drop("_q"), [by, lat, lon], "left")
 
 
 def usable_vectors(df: DataFrame, col: str = "embedding", dim: int = 48) -> DataFrame:

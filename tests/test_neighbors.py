@@ -59,6 +59,14 @@ def test_dense_centre_and_far_outliers_meet_few_candidates(spark):
     assert met.count() == len(rows) and met.agg(F.max("count")).first()[0] < 500
 
 
+def test_search_for_near_locations_is_spread_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "LOCATIONS_PER_TASK", 50, raising=False)
+    rows = [("big", 48.0 + i % 40 * 0.01, 2.0 + i // 40 * 0.01, 1) for i in range(1000)]
+    near = near_locations(spark.createDataFrame(rows, "city string, _la double, _lo double, _w long"), 50, "city")
+    by_task = near.groupBy(F.spark_partition_id().alias("task")).agg(F.count_distinct("_qla", "_qlo").alias("n")).collect()
+    assert sum(r["n"] for r in by_task) == 1000 and max(r["n"] for r in by_task) < 150
+
+
 def test_density_on_sf001_listings(spark):
     df = read_raw(spark, os.path.join(data_root(), "sf0.01"), "listings").select("city", "id", "latitude", "longitude")
     _check_density(spark, [tuple(r) for r in df.collect()])
