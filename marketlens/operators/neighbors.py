@@ -186,8 +186,9 @@ def _best_in_slices(questions: DataFrame, documents: DataFrame, pieces: Column,
                 for qid, exact, r, low in zip(ids, scores, rounded, least):
                     near = np.flatnonzero(r >= low)
                     near = near[np.lexsort((dids[near], -r[near]))[:take]]
-                    found.append(pd.DataFrame({"qid": qid, "did": dids[near], "score": exact[near]}))
-        return pd.concat(found) if found else pd.DataFrame({"qid": [], "did": [], "score": []})
+                    found.append((np.full(len(near), qid), dids[near], exact[near]))
+        return pd.DataFrame(dict(zip(("qid", "did", "score"), map(np.concatenate, zip(*found))))
+                            if found else {"qid": [], "did": [], "score": []})
 
     return q.groupBy("qb", "slice", "piece").cogroup(met.groupBy("_qb", "_slice", "_piece")).applyInPandas(
         score, "qid long, did long, score double")
@@ -195,13 +196,14 @@ def _best_in_slices(questions: DataFrame, documents: DataFrame, pieces: Column,
 
 def cosine_top_k(questions: DataFrame, documents: DataFrame, k: int = 2, id_col: str = "vec_id",
                  vec_col: str = "embedding", payload: tuple[str, ...] = ("city", "text"),
-                 question_block: int = 2048, slice_rows: int = 8192, most_slices: int = 1024) -> DataFrame:
+                 question_block: int = 32768, slice_rows: int = 8192, most_slices: int = 1024) -> DataFrame:
     """Exact top-k documents by cosine similarity for every question (ties: smaller document id).
 
     Documents are dealt into slices of similar ones, each around a centre (a document drawn by hash) and with its
     largest angle to it. A question first meets the slice of its nearest centre. Its k-th best score there
-    tells which other slices can hold a better document; the rest are skipped. Blocks of at most about
-    ``question_block`` similar questions are scored against pieces of about ``slice_rows`` documents in NumPy.
+    tells which other slices can hold a better document; the rest are skipped. Blocks of about
+    ``question_block`` questions are scored against pieces of about ``slice_rows`` documents in NumPy. Every block
+    gets its own copy of the documents in its reach, so blocks are cut from all questions, not slice by slice.
     At most ``most_slices`` centres reach the driver, however many documents there are.
     Returns ``question_id, rank, doc_id, score`` plus the payload columns of the document.
     """
@@ -218,7 +220,7 @@ def cosine_top_k(questions: DataFrame, documents: DataFrame, k: int = 2, id_col:
         held, q = d.withColumn("slice", F.lit(0)), materialize(q.withColumn("slice", F.lit(0)))
     pieces = _pieces(held, slice_rows, n_slices)
     held = held.withColumn("piece", F.pmod(F.xxhash64("did"), pieces).cast("int"))
-    q = q.withColumn("qb", F.concat_ws("/", "slice", F.pmod(F.xxhash64("qid"), _pieces(q, question_block, n_slices))))
+    q = q.withColumn("qb", F.pmod(F.xxhash64("qid"), F.lit(max(1, math.ceil(q.count() / question_block)))))
     found = _best_in_slices(q.select("qid", "qvec", "qb", "slice"), held, pieces, k)
     if len(drawn) > 1:
         radius = np.zeros(n_slices)

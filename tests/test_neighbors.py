@@ -97,6 +97,20 @@ def test_vector_search_skips_slices_that_hold_nothing_better(spark, monkeypatch)
     assert cosine_top_k(qs, docs.limit(0), payload=()).count() == cosine_top_k(qs.limit(0), docs, payload=()).count() == 0
 
 
+def test_documents_are_copied_per_block_of_questions_not_per_slice(spark, monkeypatch):
+    copies, score = [], neighbors._best_in_slices
+
+    def counted(questions, documents, *args):
+        copies.append(documents.join(questions.select("qb", "slice").distinct(), "slice").count())
+        return score(questions, documents, *args)
+
+    monkeypatch.setattr(neighbors, "_best_in_slices", counted)
+    qs, docs = _clusters(spark)
+    _check_top_k(qs, docs, payload=(), slice_rows=20)
+    # All 61 questions are one block, so neither pass sends any of the 606 documents twice.
+    assert len(copies) == 2 and max(copies) <= 606
+
+
 def test_cosine_top_k_matches_brute_force(spark):
     kv = usable_vectors(read_raw(spark, os.path.join(data_root(), "odd"), "knowledge_vectors"))
     qs, docs = kv.where(F.col("role") == "question"), kv.where(F.col("role") == "document")
