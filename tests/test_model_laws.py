@@ -66,8 +66,11 @@ def test_leaderboard_ranks_by_test_score(spark, two_markets):
     assert len(best) == 1 and next(r["mean_r2"] for r in rows if r["best_overall"]) == max(r["mean_r2"] for r in rows)
 
 
-def test_ensemble_weights_and_members(spark, two_markets):
+def test_ensemble_weights_and_members(spark, two_markets, monkeypatch):
+    assembler, assembled = modelling.TR.assembler, []
+    monkeypatch.setattr(modelling.TR, "assembler", lambda *a: assembled.append(a) or assembler(*a))
     rows = modelling.price_ensembles(spark, two_markets, folds=2).collect()
+    assert len(assembled) == 2  # once for the training rows and once for the test rows, however many models are fitted
     assert {r["model"] for r in rows} == {*modelling.ENSEMBLE_BASES, "voting", "stacking", "weighted"} and len(rows) == 12
     for r in rows:
         assert (r["weights"] is not None) == (r["model"] == "weighted") and math.isfinite(r["rmse"])
