@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -79,6 +80,13 @@ def test_ensemble_weights_and_members(spark, two_markets, monkeypatch):
             assert sum(weights.values()) == pytest.approx(1) and min(weights.values()) > 0
 
 
+def test_large_markets_are_shared_out_among_tasks(spark, monkeypatch):
+    monkeypatch.setattr(modelling, "ROWS_PER_FIT_TASK", 30, raising=False)
+    table = modelling._by_market(spark.range(100).selectExpr("if(id < 90, 'paris', 'lisbon') AS city", "id"))
+    files = Counter(f.split("city=")[1].split("/")[0] for f in table.inputFiles())
+    assert files["paris"] >= 3 and files["lisbon"] >= 1 and table.distinct().count() == table.count() == 100
+
+
 def test_rating_classifier_counts_every_test_row(spark, two_markets):
     rows = {r["city"]: r for r in modelling.rating_classifier(spark, two_markets, cv_folds=2).collect()}
     confusion = {r["city"]: r for r in modelling.classification_metrics(spark, two_markets).collect()}
